@@ -18,12 +18,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import cleaning, features, reports
-from hearth.plans import pipelines
+from hearth.operators import cleaning, documents, features, nested, reports
+from hearth.plans import merges, pipelines
 from hearth.plans.layers import LayerStore
 from hearth.schemas import GOLD, SILVER, column_names
 from hearth.session import work_folder
-from hearth.sources.tables import read_table, table_path, write_csv_report
+from hearth.sources.tables import read_json_lines, read_table, table_path, write_csv_report, write_json_layer
 
 LAYER_FORMAT = "housing-layers-1"
 
@@ -256,3 +256,69 @@ def facility_availability(spark: SparkSession, root: str) -> DataFrame:
 def price_trend(spark: SparkSession, root: str) -> DataFrame:
     gold = layers(spark, root).gold()
     return _report(spark, reports.price_trend(gold), "price_trend")
+
+
+# ---------------------------------------------------------------- bronze documents
+
+
+def _bronze(spark: SparkSession, root: str) -> DataFrame:
+    return read_table(spark, root, "bronze_documents")
+
+
+def _input_key(spark: SparkSession, root: str, names: list[str]) -> str:
+    return _fingerprint(spark, root, names)
+
+
+def area_table(spark: SparkSession, root: str) -> DataFrame:
+    """One row per area of each distinct document version, jobs and amenities kept."""
+    return documents.area_table(_bronze(spark, root))
+
+
+def attach_tax_rates(spark: SparkSession, root: str) -> DataFrame:
+    """Tax rates looked up by exact province name, with unknown names flagged."""
+    return documents.attach_tax_rates(_bronze(spark, root), read_table(spark, root, "provinces"))
+
+
+def validate_bronze_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rule violations per document or area, written as a violations table."""
+    out = documents.validate_documents(_bronze(spark, root), read_table(spark, root, "provinces"))
+    path = _out(spark, "bronze_violations")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+def off_vocabulary_terms(spark: SparkSession, root: str) -> DataFrame:
+    return documents.off_vocabulary_terms(_bronze(spark, root), read_table(spark, root, "vocab_terms"))
+
+
+def audit_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    return documents.audit_anomalies(_bronze(spark, root))
+
+
+def out_of_order_revisions(spark: SparkSession, root: str) -> DataFrame:
+    return documents.out_of_order_revisions(_bronze(spark, root))
+
+
+def latest_bronze_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Newest version per doc_id, upserted into a keyed document table; one row per area."""
+    table = work_folder(spark, "tables", "latest_bronze_" + _input_key(spark, root, ["bronze_documents"]))
+    docs = merges.upsert_latest_documents(spark, table, _bronze(spark, root))
+    return documents.document_area_rows(docs)
+
+
+def upsert_silver_by_document(spark: SparkSession, root: str) -> DataFrame:
+    """Flat silver rows of each document's newest version, merged by doc_id."""
+    table = work_folder(spark, "tables", "silver_by_document_" + _input_key(spark, root, ["bronze_documents"]))
+    return merges.upsert_silver_by_document(spark, table, _bronze(spark, root))
+
+
+def nest_silver_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Silver folded back into documents, stated one row per area."""
+    return nested.nest_documents(layers(spark, root).silver())
+
+
+def export_silver_json(spark: SparkSession, root: str) -> DataFrame:
+    """Silver written as JSON lines and read back under the declared schema."""
+    path = _out(spark, "silver_json")
+    write_json_layer(layers(spark, root).silver(), path)
+    return read_json_lines(spark, path, SILVER)

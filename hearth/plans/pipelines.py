@@ -81,14 +81,3 @@ def silver_stream_rows(bronze: DataFrame) -> DataFrame:
     """Flattened, flagged, unrepaired rows with their source identity; works on streams."""
     rows = flatten_and_flag(bronze, keep=("doc_id", "version", "landed_at"))
     return rows.select("doc_id", "version", "landed_at", *column_names(SILVER))
-
-
-def latest_versions(bronze: DataFrame) -> DataFrame:
-    """For each doc_id the row with the largest version; replays collapse to one.
-
-    Implemented as a max-by aggregate, which combines map-side, so a document
-    replayed a million times still moves one row per task.
-    """
-    cols = [c for c in bronze.columns if c not in ("doc_id",)]
-    best = bronze.groupBy("doc_id").agg(F.max_by(F.struct(*cols), F.col("version")).alias("_row"))
-    return best.select("doc_id", *[F.col("_row")[c].alias(c) for c in cols]).select(*bronze.columns)
