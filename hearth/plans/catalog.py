@@ -18,11 +18,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hearth.operators import cleaning, documents, features, nested, reports
+from hearth.operators import cleaning, documents, features, lookup, model, nested, reports
 from hearth.plans import merges, pipelines
 from hearth.plans.layers import LayerStore
 from hearth.schemas import GOLD, SILVER, column_names
-from hearth.session import work_folder
+from hearth.session import new_run_id, work_folder
+from hearth.sources import landed, loading
 from hearth.sources.tables import read_json_lines, read_table, table_path, write_csv_report, write_json_layer
 
 LAYER_FORMAT = "housing-layers-1"
@@ -322,3 +323,142 @@ def export_silver_json(spark: SparkSession, root: str) -> DataFrame:
     path = _out(spark, "silver_json")
     write_json_layer(layers(spark, root).silver(), path)
     return read_json_lines(spark, path, SILVER)
+
+
+# ---------------------------------------------------------------- landed files
+
+
+def parse_landed_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every valid document of every arrival, one row per area."""
+    files = landed.arrivals(read_table(spark, root, "landed_files"))
+    return landed.document_rows(landed.parse_documents(files))
+
+
+def quarantine_landed_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Lines and elements that cannot become documents, written to a quarantine folder."""
+    files = landed.arrivals(read_table(spark, root, "landed_files"))
+    path = _out(spark, "quarantine")
+    landed.quarantine(files).write.mode("overwrite").parquet(path)
+    return spark.read.schema(landed.QUARANTINE_SCHEMA).parquet(path)
+
+
+def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    return landed.file_inventory(read_table(spark, root, "landed_files"))
+
+
+def land_bronze_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Appends parsed documents to a fresh bronze landing table; reports inserted and total."""
+    files = landed.arrivals(read_table(spark, root, "landed_files"))
+    table = work_folder(spark, "tables", "landed_bronze_" + new_run_id())
+    return loading.append_documents(spark, table, landed.parse_documents(files))
+
+
+# ---------------------------------------------------------------- serving
+
+
+def flattened_housing_page(spark: SparkSession, root: str, page: int = 1, limit: int = 100) -> DataFrame:
+    """One page of flattened_housing, cut to its column whitelist."""
+    frame = nested.keep_columns(layers(spark, root).model_frame(), lookup.FLATTENED_WHITELIST)
+    return lookup.paginate(frame, page, limit)
+
+
+def facility_search_page(spark: SparkSession, root: str, pattern: str = "garage", page: int = 1, limit: int = 100) -> DataFrame:
+    return lookup.search_facility(layers(spark, root).model_frame(), pattern, page, limit)
+
+
+def facility_search_distinct(spark: SparkSession, root: str, pattern: str = "garage", page: int = 1, limit: int = 100) -> DataFrame:
+    return lookup.search_facility(layers(spark, root).model_frame(), pattern, page, limit, distinct=True)
+
+
+def facility_search_literal(spark: SparkSession, root: str, pattern: str = "garage", page: int = 1, limit: int = 100) -> DataFrame:
+    return lookup.search_facility(layers(spark, root).model_frame(), pattern, page, limit, literal=True)
+
+
+def page_request_validation(spark: SparkSession, root: str) -> DataFrame:
+    return lookup.validate_requests(read_table(spark, root, "page_requests"))
+
+
+def _dataset_sizes(spark: SparkSession, root: str) -> DataFrame:
+    hl = layers(spark, root)
+    gold = hl.gold()
+    fanout = gold.agg(F.sum(F.lit(reports.COMPONENTS) * F.size("facilities")).cast("long")).first()[0] or 0
+    sizes = [
+        ("flattened_housing", int(fanout)),
+        ("affordability_by_region", reports.affordability_by_region(gold).count()),
+        ("regional_housing_characteristics", reports.regional_characteristics(gold).count()),
+        ("advanced_predictions", advanced_predictions(spark, root).count()),
+    ]
+    return spark.createDataFrame(sizes, "dataset string, total_rows bigint")
+
+
+def serve_page_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Status, matching rows and page rows of every logged request."""
+    requests = read_table(spark, root, "page_requests")
+    frame = layers(spark, root).model_frame()
+    counts = frame.groupBy("facility").agg(F.count(F.lit(1)).cast("long").alias("rows"))
+    out = lookup.serve_requests(requests, _dataset_sizes(spark, root), counts)
+    path = _out(spark, "served_requests")
+    out.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
+
+
+# ---------------------------------------------------------------- models
+
+
+def keyed_train_test_split(spark: SparkSession, root: str, seed: int = 123) -> DataFrame:
+    return model.keyed_split(layers(spark, root).model_frame(), seed)
+
+
+def random_train_test_split(spark: SparkSession, root: str, seed: int = 123) -> DataFrame:
+    return model.random_split(layers(spark, root).model_frame(), seed)
+
+
+def _train(spark: SparkSession, root: str, name: str, split: DataFrame, features, outputs) -> DataFrame:
+    fitted = model.fit_price_model(split, features, outputs)
+    path = _out(spark, name)
+    fitted.predictions.write.mode("overwrite").parquet(path)
+    fitted.metrics.coalesce(1).write.mode("overwrite").parquet(path + "_metrics")
+    return spark.read.parquet(path)
+
+
+def price_model_base(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees on the twelve base features; held-out rows scored, metrics stored."""
+    split = model.random_split(layers(spark, root).model_frame())
+    outputs = ["latitude", "longitude", "average_price", "prediction"]
+    return _train(spark, root, "base_predictions", split, model.BASE_FEATURES, outputs)
+
+
+def price_model_extended(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees on fifteen features; held-out rows written as advanced_predictions CSV."""
+    split = model.random_split(layers(spark, root).model_frame())
+    outputs = ["latitude", "longitude", "average_price", "prediction", "year", "facility_count"]
+    out = _train(spark, root, "advanced_predictions", split, model.EXTENDED_FEATURES, outputs)
+    write_csv_report(out, _out(spark, "reports/advanced_predictions"))
+    return out
+
+
+def advanced_predictions(spark: SparkSession, root: str) -> DataFrame:
+    """The stored extended-model predictions, trained first when absent."""
+    path = _out(spark, "advanced_predictions")
+    try:
+        return spark.read.parquet(path)
+    except Exception as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+    return price_model_extended(spark, root)
+
+
+def price_model_leak_free(spark: SparkSession, root: str) -> DataFrame:
+    """Boosted trees without label-derived features, split by record."""
+    split = model.keyed_split(layers(spark, root).model_frame())
+    outputs = ["latitude", "longitude", "average_price", "year", "facility_count", "prediction"]
+    return _train(spark, root, "leak_free_predictions", split, model.LEAK_FREE_FEATURES, outputs)
+
+
+def mean_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    gold = layers(spark, root).gold()
+    return model.mean_baseline_metrics(gold, F.lit(reports.COMPONENTS) * F.size("facilities"))
+
+
+def price_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    return model.price_forecast(layers(spark, root).gold(), horizon)
