@@ -15,19 +15,50 @@ from __future__ import annotations
 import hashlib
 import os
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from hearth.operators import cleaning, documents, features, lookup, model, nested, reports
+from hearth.operators import cleaning, documents, features, lookup, model, nested, reports, synthetic
 from hearth.plans import merges, pipelines
 from hearth.plans.layers import LayerStore
-from hearth.schemas import GOLD, SILVER, column_names
+from hearth.schemas import DOCUMENT, GOLD, SILVER, column_names
 from hearth.session import new_run_id, work_folder
+from hearth.streaming import jobs as stream_jobs
 from hearth.sources import landed, loading
-from hearth.sources.tables import read_json_lines, read_table, table_path, write_csv_report, write_json_layer
+from hearth.sources.tables import (
+    read_csv_report,
+    read_json_lines,
+    read_table,
+    table_path,
+    write_csv_report,
+    write_json_layer,
+)
 
 LAYER_FORMAT = "housing-layers-1"
 
+SILVER_STREAM = T.StructType(
+    [
+        T.StructField("doc_id", T.LongType()),
+        T.StructField("version", T.IntegerType()),
+        T.StructField("landed_at", T.TimestampType()),
+    ]
+    + SILVER.fields
+)
+
+
+def landed_docs_schema() -> T.StructType:
+    """Schema of landed documents in a bronze landing table."""
+    return T.StructType(
+        [
+            T.StructField("file_name", T.StringType()),
+            T.StructField("arrived_at", T.TimestampType()),
+            T.StructField("doc_index", T.IntegerType()),
+        ]
+        + DOCUMENT.fields
+    )
+
 
 def _fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
     h = hashlib.sha1(LAYER_FORMAT.encode())
@@ -462,3 +493,120 @@ def mean_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
 
 def price_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
     return model.price_forecast(layers(spark, root).gold(), horizon)
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream_paths(spark: SparkSession, root: str, name: str, table: str) -> tuple[str, str, str]:
+    key = _input_key(spark, root, [table])
+    base = work_folder(spark, "streams", f"{name}_{key}")
+    return f"{root.rstrip('/')}::{table}.parquet", f"{base}/output", f"{base}/checkpoint"
+
+
+def live_price_by_province_year(spark: SparkSession, root: str) -> DataFrame:
+    source, out, ckpt = _stream_paths(spark, root, "live_price", "bronze_documents")
+    stream_jobs.stream_live_prices(spark, source, out, ckpt)
+    return spark.read.parquet(out)
+
+
+def anomaly_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    source, out, ckpt = _stream_paths(spark, root, "anomaly_counts", "bronze_documents")
+    stream_jobs.stream_anomaly_counts(spark, source, out, ckpt)
+    return spark.read.parquet(out)
+
+
+def landing_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
+    source, out, ckpt = _stream_paths(spark, root, "landing_delay", "bronze_documents")
+    stream_jobs.stream_landing_delays(spark, source, out, ckpt)
+    return spark.read.parquet(out)
+
+
+def bronze_to_silver_stream(spark: SparkSession, root: str) -> DataFrame:
+    source, out, ckpt = _stream_paths(spark, root, "silver_stream", "bronze_documents")
+    stream_jobs.stream_silver(spark, source, out, ckpt)
+    return spark.read.schema(SILVER_STREAM).parquet(out)
+
+
+def ingest_landed_files_incremental(spark: SparkSession, root: str) -> DataFrame:
+    source, out, ckpt = _stream_paths(spark, root, "landed_ingest", "landed_files")
+    stream_jobs.stream_landed_files(spark, source, out, ckpt)
+    docs = stream_jobs._existing(spark, f"{out}/bronze", landed_docs_schema()).drop("batch")
+    return landed.document_rows(docs)
+
+
+# ---------------------------------------------------------------- synthetic data
+
+
+def generate_housing_documents(
+    spark: SparkSession, root: str, seed: int = 0, docs_per_province: int = 1, anomaly_rate: float = 0.01
+) -> DataFrame:
+    """Synthetic province documents from the province and vocabulary lookups, one row per area."""
+    vocab = synthetic.vocabularies(read_table(spark, root, "vocab_terms"))
+    return synthetic.generate_documents(read_table(spark, root, "provinces"), vocab, seed, docs_per_province, anomaly_rate)
+
+
+def inject_anomalies(spark: SparkSession, root: str, rate: float = 0.01, seed: int = 0) -> DataFrame:
+    """Existing bronze areas with a seeded fraction corrupted, the kind named in anomaly."""
+    docs = documents.distinct_versions(_bronze(spark, root))
+    areas = nested.area_rows(docs, ["doc_id", "version", "province", "population"])
+    out = synthetic.inject_anomalies(areas, rate, seed)
+    return out.select(
+        "doc_id", "version", "area_pos", "province", "population", "name", "area_population", "latitude",
+        "longitude", "area_size_km2", "jobs_opportunities", "area_facilities", "housing_data", "anomaly",
+    )
+
+
+# ---------------------------------------------------------------- report bundle and the whole chain
+
+REPORT_SCHEMAS = {
+    "affordability_by_region": "province string, avg_price_per_m2 double, avg_total_tax_rate double, affordability_index double",
+    "regional_characteristics": "province string, avg_price double, avg_rooms int, avg_total_tax_rate double, num_properties bigint",
+    "regional_characteristics_fractional": "province string, avg_price double, avg_rooms double, avg_total_tax_rate double, num_properties bigint",
+    "facility_availability": "province string, facility string, records bigint, share double",
+    "price_trend": "province string, year bigint, records bigint, avg_price double, prev_year bigint, change double, pct_change double",
+}
+
+
+def all_reports(gold: DataFrame) -> dict[str, DataFrame]:
+    return {
+        "affordability_by_region": reports.affordability_by_region(gold),
+        "regional_characteristics": reports.regional_characteristics(gold),
+        "regional_characteristics_fractional": reports.regional_characteristics(gold, fractional_rooms=True),
+        "facility_availability": reports.facility_availability(gold),
+        "price_trend": reports.price_trend(gold),
+    }
+
+
+def write_report_bundle(spark: SparkSession, gold: DataFrame, folder: str) -> DataFrame:
+    """Writes the five reports as CSV folders from one read of gold; returns (report, rows)."""
+    cached = gold.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        counts = []
+        for name, df in all_reports(cached).items():
+            path = f"{folder.rstrip('/')}/{name}"
+            write_csv_report(df, path)
+            counts.append((name, read_csv_report(spark, path, REPORT_SCHEMAS[name]).count()))
+    finally:
+        cached.unpersist()
+    return spark.createDataFrame(counts, "report string, rows bigint")
+
+
+def province_report_bundle(spark: SparkSession, root: str) -> DataFrame:
+    return write_report_bundle(spark, layers(spark, root).gold(), _out(spark, "report_bundle"))
+
+
+def bronze_to_reports(spark: SparkSession, root: str) -> DataFrame:
+    """The whole batch chain as one job; layers become visible only when every stage succeeded."""
+    store = LayerStore(spark, work_folder(spark, "chain", _input_key(spark, root, ["bronze_documents"])))
+    run = store.new_run()
+    silver = pipelines.bronze_to_silver(_bronze(spark, root))
+    silver.write.mode("overwrite").parquet(store.path(run, "silver"))
+    result = pipelines.silver_to_gold(spark.read.schema(SILVER).parquet(store.path(run, "silver")))
+    result.gold.write.mode("overwrite").parquet(store.path(run, "gold"))
+    result.scaler.coalesce(1).write.mode("overwrite").parquet(store.path(run, "gold_min_max_scaler"))
+    gold = spark.read.schema(GOLD).parquet(store.path(run, "gold"))
+    pipelines.gold_to_model_frame(gold).write.mode("overwrite").parquet(store.path(run, "flattened_housing"))
+    write_report_bundle(spark, gold, store.path(run, "reports"))
+    store.commit(run, ["silver", "gold", "gold_min_max_scaler", "flattened_housing", "reports"])
+    return reports.regional_characteristics(store.read("gold", GOLD))
