@@ -160,3 +160,214 @@ SELECT province, year, CAST(count(average_price) AS BIGINT) AS n,
        quantile_disc(average_price, 0.75) AS q3
 FROM gold GROUP BY province, year HAVING count(average_price) > 0"""
 )
+
+AFFORDABILITY_BY_REGION_RECORDS = (
+    "WITH "
+    + GOLD_ROWS
+    + """
+SELECT province, avg(price_per_m2) AS avg_price_per_m2,
+       avg(tax_rate.GST + tax_rate.HST + tax_rate.PST) AS avg_total_tax_rate,
+       50000e0 / nullif(avg(price_per_m2), 0) AS affordability_index
+FROM gold GROUP BY province"""
+)
+
+REGIONAL_CHARACTERISTICS_FRACTIONAL = (
+    "WITH "
+    + WEIGHTED_GOLD
+    + """
+SELECT province,
+       sum(w * average_price) / sum(CASE WHEN average_price IS NOT NULL THEN w END) AS avg_price,
+       sum(w * rooms) / sum(CASE WHEN rooms IS NOT NULL THEN w END) AS avg_rooms,
+       sum(w * tax) / sum(CASE WHEN tax IS NOT NULL THEN w END) AS avg_total_tax_rate,
+       CAST(coalesce(sum(CASE WHEN name IS NOT NULL THEN w END), 0) AS BIGINT) AS num_properties
+FROM weighted GROUP BY province"""
+)
+
+REGIONAL_CHARACTERISTICS_RECORDS = (
+    "WITH "
+    + GOLD_ROWS
+    + """
+SELECT province, avg(average_price) AS avg_price, avg(rooms) AS avg_rooms,
+       avg(tax_rate.GST + tax_rate.HST + tax_rate.PST) AS avg_total_tax_rate,
+       CAST(count(name) AS BIGINT) AS num_properties
+FROM gold GROUP BY province"""
+)
+
+FACILITY_AVAILABILITY = (
+    "WITH "
+    + GOLD_ROWS
+    + """,
+totals AS (SELECT province, count(*) AS n FROM gold GROUP BY province),
+terms AS (SELECT province, unnest(list_distinct(facilities)) AS facility FROM gold)
+SELECT t.province, t.facility, CAST(count(*) AS BIGINT) AS records, count(*) / max(n) AS share
+FROM terms t JOIN totals USING (province) GROUP BY t.province, t.facility"""
+)
+
+PRICE_TREND = (
+    "WITH "
+    + GOLD_ROWS
+    + """,
+yearly AS (SELECT province, year, CAST(count(*) AS BIGINT) AS records, avg(average_price) AS avg_price
+           FROM gold GROUP BY province, year),
+lagged AS (SELECT *, lag(year) OVER w AS prev_year, lag(avg_price) OVER w AS prev_avg
+           FROM yearly WINDOW w AS (PARTITION BY province ORDER BY year))
+SELECT province, year, records, avg_price, prev_year,
+       CASE WHEN prev_year IS NOT NULL THEN avg_price - prev_avg END AS change,
+       CASE WHEN prev_year IS NOT NULL THEN (avg_price - prev_avg) / nullif(prev_avg, 0) END AS pct_change
+FROM lagged"""
+)
+
+SILVER_NULL_PROFILE = (
+    "WITH "
+    + SILVER_ROWS
+    + """
+SELECT count(*) - count(province) AS province, count(*) - count(population) AS population,
+       count(*) - count(tax_rate) AS tax_rate, count(*) - count(name) AS name,
+       count(*) - count(area_population) AS area_population, count(*) - count(latitude) AS latitude,
+       count(*) - count(longitude) AS longitude, count(*) - count(area_size_km2) AS area_size_km2,
+       count(*) - count(year) AS year, count(*) - count(average_price) AS average_price,
+       count(*) - count(rooms) AS rooms, count(*) - count(area_size_m2) AS area_size_m2,
+       count(*) - count(facilities) AS facilities, count(*) - count(invalid_coordinates) AS invalid_coordinates
+FROM silver"""
+)
+
+GOLD_NULL_PROFILE = (
+    "WITH "
+    + GOLD_ROWS
+    + """
+SELECT count(*) - count(province) AS province, count(*) - count(population) AS population,
+       count(*) - count(tax_rate) AS tax_rate, count(*) - count(name) AS name,
+       count(*) - count(area_population) AS area_population, count(*) - count(latitude) AS latitude,
+       count(*) - count(longitude) AS longitude, count(*) - count(area_size_km2) AS area_size_km2,
+       count(*) - count(year) AS year, count(*) - count(average_price) AS average_price,
+       count(*) - count(rooms) AS rooms, count(*) - count(area_size_m2) AS area_size_m2,
+       count(*) - count(facilities) AS facilities, count(*) - count(invalid_coordinates) AS invalid_coordinates,
+       count(*) - count(price_per_m2) AS price_per_m2, count(*) - count(features_normalized) AS features_normalized
+FROM gold"""
+)
+
+MIN_MAX_SCALER_FIT = (
+    "WITH "
+    + GOLD_ROWS
+    + """
+SELECT 1 AS position, 'average_price' AS column_name, min(average_price) AS min_value,
+       max(average_price) AS max_value, CAST(count(average_price) AS BIGINT) AS rows FROM kept
+UNION ALL
+SELECT 2, 'area_size_m2', min(area_size_m2), max(area_size_m2), CAST(count(area_size_m2) AS BIGINT) FROM kept
+UNION ALL
+SELECT 3, 'price_per_m2', min(price_per_m2), max(price_per_m2), CAST(count(price_per_m2) AS BIGINT) FROM kept"""
+)
+
+IQR_OUTLIER_FILTER = (
+    "WITH "
+    + SILVER_ROWS
+    + """,
+fence AS (SELECT quantile_disc(average_price, 0.25) AS q1, quantile_disc(average_price, 0.75) AS q3 FROM silver)
+SELECT s.* FROM silver s, fence
+WHERE average_price BETWEEN q1 - 1.5 * (q3 - q1) AND q3 + 1.5 * (q3 - q1)"""
+)
+
+# Bronze document versions, each (doc_id, version) once.
+DOCUMENT_VERSIONS = """
+versions AS (
+  SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY doc_id, version) AS copy_no FROM bronze_documents)
+  WHERE copy_no = 1
+),
+version_areas AS (
+  SELECT doc_id, version, province, population, tax_rate, unnest(areas) AS a,
+         generate_subscripts(areas, 1) AS area_pos
+  FROM versions
+)"""
+
+AREA_TABLE = (
+    "WITH "
+    + DOCUMENT_VERSIONS
+    + """
+SELECT doc_id, version, province, population, tax_rate, CAST(area_pos AS INTEGER) AS area_pos, a.name AS name,
+       a.population AS area_population, a.latitude AS latitude, a.longitude AS longitude,
+       a.area_size_km2 AS area_size_km2, a.jobs_opportunities AS jobs_opportunities,
+       a.area_facilities AS area_facilities, CAST(coalesce(len(a.housing_data), 0) AS INTEGER) AS years
+FROM version_areas"""
+)
+
+ATTACH_TAX_RATES = (
+    "WITH "
+    + DOCUMENT_VERSIONS
+    + """
+SELECT v.doc_id, v.version, v.province, p.province IS NOT NULL AS matched,
+       p.gst, p.pst, p.hst, p.total_tax_rate
+FROM versions v LEFT JOIN provinces p ON v.province = p.province"""
+)
+
+AUDIT_ANOMALIES = (
+    "WITH "
+    + DOCUMENT_VERSIONS
+    + """,
+kinds AS (
+  SELECT province, 'coordinates' AS anomaly FROM version_areas
+  WHERE coalesce(a.latitude < 42 OR a.latitude > 83, false) OR coalesce(a.longitude < -141 OR a.longitude > -53, false)
+  UNION ALL
+  SELECT province, 'price' FROM version_areas
+  WHERE len(list_filter(a.housing_data, lambda h: h.average_price IS NOT NULL)) > 0
+    AND len(list_filter(a.housing_data, lambda h: h.average_price < 5000000)) = 0
+  UNION ALL
+  SELECT province, 'population' FROM version_areas WHERE a.population > population
+  UNION ALL
+  SELECT province, 'missing_jobs' FROM version_areas
+  WHERE a.jobs_opportunities IS NULL OR len(a.jobs_opportunities) = 0
+)
+SELECT province, anomaly, CAST(count(*) AS BIGINT) AS areas FROM kinds GROUP BY province, anomaly"""
+)
+
+OFF_VOCABULARY_TERMS = (
+    "WITH "
+    + DOCUMENT_VERSIONS
+    + """,
+terms AS (
+  SELECT 'house_facilities' AS vocabulary, unnest(h.facilities) AS term
+  FROM (SELECT unnest(a.housing_data) AS h FROM version_areas)
+  UNION ALL
+  SELECT 'jobs', unnest(a.jobs_opportunities) FROM version_areas
+  UNION ALL
+  SELECT 'area_amenities', unnest(a.area_facilities) FROM version_areas
+)
+SELECT vocabulary, term, CAST(count(*) AS BIGINT) AS occurrences FROM terms t
+WHERE term IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM vocab_terms v WHERE v.vocabulary = t.vocabulary AND v.term = t.term)
+GROUP BY vocabulary, term"""
+)
+
+OUT_OF_ORDER_REVISIONS = """
+WITH firsts AS (SELECT doc_id, version, min(landed_at) AS landed_at FROM bronze_documents GROUP BY doc_id, version)
+SELECT n.doc_id, n.version, o.version AS older_version,
+       CAST(floor((epoch_us(o.landed_at) - epoch_us(n.landed_at)) / 1000000) AS BIGINT) AS lag_seconds
+FROM firsts n JOIN firsts o ON n.doc_id = o.doc_id AND n.version > o.version AND n.landed_at < o.landed_at"""
+
+LIVE_PRICE_BY_PROVINCE_YEAR = """
+WITH records AS (
+  SELECT province, unnest(a.housing_data) AS h
+  FROM (SELECT province, unnest(areas) AS a FROM bronze_documents)
+)
+SELECT province, h.year AS year, CAST(count(*) AS BIGINT) AS elements,
+       CAST(count(h.average_price) AS BIGINT) AS priced, CAST(sum(h.average_price) AS BIGINT) AS price_sum,
+       min(h.average_price) AS min_price, max(h.average_price) AS max_price
+FROM records GROUP BY province, h.year"""
+
+LANDING_DELAY_BY_DAY = """
+SELECT CAST(to_timestamp(floor(epoch_us(extracted_at) / 86400000000) * 86400) AT TIME ZONE 'UTC' AS DATE) AS day,
+       CAST(count(*) AS BIGINT) AS documents,
+       CAST(count(*) FILTER (WHERE epoch_us(landed_at) - epoch_us(extracted_at) > 86400000000) AS BIGINT) AS late_documents,
+       CAST(max(floor((epoch_us(landed_at) - epoch_us(extracted_at)) / 1000000)) AS BIGINT) AS max_delay_seconds
+FROM bronze_documents WHERE extracted_at IS NOT NULL GROUP BY 1"""
+
+MEAN_BASELINE_METRICS = (
+    "WITH "
+    + WEIGHTED_GOLD
+    + """,
+rows_w AS (SELECT province, average_price AS y, w FROM weighted WHERE average_price IS NOT NULL),
+means AS (SELECT province, sum(w * y) / sum(w) AS m FROM rows_w GROUP BY province),
+overall AS (SELECT sum(w * y) / sum(w) AS m_all FROM rows_w)
+SELECT CAST(sum(w) AS BIGINT) AS rows, sqrt(sum(w * (y - m) * (y - m)) / sum(w)) AS rmse,
+       1 - sum(w * (y - m) * (y - m)) / nullif(sum(w * (y - m_all) * (y - m_all)), 0) AS r2
+FROM rows_w JOIN means USING (province), overall"""
+)
