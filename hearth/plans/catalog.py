@@ -24,7 +24,7 @@ from hearth.operators import cleaning, documents, features, lookup, model, neste
 from hearth.plans import merges, pipelines
 from hearth.plans.layers import LayerStore
 from hearth.schemas import DOCUMENT, GOLD, SILVER, column_names
-from hearth.session import new_run_id, work_folder
+from hearth.session import new_run_id, path_exists, work_folder
 from hearth.streaming import jobs as stream_jobs
 from hearth.sources import landed, loading
 from hearth.sources.tables import (
@@ -36,7 +36,7 @@ from hearth.sources.tables import (
     write_json_layer,
 )
 
-LAYER_FORMAT = "housing-layers-1"
+LAYER_FORMAT = "housing-layers-2"
 
 SILVER_STREAM = T.StructType(
     [
@@ -83,25 +83,27 @@ class HousingLayers:
         key = _fingerprint(spark, root, ["bronze_documents"])
         self.store = LayerStore(spark, work_folder(spark, "layers", key))
 
-    def build(self) -> str:
-        spark = self.spark
+    def build_silver(self) -> None:
         run = self.store.new_run()
-        bronze = read_table(spark, self.root, "bronze_documents")
-        silver = pipelines.bronze_to_silver(bronze)
-        silver.write.mode("overwrite").parquet(self.store.path(run, "silver"))
-        stored = spark.read.schema(SILVER).parquet(self.store.path(run, "silver"))
-        result = pipelines.silver_to_gold(stored)
+        bronze = read_table(self.spark, self.root, "bronze_documents")
+        pipelines.bronze_to_silver(bronze).write.mode("overwrite").parquet(self.store.path(run, "silver"))
+        self.store.commit(run, ["silver"])
+
+    def build_gold(self, approximate: bool = False) -> None:
+        """Cleans the committed silver into gold and commits gold with its scaler."""
+        run = self.store.new_run()
+        result = pipelines.silver_to_gold(self.silver(), approximate=approximate)
         result.gold.write.mode("overwrite").parquet(self.store.path(run, "gold"))
         result.scaler.coalesce(1).write.mode("overwrite").parquet(self.store.path(run, "gold_min_max_scaler"))
-        self.store.commit(run, ["silver", "gold", "gold_min_max_scaler"])
-        return run
+        self.store.commit(run, ["gold", "gold_min_max_scaler"])
 
     def ensure(self) -> None:
-        if self.store.latest_run() is None:
-            self.build()
+        if self.store.latest_run("gold") is None:
+            self.build_gold()
 
     def silver(self) -> DataFrame:
-        self.ensure()
+        if self.store.latest_run("silver") is None:
+            self.build_silver()
         return self.store.read("silver", SILVER)
 
     def gold(self) -> DataFrame:
@@ -129,10 +131,9 @@ def _out(spark: SparkSession, name: str) -> str:
 
 def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
     """Flatten and flag bronze, repair coordinates with table-wide means, write silver."""
-    bronze = read_table(spark, root, "bronze_documents")
-    path = _out(spark, "silver")
-    pipelines.bronze_to_silver(bronze).write.mode("overwrite").parquet(path)
-    return spark.read.schema(SILVER).parquet(path)
+    hl = layers(spark, root)
+    hl.build_silver()
+    return hl.silver()
 
 
 def repair_coordinates_valid_only(spark: SparkSession, root: str) -> DataFrame:
@@ -141,23 +142,20 @@ def repair_coordinates_valid_only(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.bronze_to_silver(bronze, valid_only=True)
 
 
-def _gold_job(spark: SparkSession, root: str, approximate: bool, name: str) -> DataFrame:
-    silver = layers(spark, root).silver()
-    result = pipelines.silver_to_gold(silver, approximate=approximate)
-    path = _out(spark, name)
-    result.gold.write.mode("overwrite").parquet(path)
-    result.scaler.coalesce(1).write.mode("overwrite").parquet(path + "_min_max_scaler")
-    return spark.read.schema(GOLD).parquet(path)
-
-
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
-    """Clean silver into gold with exact medians and quartiles; write gold."""
-    return _gold_job(spark, root, False, "gold")
+    """Clean silver into gold with exact medians and quartiles; write gold and its scaler."""
+    hl = layers(spark, root)
+    hl.build_gold()
+    return hl.gold()
 
 
 def silver_to_gold_approx(spark: SparkSession, root: str) -> DataFrame:
     """Gold with one-pass approximate medians and quartiles of bounded rank error."""
-    return _gold_job(spark, root, True, "gold_approx")
+    result = pipelines.silver_to_gold(layers(spark, root).silver(), approximate=True)
+    path = _out(spark, "gold_approx")
+    result.gold.write.mode("overwrite").parquet(path)
+    result.scaler.coalesce(1).write.mode("overwrite").parquet(path + "_min_max_scaler")
+    return spark.read.schema(GOLD).parquet(path)
 
 
 def gold_to_model_frame(spark: SparkSession, root: str) -> DataFrame:
@@ -417,7 +415,7 @@ def _dataset_sizes(spark: SparkSession, root: str) -> DataFrame:
         ("flattened_housing", int(fanout)),
         ("affordability_by_region", reports.affordability_by_region(gold).count()),
         ("regional_housing_characteristics", reports.regional_characteristics(gold).count()),
-        ("advanced_predictions", advanced_predictions(spark, root).count()),
+        ("advanced_predictions", advanced_predictions_rows(spark, root)),
     ]
     return spark.createDataFrame(sizes, "dataset string, total_rows bigint")
 
@@ -471,14 +469,24 @@ def price_model_extended(spark: SparkSession, root: str) -> DataFrame:
 def advanced_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The stored extended-model predictions, trained first when absent."""
     path = _out(spark, "advanced_predictions")
-    try:
+    if path_exists(spark, path):
         return spark.read.parquet(path)
-    except Exception as exc:
-        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
-            raise
     return price_model_extended(spark, root)
 
 
+def advanced_predictions_rows(spark: SparkSession, root: str) -> int:
+    """Rows of the advanced_predictions dataset: the stored output's, or the rows it scores.
+
+    The split is a deterministic hash and scoring keeps every complete test
+    row, so the count is known without training when nothing is stored yet.
+    """
+    path = _out(spark, "advanced_predictions")
+    if path_exists(spark, path):
+        return spark.read.parquet(path).count()
+    split = model.random_split(layers(spark, root).model_frame())
+    return model.complete_rows(split, model.EXTENDED_FEATURES).where(F.col("side") == "test").count()
+
+
 def price_model_leak_free(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees without label-derived features, split by record."""
     split = model.keyed_split(layers(spark, root).model_frame())
@@ -531,7 +539,7 @@ def bronze_to_silver_stream(spark: SparkSession, root: str) -> DataFrame:
 def ingest_landed_files_incremental(spark: SparkSession, root: str) -> DataFrame:
     source, out, ckpt = _stream_paths(spark, root, "landed_ingest", "landed_files")
     stream_jobs.stream_landed_files(spark, source, out, ckpt)
-    docs = stream_jobs._existing(spark, f"{out}/bronze", landed_docs_schema()).drop("batch")
+    docs = stream_jobs.read_or_empty(spark, f"{out}/bronze", landed_docs_schema()).drop("batch")
     return landed.document_rows(docs)
 
 

@@ -11,9 +11,10 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.session import new_run_id
+from hearth.session import new_run_id, path_exists
 
 COMMIT_SCHEMA = T.StructType(
     [
@@ -40,20 +41,21 @@ class LayerStore:
         record = self.spark.createDataFrame([(run_id, now, list(layers))], COMMIT_SCHEMA)
         record.coalesce(1).write.mode("append").parquet(f"{self.root}/_commits")
 
-    def latest_run(self) -> str | None:
-        try:
-            commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/_commits")
-            row = commits.orderBy(commits.committed_at.desc(), commits.run_id.desc()).first()
-        except Exception as exc:  # no commit yet
-            if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
-                return None
-            raise
+    def latest_run(self, layer: str | None = None) -> str | None:
+        """The newest committed run, or the newest one that wrote ``layer``."""
+        log = f"{self.root}/_commits"
+        if not path_exists(self.spark, log):
+            return None
+        commits = self.spark.read.schema(COMMIT_SCHEMA).parquet(log)
+        if layer is not None:
+            commits = commits.where(F.array_contains("layers", layer))
+        row = commits.orderBy(F.col("committed_at").desc(), F.col("run_id").desc()).first()
         return row["run_id"] if row else None
 
     def read(self, layer: str, schema: T.StructType | None = None, fmt: str = "parquet") -> DataFrame:
-        run_id = self.latest_run()
+        run_id = self.latest_run(layer)
         if run_id is None:
-            raise FileNotFoundError(f"no committed run under {self.root}")
+            raise FileNotFoundError(f"no committed {layer!r} under {self.root}")
         reader = self.spark.read
         if schema is not None:
             reader = reader.schema(schema)

@@ -63,3 +63,24 @@ def new_run_id() -> str:
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder exists, without a failing read.
+
+    Local paths are checked directly; other file systems are probed by a
+    listing read, and a missing path reads as absent.
+    """
+    import os
+
+    if path.startswith("file:"):
+        path = path[len("file:") :]
+    if "://" not in path:
+        return os.path.exists(path)
+    try:
+        spark.read.format("binaryFile").load(path).limit(1).count()
+        return True
+    except Exception as exc:
+        if "PATH_NOT_FOUND" in str(exc) or "does not exist" in str(exc):
+            return False
+        raise
