@@ -33,8 +33,13 @@ def _rank_of(p: Column, n: Column) -> Column:
 
 
 def _with_positions(ranked: DataFrame, group_cols: list[str], weight: str, order: list[Column]) -> DataFrame:
-    """Adds _hi (global running weight through the row) and _n (group total)."""
-    ranked = ranked.withColumn("_pid", F.spark_partition_id())
+    """Adds _hi (global running weight through the row) and _n (group total).
+
+    The partition id is stored with the rows before it is used twice, so the
+    per-partition totals and the running counts see the same assignment even
+    if the range exchange were recomputed with a different sample.
+    """
+    ranked = ranked.withColumn("_pid", F.spark_partition_id()).checkpoint(eager=True)
     totals = ranked.groupBy("_pid", *group_cols).agg(F.sum(weight).alias("_pc"))
     by_group = Window.partitionBy(*group_cols)
     totals = totals.withColumn(
@@ -45,18 +50,20 @@ def _with_positions(ranked: DataFrame, group_cols: list[str], weight: str, order
     return local.join(totals, ["_pid", *group_cols]).withColumn("_hi", F.col("_off") + F.col("_cum"))
 
 
-def exact_quantiles(
+def exact_quantiles_by_rank(
     df: DataFrame,
     value_col: str,
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """Exact quantiles of ``value_col`` per group.
+    """Exact quantiles by ranking every distinct value of every group.
 
     Returns ``group_cols + [p, n, value]`` with one row per group that has at
     least one non-null value and per p; ``value`` keeps the column's type.
-    Duplicated values are pre-aggregated into counts before any shuffle.
+    Duplicated values are pre-aggregated into counts before any shuffle, but
+    every distinct value is shuffled twice; ``exact_quantiles`` only ranks a
+    narrow band and falls back to this for brackets that miss.
     """
     groups = list(group_cols)
     grouped = groups or [_GROUP]
@@ -79,6 +86,84 @@ def exact_quantiles(
     return out.drop(_GROUP) if not groups else out
 
 
+def exact_quantiles(
+    df: DataFrame,
+    value_col: str,
+    probs: Sequence[float],
+    group_cols: Sequence[str] = (),
+    num_partitions: int | None = None,
+    accuracy: int = 10_000,
+    max_broadcast_rows: int = 1_000_000,
+) -> DataFrame:
+    """Exact quantiles of ``value_col`` per group, from two scans and a narrow band.
+
+    1. One scan computes each group's exact count and sketch quantiles at
+       p - 2/accuracy and p + 2/accuracy. The sketch's rank error is at most
+       n/accuracy, so the exact quantile lies between those two values.
+    2. A second scan counts the values below each bracket and aggregates the
+       values inside it into (value, count) pairs: about 4n/accuracy rows per
+       group instead of every distinct value.
+    3. The band is ranked with distributed row positions, offset by the count
+       below, and the value at rank ceil(p*n) is kept.
+
+    Any (group, p) whose bracket misses the rank is recomputed by
+    ``exact_quantiles_by_rank``, so the result is exact in every case.
+    Returns ``group_cols + [p, n, value]``; ``value`` keeps the column's type.
+    """
+    groups = list(group_cols)
+    grouped = groups or [_GROUP]
+    values = df.select(*[F.col(c) for c in groups], F.col(value_col).alias("_v"))
+    if not groups:
+        values = values.withColumn(_GROUP, F.lit(0))
+    values = values.where(F.col("_v").isNotNull())
+    margin = 2.0 / accuracy
+    probs = [float(p) for p in probs]
+    lows = [max(0.0, p - margin) for p in probs]
+    highs = [min(1.0, p + margin) for p in probs]
+    k = len(probs)
+    sketch = values.groupBy(*grouped).agg(
+        F.count(F.lit(1)).alias("n"), F.percentile_approx("_v", lows + highs, accuracy).alias("_qs")
+    )
+    brackets = sketch.select(
+        *grouped,
+        "n",
+        F.inline(
+            F.arrays_zip(
+                F.array(*[F.lit(p) for p in probs]).alias("p"),
+                F.slice("_qs", 1, k).alias("lo"),
+                F.slice("_qs", k + 1, k).alias("hi"),
+            )
+        ),
+    ).withColumn("_r", _rank_of(F.col("p"), F.col("n")))
+    brackets = brackets.checkpoint(eager=True)
+    lookup = F.broadcast(brackets) if brackets.count() <= max_broadcast_rows else brackets
+    v = F.col("_v")
+    side = F.when(v < F.col("lo"), F.lit(-1)).when(v > F.col("hi"), F.lit(1)).otherwise(F.lit(0))
+    classed = values.join(lookup, grouped).select(*grouped, "p", "n", "_r", side.alias("_side"), "_v")
+    counted = classed.groupBy(*grouped, "p", "n", "_r", "_side", F.when(F.col("_side") == 0, v).alias("_bv")).agg(
+        F.count(F.lit(1)).alias("_c")
+    )
+    counted = counted.checkpoint(eager=True)
+    below = counted.where(F.col("_side") == -1).select(*grouped, "p", F.col("_c").alias("_below"))
+    band = counted.where(F.col("_side") == 0).select(*grouped, "p", "n", "_r", F.col("_bv").alias("_v"), "_c")
+    band = band.join(below, [*grouped, "p"], "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+    ranked = band.repartitionByRange(
+        _partitions(df, num_partitions), *[F.col(c).asc_nulls_first() for c in grouped], F.col("p"), F.col("_v")
+    )
+    positioned = _with_positions(ranked.drop("n"), [*grouped, "p"], "_c", [F.col("_v").asc()])
+    hit = (F.col("_below") + F.col("_hi") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_below") + F.col("_hi"))
+    picked = positioned.where(hit).select(*grouped, "p", F.col("_v").alias("value")).checkpoint(eager=True)
+    found = brackets.select(*grouped, "p", F.col("n").cast("long").alias("n")).join(picked, [*grouped, "p"])
+    missing = brackets.select(*grouped, "p").join(picked, [*grouped, "p"], "left_anti")
+    if not missing.isEmpty():
+        misses = missing.select(*grouped).distinct()
+        redo = exact_quantiles_by_rank(values.join(misses, grouped, "left_semi"), "_v", probs, grouped, num_partitions)
+        redo = redo.join(missing, [*grouped, "p"], "left_semi")
+        found = found.join(missing, [*grouped, "p"], "left_anti").unionByName(redo.select(*found.columns))
+    out = found.select(*grouped, "p", "n", "value")
+    return out.drop(_GROUP) if not groups else out
+
+
 def approx_quantiles(
     df: DataFrame,
     value_col: str,

@@ -7,7 +7,8 @@ import random
 
 from pyspark.sql import functions as F
 
-from hearth.operators.ranks import approx_quantiles, exact_quantiles, row_positions
+from hearth.operators import ranks
+from hearth.operators.ranks import approx_quantiles, exact_quantiles, exact_quantiles_by_rank, row_positions
 
 
 def brute_quantile(values, p):
@@ -27,11 +28,13 @@ def test_exact_quantiles_match_brute_force_with_a_hot_group(spark):
     rows += [("only_null", None), ("single", 4.0)]
     df = spark.createDataFrame(rows, "g string, v double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.9, 1.0]
-    for parts in (1, 3, 16):
-        got = {
-            (r.g, r.p): (r.n, r.value)
-            for r in exact_quantiles(df.repartition(parts), "v", probs, ["g"], num_partitions=parts).collect()
-        }
+    methods = [
+        lambda d, parts: exact_quantiles(d, "v", probs, ["g"], num_partitions=parts),
+        lambda d, parts: exact_quantiles(d, "v", probs, ["g"], num_partitions=parts, accuracy=20),
+        lambda d, parts: exact_quantiles_by_rank(d, "v", probs, ["g"], num_partitions=parts),
+    ]
+    for method, parts in [(m, parts) for m in methods for parts in (1, 3, 16)]:
+        got = {(r.g, r.p): (r.n, r.value) for r in method(df.repartition(parts), parts).collect()}
         for g in {r[0] for r in rows}:
             values = [v for gg, v in rows if gg == g]
             n = sum(v is not None for v in values)
@@ -65,3 +68,17 @@ def test_row_positions_are_a_permutation_per_group(spark):
         rows = sorted((r._position, r.k) for r in out if r.g == g)
         assert [p for p, _ in rows] == list(range(1, len(rows) + 1))
         assert [k for _, k in rows] == sorted(k for _, k in rows)
+
+
+def test_a_missed_bracket_falls_back_to_full_ranking(spark, monkeypatch):
+    df = spark.createDataFrame([(float(x % 37),) for x in range(500)], "v double")
+    expected = {r.p: r.value for r in exact_quantiles_by_rank(df, "v", [0.3, 0.5]).collect()}
+    real = F.percentile_approx
+
+    def wrong_sketch(col, percentage, accuracy):
+        # a sketch that answers with the minimum everywhere, so every bracket misses
+        return F.transform(real(col, percentage, accuracy), lambda x: F.lit(-1.0))
+
+    monkeypatch.setattr(ranks.F, "percentile_approx", wrong_sketch)
+    got = {r.p: r.value for r in exact_quantiles(df, "v", [0.3, 0.5]).collect()}
+    assert got == expected
