@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -92,8 +93,9 @@ def exact_quantiles(
     probs: Sequence[float],
     group_cols: Sequence[str] = (),
     num_partitions: int | None = None,
-    accuracy: int = 10_000,
-    max_broadcast_rows: int = 1_000_000,
+    accuracy: int = 1_000,
+    max_brackets: int = 100_000,
+    max_window_band: int = 2_000_000,
 ) -> DataFrame:
     """Exact quantiles of ``value_col`` per group, from two scans and a narrow band.
 
@@ -102,20 +104,26 @@ def exact_quantiles(
        n/accuracy, so the exact quantile lies between those two values.
     2. A second scan counts the values below each bracket and aggregates the
        values inside it into (value, count) pairs: about 4n/accuracy rows per
-       group instead of every distinct value.
-    3. The band is ranked with distributed row positions, offset by the count
-       below, and the value at rank ceil(p*n) is kept.
+       group instead of every distinct value, and no shuffle of the rest.
+    3. The band is ranked, offset by the count below, and the value at rank
+       ceil(p*n) is kept. A band whose size is checked to be small is ranked
+       with one window per (group, p); a larger one with distributed row
+       positions, so no task ever holds an unbounded share.
 
     Any (group, p) whose bracket misses the rank is recomputed by
     ``exact_quantiles_by_rank``, so the result is exact in every case.
     Returns ``group_cols + [p, n, value]``; ``value`` keeps the column's type.
+    With more than ``max_brackets`` (group, p) pairs the work stays lazy and
+    distributed; otherwise the few results are returned as a small table.
     """
+    spark = df.sparkSession
     groups = list(group_cols)
     grouped = groups or [_GROUP]
     values = df.select(*[F.col(c) for c in groups], F.col(value_col).alias("_v"))
     if not groups:
         values = values.withColumn(_GROUP, F.lit(0))
     values = values.where(F.col("_v").isNotNull())
+    value_type = values.schema["_v"].dataType
     margin = 2.0 / accuracy
     probs = [float(p) for p in probs]
     lows = [max(0.0, p - margin) for p in probs]
@@ -135,24 +143,43 @@ def exact_quantiles(
             )
         ),
     ).withColumn("_r", _rank_of(F.col("p"), F.col("n")))
-    brackets = brackets.checkpoint(eager=True)
-    lookup = F.broadcast(brackets) if brackets.count() <= max_broadcast_rows else brackets
+    bracket_rows = brackets.limit(max_brackets + 1).collect()
+    small = len(bracket_rows) <= max_brackets
+    if small:
+        brackets = spark.createDataFrame(bracket_rows, brackets.schema)
+        lookup = F.broadcast(brackets)
+    else:
+        brackets = brackets.checkpoint(eager=True)
+        lookup = brackets
     v = F.col("_v")
     side = F.when(v < F.col("lo"), F.lit(-1)).when(v > F.col("hi"), F.lit(1)).otherwise(F.lit(0))
-    classed = values.join(lookup, grouped).select(*grouped, "p", "n", "_r", side.alias("_side"), "_v")
-    counted = classed.groupBy(*grouped, "p", "n", "_r", "_side", F.when(F.col("_side") == 0, v).alias("_bv")).agg(
+    classed = values.join(lookup, grouped).select(*grouped, "p", "_r", side.alias("_side"), "_v")
+    counted = classed.groupBy(*grouped, "p", "_r", "_side", F.when(F.col("_side") == 0, v).alias("_bv")).agg(
         F.count(F.lit(1)).alias("_c")
     )
-    counted = counted.checkpoint(eager=True)
-    below = counted.where(F.col("_side") == -1).select(*grouped, "p", F.col("_c").alias("_below"))
-    band = counted.where(F.col("_side") == 0).select(*grouped, "p", "n", "_r", F.col("_bv").alias("_v"), "_c")
-    band = band.join(below, [*grouped, "p"], "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
-    ranked = band.repartitionByRange(
-        _partitions(df, num_partitions), *[F.col(c).asc_nulls_first() for c in grouped], F.col("p"), F.col("_v")
-    )
-    positioned = _with_positions(ranked.drop("n"), [*grouped, "p"], "_c", [F.col("_v").asc()])
-    hit = (F.col("_below") + F.col("_hi") - F.col("_c") < F.col("_r")) & (F.col("_r") <= F.col("_below") + F.col("_hi"))
-    picked = positioned.where(hit).select(*grouped, "p", F.col("_v").alias("value")).checkpoint(eager=True)
+    counted = counted.persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        below = counted.where(F.col("_side") == -1).select(*grouped, "p", F.col("_c").alias("_below"))
+        band = counted.where(F.col("_side") == 0).select(*grouped, "p", "_r", F.col("_bv").alias("_v"), "_c")
+        band = band.join(below, [*grouped, "p"], "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+        band_rows = band.count()
+        if band_rows <= max_window_band:
+            w = Window.partitionBy(*grouped, "p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
+            positioned = band.withColumn("_hi", F.sum("_c").over(w))
+        else:
+            ranked = band.repartitionByRange(
+                _partitions(df, num_partitions), *[F.col(c).asc_nulls_first() for c in grouped], F.col("p"), v
+            )
+            positioned = _with_positions(ranked, [*grouped, "p"], "_c", [v.asc()])
+        reach = F.col("_below") + F.col("_hi")
+        hit = (reach - F.col("_c") < F.col("_r")) & (F.col("_r") <= reach)
+        picked = positioned.where(hit).select(*grouped, "p", F.col("_v").alias("value"))
+        if small:
+            picked = spark.createDataFrame(picked.collect(), picked.schema)
+        else:
+            picked = picked.checkpoint(eager=True)
+    finally:
+        counted.unpersist()
     found = brackets.select(*grouped, "p", F.col("n").cast("long").alias("n")).join(picked, [*grouped, "p"])
     missing = brackets.select(*grouped, "p").join(picked, [*grouped, "p"], "left_anti")
     if not missing.isEmpty():
@@ -160,7 +187,9 @@ def exact_quantiles(
         redo = exact_quantiles_by_rank(values.join(misses, grouped, "left_semi"), "_v", probs, grouped, num_partitions)
         redo = redo.join(missing, [*grouped, "p"], "left_semi")
         found = found.join(missing, [*grouped, "p"], "left_anti").unionByName(redo.select(*found.columns))
-    out = found.select(*grouped, "p", "n", "value")
+    out = found.select(*grouped, "p", "n", F.col("value").cast(value_type).alias("value"))
+    if small:
+        out = spark.createDataFrame(out.collect(), out.schema)
     return out.drop(_GROUP) if not groups else out
 
 
