@@ -17,6 +17,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.session import shuffle_partitions
 
@@ -175,11 +176,13 @@ def exact_quantiles(
         hit = (reach - F.col("_c") < F.col("_r")) & (F.col("_r") <= reach)
         picked = positioned.where(hit).select(*grouped, "p", F.col("_v").alias("value"))
         if small:
-            picked = spark.createDataFrame(picked.collect(), picked.schema)
+            picked_rows = picked.collect()
         else:
             picked = picked.checkpoint(eager=True)
     finally:
         counted.unpersist()
+    if small:
+        return _assemble_small(spark, values, bracket_rows, picked_rows, grouped, groups, probs, value_type, num_partitions)
     found = brackets.select(*grouped, "p", F.col("n").cast("long").alias("n")).join(picked, [*grouped, "p"])
     missing = brackets.select(*grouped, "p").join(picked, [*grouped, "p"], "left_anti")
     if not missing.isEmpty():
@@ -188,8 +191,35 @@ def exact_quantiles(
         redo = redo.join(missing, [*grouped, "p"], "left_semi")
         found = found.join(missing, [*grouped, "p"], "left_anti").unionByName(redo.select(*found.columns))
     out = found.select(*grouped, "p", "n", F.col("value").cast(value_type).alias("value"))
-    if small:
-        out = spark.createDataFrame(out.collect(), out.schema)
+    return out.drop(_GROUP) if not groups else out
+
+
+def _assemble_small(spark, values, bracket_rows, picked_rows, grouped, groups, probs, value_type, num_partitions):
+    """Joins the collected brackets and picks; recomputes only the (group, p) pairs that missed."""
+
+    def key(r) -> tuple:
+        return tuple(r[c] for c in grouped) + (r["p"],)
+
+    picks = {key(r): r["value"] for r in picked_rows}
+    rows, missing = [], []
+    for b in bracket_rows:
+        k = key(b)
+        if k in picks:
+            rows.append(k[:-1] + (k[-1], int(b["n"]), picks[k]))
+        else:
+            missing.append(k)
+    schema = T.StructType(
+        [values.schema[c] for c in grouped]
+        + [T.StructField("p", T.DoubleType()), T.StructField("n", T.LongType()), T.StructField("value", value_type)]
+    )
+    out = spark.createDataFrame(rows, schema)
+    if missing:
+        miss = spark.createDataFrame(missing, T.StructType(schema.fields[: len(grouped) + 1]))
+        redo = exact_quantiles_by_rank(
+            values.join(F.broadcast(miss.select(*grouped).distinct()), grouped, "left_semi"), "_v", probs, grouped, num_partitions
+        ).join(F.broadcast(miss), [*grouped, "p"], "left_semi")
+        out = out.unionByName(redo.select(*[f.name for f in schema.fields]))
+        out = spark.createDataFrame(out.collect(), schema)
     return out.drop(_GROUP) if not groups else out
 
 

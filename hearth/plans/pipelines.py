@@ -67,8 +67,6 @@ def silver_to_gold(silver: DataFrame, approximate: bool = False, checkpoint: boo
     typed = cleaning.cast_columns(deduped, GOLD_CASTS)
     kept = cleaning.remove_outliers_chain(typed, OUTLIER_COLUMNS, 1.5, quartile_error, checkpoint=checkpoint)
     priced = features.add_price_per_m2(kept)
-    if checkpoint:
-        priced = priced.checkpoint(eager=True)
     scaled, scaler = features.min_max_scale(priced)
     return GoldResult(scaled.select(*column_names(GOLD)), scaler)
 
