@@ -31,6 +31,7 @@ from hearth.sources.tables import (
     read_csv_report,
     read_json_lines,
     read_table,
+    spread,
     table_path,
     write_csv_report,
     write_json_layer,
@@ -85,7 +86,7 @@ class HousingLayers:
 
     def build_silver(self) -> None:
         run = self.store.new_run()
-        bronze = read_table(self.spark, self.root, "bronze_documents")
+        bronze = spread(read_table(self.spark, self.root, "bronze_documents"))
         pipelines.bronze_to_silver(bronze).write.mode("overwrite").parquet(self.store.path(run, "silver"))
         self.store.commit(run, ["silver"])
 
@@ -138,8 +139,7 @@ def bronze_to_silver(spark: SparkSession, root: str) -> DataFrame:
 
 def repair_coordinates_valid_only(spark: SparkSession, root: str) -> DataFrame:
     """Silver, with flagged coordinates replaced by means over valid rows only."""
-    bronze = read_table(spark, root, "bronze_documents")
-    return pipelines.bronze_to_silver(bronze, valid_only=True)
+    return pipelines.bronze_to_silver(_bronze(spark, root), valid_only=True)
 
 
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
@@ -292,7 +292,11 @@ def price_trend(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _bronze(spark: SparkSession, root: str) -> DataFrame:
-    return read_table(spark, root, "bronze_documents")
+    return spread(read_table(spark, root, "bronze_documents"))
+
+
+def _landed(spark: SparkSession, root: str) -> DataFrame:
+    return spread(read_table(spark, root, "landed_files"))
 
 
 def _input_key(spark: SparkSession, root: str, names: list[str]) -> str:
@@ -359,25 +363,25 @@ def export_silver_json(spark: SparkSession, root: str) -> DataFrame:
 
 def parse_landed_documents(spark: SparkSession, root: str) -> DataFrame:
     """Every valid document of every arrival, one row per area."""
-    files = landed.arrivals(read_table(spark, root, "landed_files"))
+    files = landed.arrivals(_landed(spark, root))
     return landed.document_rows(landed.parse_documents(files))
 
 
 def quarantine_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines and elements that cannot become documents, written to a quarantine folder."""
-    files = landed.arrivals(read_table(spark, root, "landed_files"))
+    files = landed.arrivals(_landed(spark, root))
     path = _out(spark, "quarantine")
     landed.quarantine(files).write.mode("overwrite").parquet(path)
     return spark.read.schema(landed.QUARANTINE_SCHEMA).parquet(path)
 
 
 def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
-    return landed.file_inventory(read_table(spark, root, "landed_files"))
+    return landed.file_inventory(_landed(spark, root))
 
 
 def land_bronze_documents(spark: SparkSession, root: str) -> DataFrame:
     """Appends parsed documents to a fresh bronze landing table; reports inserted and total."""
-    files = landed.arrivals(read_table(spark, root, "landed_files"))
+    files = landed.arrivals(_landed(spark, root))
     table = work_folder(spark, "tables", "landed_bronze_" + new_run_id())
     return loading.append_documents(spark, table, landed.parse_documents(files))
 

@@ -70,3 +70,17 @@ def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | None
     reader = spark.read.option("header", "true")
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
+
+
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Repartitions a batch scan that yields fewer partitions than the cluster can run.
+
+    A small input file with one or two row groups is read by one or two
+    tasks, and everything derived from it would stay that narrow. Large
+    inputs already split into many partitions and are returned unchanged, so
+    at scale this adds no shuffle. Streams are returned unchanged.
+    """
+    if df.isStreaming:
+        return df
+    target = min_partitions or df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(target) if df.rdd.getNumPartitions() < target else df
