@@ -425,14 +425,64 @@ def _dataset_sizes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def serve_page_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Status, matching rows and page rows of every logged request."""
+    """Status, matching rows and page rows of every logged request; each ok page is written."""
     requests = read_table(spark, root, "page_requests")
     frame = layers(spark, root).model_frame()
     counts = frame.groupBy("facility").agg(F.count(F.lit(1)).cast("long").alias("rows"))
     out = lookup.serve_requests(requests, _dataset_sizes(spark, root), counts)
     path = _out(spark, "served_requests")
     out.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)
+    served = spark.read.parquet(path)
+    write_served_pages(spark, root, requests, served, _out(spark, "served_pages"))
+    return served
+
+
+def _served_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
+    gold = layers(spark, root).gold()
+    stored = _out(spark, "advanced_predictions")
+    return {
+        "flattened_housing": nested.keep_columns(layers(spark, root).model_frame(), lookup.FLATTENED_WHITELIST),
+        "affordability_by_region": reports.affordability_by_region(gold),
+        "regional_housing_characteristics": reports.regional_characteristics(gold),
+        "advanced_predictions": spark.read.parquet(stored) if path_exists(spark, stored) else None,
+    }
+
+
+def write_served_pages(spark: SparkSession, root: str, requests: DataFrame, served: DataFrame, folder: str) -> None:
+    """Writes (request_id, position, record) for every row of every ok page, in bulk.
+
+    Each dataset is ranked once up to the deepest row any page returns, and
+    each distinct search pattern likewise; request positions are then joined
+    to the ranked rows. Pages of the model predictions are written only once
+    the model's output is stored.
+    """
+    detail = served.join(requests.select("request_id", "route", "dataset", "facility"), "request_id")
+    wanted = lookup.request_positions(detail).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        depth = wanted.groupBy("route", "dataset", "facility").agg(F.max("position").alias("d")).collect()
+        datasets = _served_datasets(spark, root)
+        parts = []
+        for name in sorted({r["dataset"] for r in depth if r["route"] == "dataset"}):
+            rows = datasets.get(name)
+            if rows is None:
+                continue
+            d = max(int(r["d"]) for r in depth if r["route"] == "dataset" and r["dataset"] == name)
+            ranked = lookup.top_positions(rows, d)
+            mine = wanted.where((F.col("route") == "dataset") & (F.col("dataset") == name))
+            parts.append(mine.join(ranked, "position").select("request_id", "position", "record"))
+        search_depths = {r["facility"]: int(r["d"]) for r in depth if r["route"] == "search"}
+        if search_depths:
+            searches = wanted.where(F.col("route") == "search")
+            for ranked_path in lookup.search_positions(layers(spark, root).model_frame(), search_depths, folder + "_search"):
+                ranked = spark.read.parquet(ranked_path)
+                cond = (searches["facility"] == ranked["pattern"]) & (searches["position"] == ranked["position"])
+                parts.append(searches.join(ranked, cond).select("request_id", searches["position"], "record"))
+        pages = spark.createDataFrame([], "request_id bigint, position bigint, record string")
+        for part in parts:
+            pages = pages.unionByName(part)
+        pages.write.mode("overwrite").parquet(folder)
+    finally:
+        wanted.unpersist()
 
 
 # ---------------------------------------------------------------- models
