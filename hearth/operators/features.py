@@ -29,6 +29,16 @@ def add_price_per_m2(df: DataFrame) -> DataFrame:
     return df.withColumn("price_per_m2", price_per_m2("average_price", "area_size_m2"))
 
 
+def explode_normalized(df: DataFrame, pos_name: str | None = None) -> DataFrame:
+    """One row per scaled component as features_normalized_value; positions kept on request."""
+    return explode_positions(df, "features_normalized", "features_normalized_value", pos_name)
+
+
+def explode_facilities(df: DataFrame, pos_name: str | None = None) -> DataFrame:
+    """One row per facility; an empty list gives no row."""
+    return explode_positions(df, "facilities", "facility", pos_name)
+
+
 def fit_min_max(df: DataFrame, cols: Sequence[str] = SCALED_COLUMNS) -> DataFrame:
     """Scaler parameters in one aggregate: (position, column_name, min_value, max_value, rows)."""
     aggs = []
@@ -78,6 +88,16 @@ def min_max_scale(df: DataFrame, cols: Sequence[str] = SCALED_COLUMNS) -> tuple[
     return apply_min_max(df, params), spark.createDataFrame(params, SCALER_SCHEMA)
 
 
+def interaction_terms(df: DataFrame) -> DataFrame:
+    """Province population x price per m2, and rooms x latitude."""
+    return df.withColumns(
+        {
+            "population_price_interaction": F.col("population") * F.col("price_per_m2"),
+            "rooms_latitude_interaction": F.col("rooms") * F.col("latitude"),
+        }
+    )
+
+
 def model_frame(gold: DataFrame, keyed: bool = False) -> DataFrame:
     """Widens gold: one row per gold row x scaled component x facility.
 
@@ -95,13 +115,8 @@ def model_frame(gold: DataFrame, keyed: bool = False) -> DataFrame:
     )
     if keyed:
         df = df.withColumn("record_id", F.xxhash64(*[F.col(c) for c in gold.columns]))
-    df = explode_positions(df, "features_normalized", "features_normalized_value", "component" if keyed else None)
-    df = explode_positions(df, "facilities", "facility", "facility_pos" if keyed else None)
-    df = df.withColumns(
-        {
-            "population_price_interaction": F.col("population") * F.col("price_per_m2"),
-            "rooms_latitude_interaction": F.col("rooms") * F.col("latitude"),
-        }
-    )
+    df = explode_normalized(df, "component" if keyed else None)
+    df = explode_facilities(df, "facility_pos" if keyed else None)
+    df = interaction_terms(df)
     cols = (["record_id", "component", "facility_pos"] if keyed else []) + MODEL_FRAME_COLUMNS
     return df.select(*cols)

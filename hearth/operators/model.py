@@ -87,6 +87,20 @@ def complete_rows(df: DataFrame, features: Sequence[str], label: str = LABEL) ->
     return df.dropna(subset=[*features, label])
 
 
+def assemble_features(df: DataFrame, features: Sequence[str], out_col: str = "features") -> DataFrame:
+    """Packs numeric columns, in order, into an array of doubles (null when any input is null)."""
+    cols = [F.col(c).cast("double") for c in features]
+    complete = F.lit(True)
+    for c in cols:
+        complete = complete & c.isNotNull()
+    return df.withColumn(out_col, F.when(complete, F.array(*cols)))
+
+
+def predict_prices(model: PipelineModel, rows: DataFrame, features: Sequence[str], outputs: Sequence[str]) -> DataFrame:
+    """Scores the rows that have every feature; returns the requested output columns."""
+    return model.transform(complete_rows(rows, features)).select(*outputs)
+
+
 def price_pipeline(features: Sequence[str], label: str = LABEL, settings: dict | None = None) -> Pipeline:
     params = dict(GBT_SETTINGS, **(settings or {}))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
@@ -132,7 +146,7 @@ def fit_price_model(
     train = usable.where(F.col("side") == "train").drop("side")
     test = usable.where(F.col("side") == "test").drop("side")
     model = price_pipeline(features, settings=settings).fit(train)
-    scored = model.transform(test).select(*outputs)
+    scored = predict_prices(model, test, features, outputs)
     return PriceModel(model, scored, regression_metrics(scored))
 
 

@@ -448,6 +448,16 @@ def _served_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame | No
     }
 
 
+def fetch_dataset(spark: SparkSession, root: str, name: str, page: int = 1, limit: int = 100) -> DataFrame:
+    """One page of a served dataset, ordered by all of its served columns."""
+    rows = _served_datasets(spark, root).get(name)
+    if name not in lookup.DATASETS:
+        raise ValueError(f"unknown dataset {name!r}")
+    if rows is None:
+        rows = advanced_predictions(spark, root)
+    return lookup.paginate(rows, page, limit)
+
+
 def write_served_pages(spark: SparkSession, root: str, requests: DataFrame, served: DataFrame, folder: str) -> None:
     """Writes (request_id, position, record) for every row of every ok page, in bulk.
 
