@@ -371,3 +371,197 @@ SELECT CAST(sum(w) AS BIGINT) AS rows, sqrt(sum(w * (y - m) * (y - m)) / sum(w))
        1 - sum(w * (y - m) * (y - m)) / nullif(sum(w * (y - m_all) * (y - m_all)), 0) AS r2
 FROM rows_w JOIN means USING (province), overall"""
 )
+
+# Model frame: gold x scaled component x facility.
+MODEL_FRAME_ROWS = (
+    GOLD_ROWS
+    + """,
+frame_components AS (
+  SELECT *, unnest(features_normalized) AS features_normalized_value FROM gold
+),
+model_frame AS (
+  SELECT latitude, longitude, name, population, price_per_m2, province, rooms, year,
+         CAST(1 AS BIGINT) AS features_normalized_type, tax_rate.GST AS GST, tax_rate.HST AS HST,
+         tax_rate.PST AS PST, average_price, area_size_km2,
+         CASE WHEN area_size_km2 = 0 THEN NULL ELSE population / area_size_km2 END AS population_density,
+         tax_rate.GST + tax_rate.HST + tax_rate.PST AS total_tax_rate,
+         CAST(len(facilities) AS INTEGER) AS facility_count, features_normalized_value,
+         unnest(facilities) AS facility
+  FROM frame_components
+),
+flattened_housing AS (
+  SELECT *, population * price_per_m2 AS population_price_interaction, rooms * latitude AS rooms_latitude_interaction
+  FROM model_frame
+)"""
+)
+
+GOLD_TO_MODEL_FRAME = "WITH " + MODEL_FRAME_ROWS + "\nSELECT * FROM flattened_housing"
+
+FLATTENED_HOUSING_PAGE = (
+    "WITH "
+    + MODEL_FRAME_ROWS
+    + """
+SELECT latitude, longitude, name, population, price_per_m2, province, rooms, year, GST, average_price,
+       total_tax_rate, facility, population_price_interaction, rooms_latitude_interaction
+FROM flattened_housing
+ORDER BY ALL NULLS FIRST
+LIMIT 100"""
+)
+
+_SEARCH_COLUMNS = """latitude, longitude, name, population, price_per_m2, province, rooms, year, GST, HST, PST,
+       average_price, area_size_km2, population_density, total_tax_rate, facility_count, facility,
+       population_price_interaction, rooms_latitude_interaction"""
+
+# The default search pattern 'garage' has no regex symbols, so a case-insensitive
+# substring test states the same match.
+FACILITY_SEARCH_PAGE = (
+    "WITH "
+    + MODEL_FRAME_ROWS
+    + f"""
+SELECT {_SEARCH_COLUMNS}
+FROM flattened_housing WHERE contains(lower(facility), 'garage')
+ORDER BY ALL NULLS FIRST
+LIMIT 100"""
+)
+
+FACILITY_SEARCH_LITERAL = FACILITY_SEARCH_PAGE
+
+FACILITY_SEARCH_DISTINCT = (
+    "WITH "
+    + MODEL_FRAME_ROWS
+    + f"""
+SELECT DISTINCT {_SEARCH_COLUMNS}
+FROM flattened_housing WHERE contains(lower(facility), 'garage')
+ORDER BY ALL NULLS FIRST
+LIMIT 100"""
+)
+
+REPAIR_COORDINATES_VALID_ONLY = (
+    "WITH "
+    + SILVER_ROWS.replace(
+        "coordinate_means AS (SELECT avg(latitude) AS mlat, avg(longitude) AS mlon FROM flagged)",
+        "coordinate_means AS (SELECT avg(latitude) FILTER (WHERE NOT invalid_coordinates) AS mlat,"
+        " avg(longitude) FILTER (WHERE NOT invalid_coordinates) AS mlon FROM flagged)",
+    )
+    + "\nSELECT * FROM silver"
+)
+
+EXPORT_SILVER_JSON = BRONZE_TO_SILVER
+
+# Flattened, flagged, unrepaired rows of any set of documents, with their identity.
+_STREAM_ROWS = """
+stream_areas AS (
+  SELECT doc_id, version, landed_at, province, population, tax_rate, unnest(areas) AS a FROM {source}
+),
+stream_rows AS (
+  SELECT doc_id, version, landed_at, province, population, tax_rate, a.name AS name,
+         a.population AS area_population, a.latitude AS latitude, a.longitude AS longitude,
+         a.area_size_km2 AS area_size_km2, unnest(a.housing_data) AS h
+  FROM stream_areas
+)
+SELECT doc_id, version, {landed}province, population, tax_rate, name, area_population, latitude, longitude,
+       area_size_km2, h.year AS year, h.average_price AS average_price, h.rooms AS rooms,
+       h.area_size_m2 AS area_size_m2, h.facilities AS facilities,
+       coalesce(latitude < 42 OR latitude > 83, false)
+         OR coalesce(longitude < -141 OR longitude > -53, false) AS invalid_coordinates
+FROM stream_rows"""
+
+BRONZE_TO_SILVER_STREAM = "WITH " + _STREAM_ROWS.format(source="bronze_documents", landed="landed_at, ")
+
+_LATEST = """
+latest AS (
+  SELECT * FROM (
+    SELECT *, row_number() OVER (PARTITION BY doc_id ORDER BY version DESC) AS pick FROM bronze_documents
+  ) WHERE pick = 1
+)"""
+
+UPSERT_SILVER_BY_DOCUMENT = "WITH " + _LATEST + "," + _STREAM_ROWS.format(source="latest", landed="")
+
+LATEST_BRONZE_DOCUMENTS = (
+    "WITH "
+    + _LATEST
+    + """,
+with_areas AS (
+  SELECT doc_id, version, source_file, extracted_at, landed_at, province, population, tax_rate,
+         CAST(len(areas) AS INTEGER) AS areas_count,
+         CASE WHEN coalesce(len(areas), 0) = 0 THEN [NULL] ELSE areas END AS area_list
+  FROM latest
+),
+exploded AS (
+  SELECT *, unnest(area_list) AS a, generate_subscripts(area_list, 1) AS pos FROM with_areas
+)
+SELECT doc_id, version, source_file, extracted_at, landed_at, province, population, tax_rate, areas_count,
+       CAST(CASE WHEN coalesce(areas_count, 0) = 0 THEN 0 ELSE pos END AS INTEGER) AS area_pos,
+       a.name AS name, a.population AS area_population, a.latitude AS latitude, a.longitude AS longitude,
+       a.area_size_km2 AS area_size_km2, a.jobs_opportunities AS jobs_opportunities,
+       a.area_facilities AS area_facilities, a.housing_data AS housing_data
+FROM exploded"""
+)
+
+VALIDATE_BRONZE_DOCUMENTS = (
+    "WITH "
+    + DOCUMENT_VERSIONS
+    + """,
+doc_rules AS (
+  SELECT doc_id, version, CAST(NULL AS INTEGER) AS area_pos, 'province_unknown' AS rule FROM versions v
+  WHERE NOT EXISTS (SELECT 1 FROM provinces p WHERE p.province = v.province)
+  UNION ALL
+  SELECT doc_id, version, NULL, 'tax_missing' FROM versions
+  WHERE tax_rate IS NULL OR tax_rate.GST IS NULL OR tax_rate.PST IS NULL OR tax_rate.HST IS NULL
+  UNION ALL
+  SELECT doc_id, version, NULL, 'tax_total_mismatch' FROM versions
+  WHERE tax_rate.GST IS NOT NULL AND tax_rate.PST IS NOT NULL AND tax_rate.HST IS NOT NULL
+    AND tax_rate.total_tax_rate IS NOT NULL
+    AND abs(tax_rate.total_tax_rate - (tax_rate.GST + tax_rate.PST + tax_rate.HST)) > 1e-9
+  UNION ALL
+  SELECT doc_id, version, NULL, 'areas_missing' FROM versions WHERE coalesce(len(areas), 0) = 0
+),
+area_years AS (
+  SELECT doc_id, version, CAST(area_pos AS INTEGER) AS area_pos, population, a,
+         list_filter([h.year FOR h IN coalesce(a.housing_data, [])], lambda y: y IS NOT NULL) AS years
+  FROM version_areas
+),
+area_rules AS (
+  SELECT doc_id, version, area_pos, 'coordinates_invalid' AS rule FROM area_years
+  WHERE coalesce(a.latitude < 42 OR a.latitude > 83, false) OR coalesce(a.longitude < -141 OR a.longitude > -53, false)
+  UNION ALL
+  SELECT doc_id, version, area_pos, 'coordinates_missing' FROM area_years
+  WHERE a.latitude IS NULL OR a.longitude IS NULL
+  UNION ALL
+  SELECT doc_id, version, area_pos, 'population_too_large' FROM area_years WHERE a.population > population
+  UNION ALL
+  SELECT doc_id, version, area_pos, 'jobs_missing' FROM area_years
+  WHERE a.jobs_opportunities IS NULL OR len(a.jobs_opportunities) = 0
+  UNION ALL
+  SELECT doc_id, version, area_pos, 'year_repeated' FROM area_years WHERE len(list_distinct(years)) < len(years)
+  UNION ALL
+  SELECT doc_id, version, area_pos, 'year_missing' FROM area_years
+  WHERE len(list_filter(range(2014, 2025), lambda y: NOT list_contains(years, y))) > 0
+)
+SELECT * FROM doc_rules UNION ALL SELECT * FROM area_rules"""
+)
+
+PRICE_FORECAST = (
+    "WITH "
+    + GOLD_ROWS
+    + """,
+yearly AS (SELECT province, year, avg(average_price) AS avg_price FROM gold GROUP BY province, year),
+fit AS (
+  SELECT province, regr_slope(avg_price, year) AS slope, regr_intercept(avg_price, year) AS intercept,
+         CAST(count(avg_price) AS BIGINT) AS years_used, max(year) AS last_year
+  FROM yearly GROUP BY province
+),
+observed AS (
+  SELECT y.province, y.year, false AS is_forecast, y.avg_price, intercept + slope * y.year AS trend_price,
+         slope, years_used
+  FROM yearly y JOIN fit USING (province)
+),
+ahead AS (
+  SELECT province, CAST(last_year + k AS BIGINT) AS year, true AS is_forecast, CAST(NULL AS DOUBLE) AS avg_price,
+         intercept + slope * (last_year + k) AS trend_price, slope, years_used
+  FROM fit, range(1, 4) t(k)
+)
+SELECT * FROM observed UNION ALL SELECT * FROM ahead"""
+)
+
+BRONZE_TO_REPORTS = REGIONAL_CHARACTERISTICS

@@ -6,6 +6,7 @@ the TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -49,6 +50,8 @@ def normalize(value, digits: int = 6):
     """Comparable form of a cell: floats rounded, nested values as tuples."""
     if isinstance(value, float):
         return round(value, digits)
+    if isinstance(value, dt.datetime) and value.tzinfo is not None:
+        return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "asDict"):
         return tuple(normalize(v, digits) for v in value)
     if isinstance(value, dict):

@@ -34,6 +34,19 @@ CASES = {
     "live_price_by_province_year": sql.LIVE_PRICE_BY_PROVINCE_YEAR,
     "landing_delay_by_day": sql.LANDING_DELAY_BY_DAY,
     "mean_baseline_metrics": sql.MEAN_BASELINE_METRICS,
+    "gold_to_model_frame": sql.GOLD_TO_MODEL_FRAME,
+    "flattened_housing_page": sql.FLATTENED_HOUSING_PAGE,
+    "facility_search_page": sql.FACILITY_SEARCH_PAGE,
+    "facility_search_literal": sql.FACILITY_SEARCH_LITERAL,
+    "facility_search_distinct": sql.FACILITY_SEARCH_DISTINCT,
+    "repair_coordinates_valid_only": sql.REPAIR_COORDINATES_VALID_ONLY,
+    "export_silver_json": sql.EXPORT_SILVER_JSON,
+    "bronze_to_silver_stream": sql.BRONZE_TO_SILVER_STREAM,
+    "upsert_silver_by_document": sql.UPSERT_SILVER_BY_DOCUMENT,
+    "latest_bronze_documents": sql.LATEST_BRONZE_DOCUMENTS,
+    "validate_bronze_documents": sql.VALIDATE_BRONZE_DOCUMENTS,
+    "price_forecast": sql.PRICE_FORECAST,
+    "bronze_to_reports": sql.BRONZE_TO_REPORTS,
 }
 
 
