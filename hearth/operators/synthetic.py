@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.schemas import HOUSING_RECORD, TAX_RATE
+from hearth.sources.tables import spread
 
 _SCALE = 2**31
 
@@ -99,6 +100,7 @@ def generate_documents(
         "province", "population", tax.alias("tax_rate"),
         F.explode(F.sequence(F.lit(1), F.lit(int(docs_per_province)))).alias("doc_no"),
     )
+    docs = spread(docs)
     doc_key = [F.col("province"), F.col("doc_no")]
     n_areas = draw_int(seed, doc_key, "areas", *AREAS_PER_DOCUMENT).cast("int")
     areas = docs.select("*", F.explode(F.sequence(F.lit(1), n_areas)).alias("area_pos"))

@@ -565,3 +565,14 @@ SELECT * FROM observed UNION ALL SELECT * FROM ahead"""
 )
 
 BRONZE_TO_REPORTS = REGIONAL_CHARACTERISTICS
+
+PROVINCE_REPORT_BUNDLE = f"""
+SELECT 'affordability_by_region' AS report, CAST(count(*) AS BIGINT) AS rows FROM ({AFFORDABILITY_BY_REGION})
+UNION ALL
+SELECT 'regional_characteristics', CAST(count(*) AS BIGINT) FROM ({REGIONAL_CHARACTERISTICS})
+UNION ALL
+SELECT 'regional_characteristics_fractional', CAST(count(*) AS BIGINT) FROM ({REGIONAL_CHARACTERISTICS_FRACTIONAL})
+UNION ALL
+SELECT 'facility_availability', CAST(count(*) AS BIGINT) FROM ({FACILITY_AVAILABILITY})
+UNION ALL
+SELECT 'price_trend', CAST(count(*) AS BIGINT) FROM ({PRICE_TREND})"""

@@ -47,6 +47,7 @@ CASES = {
     "validate_bronze_documents": sql.VALIDATE_BRONZE_DOCUMENTS,
     "price_forecast": sql.PRICE_FORECAST,
     "bronze_to_reports": sql.BRONZE_TO_REPORTS,
+    "province_report_bundle": sql.PROVINCE_REPORT_BUNDLE,
 }
 
 
