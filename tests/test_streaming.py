@@ -86,3 +86,24 @@ def test_incremental_landing_lands_each_name_once(spark, data_dir, tmp_path):
     files = spark.read.parquet(f"{root}/landed_files.parquet")
     expected = landed.parse_documents(landed.first_arrivals(files))
     assert as_multiset(got.collect()) == as_multiset(expected.select(*got.columns).collect())
+
+
+def test_raw_landing_folder_lands_each_file_once(spark, tmp_path):
+    # Documents below are made up for the test.
+    landing = tmp_path / "landing" / "2024" / "01"
+    landing.mkdir(parents=True)
+    good = '{"province": "P", "population": 10, "areas": [{"name": "A", "population": 2}]}'
+    (landing / "a.jsonl").write_text(good + "\n" + "#not json\n" + good + "\n")
+    (landing / "b.json").write_text("[" + good + ", 5]")
+    table, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
+    jobs.stream_landing_folder(spark, str(tmp_path / "landing"), table, ckpt)
+    (landing / "c.jsonl").write_text(good)
+    jobs.stream_landing_folder(spark, str(tmp_path / "landing"), table, ckpt, max_files=1)
+    docs = spark.read.parquet(f"{table}/bronze").collect()
+    bad = spark.read.parquet(f"{table}/quarantine").collect()
+    names = sorted((r.file_name.rsplit("/", 1)[-1], r.doc_index) for r in docs)
+    assert names == [("a.jsonl", 1), ("a.jsonl", 3), ("b.json", 1), ("c.jsonl", 1)]
+    assert sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.reason) for r in bad) == [
+        ("a.jsonl", 2, "malformed"),
+        ("b.json", 2, "malformed"),
+    ]
