@@ -427,9 +427,7 @@ def _dataset_sizes(spark: SparkSession, root: str) -> DataFrame:
 def serve_page_requests(spark: SparkSession, root: str) -> DataFrame:
     """Status, matching rows and page rows of every logged request; each ok page is written."""
     requests = read_table(spark, root, "page_requests")
-    frame = layers(spark, root).model_frame()
-    counts = frame.groupBy("facility").agg(F.count(F.lit(1)).cast("long").alias("rows"))
-    out = lookup.serve_requests(requests, _dataset_sizes(spark, root), counts)
+    out = lookup.serve_requests(requests, _dataset_sizes(spark, root), facility_row_counts(layers(spark, root).gold()))
     path = _out(spark, "served_requests")
     out.write.mode("overwrite").parquet(path)
     served = spark.read.parquet(path)
@@ -437,6 +435,18 @@ def serve_page_requests(spark: SparkSession, root: str) -> DataFrame:
     return served
 
 
+def facility_row_counts(gold: DataFrame) -> DataFrame:
+    """Rows of the flattened dataset per facility term, computed on gold.
+
+    Every facility element of a gold row becomes one flattened row per scaled
+    component, so the counts need the facility explode only.
+    """
+    terms = gold.where(F.size("features_normalized") > 0).select(
+        F.size("features_normalized").alias("_k"), F.explode("facilities").alias("facility")
+    )
+    return terms.groupBy("facility").agg(F.sum("_k").cast("long").alias("rows"))
+
+
 def _served_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
     gold = layers(spark, root).gold()
     stored = _out(spark, "advanced_predictions")
