@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from hearth.operators import cleaning, documents, features, lookup, model, nested, reports, synthetic
 from hearth.plans import merges, pipelines
 from hearth.plans.layers import LayerStore
-from hearth.schemas import DOCUMENT, GOLD, SILVER, column_names
+from hearth.schemas import DOCUMENT, GOLD, SILVER
 from hearth.session import new_run_id, path_exists, work_folder
 from hearth.streaming import jobs as stream_jobs
 from hearth.sources import landed, loading

@@ -10,7 +10,6 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from hearth.operators import cleaning, features, nested
 from hearth.schemas import GOLD, SILVER, column_names
