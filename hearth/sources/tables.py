@@ -60,14 +60,19 @@ def write_json_layer(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
 
 
+# Text in reports is kept exactly: Spark's CSV writer and reader would otherwise
+# trim leading and trailing spaces, which are significant in terms and names.
+CSV_OPTIONS = {"header": "true", "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+
 def write_csv_report(df: DataFrame, path: str) -> None:
-    """Overwrite a CSV report folder, with a header row."""
-    df.write.mode("overwrite").option("header", "true").csv(path)
+    """Overwrite a CSV report folder, with a header row and text kept exactly."""
+    df.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
-def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
+def read_csv_report(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
     """Read a CSV report back, under its declared types when given."""
-    reader = spark.read.option("header", "true")
+    reader = spark.read.options(**CSV_OPTIONS)
     reader = reader.schema(schema) if schema is not None else reader.option("inferSchema", "true")
     return reader.csv(path)
 
