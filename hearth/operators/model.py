@@ -16,6 +16,8 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from hearth.operators.joins import join_on_keys
+
 LABEL = "average_price"
 
 # Feature lists of the price models, in order. The base and extended lists
@@ -160,7 +162,7 @@ def mean_baseline_metrics(gold: DataFrame, weighting: Column) -> DataFrame:
     rows = gold.withColumn("_w", weighting.cast("double")).where(y.isNotNull() & (w > 0))
     means = rows.groupBy("province").agg((F.sum(w * y) / F.sum(w)).alias("_m"))
     overall = rows.agg((F.sum(w * y) / F.sum(w)).alias("m")).first()["m"]
-    scored = rows.join(means, "province")
+    scored = join_on_keys(rows, means, ["province"])
     dev = y - F.lit(overall)
     agg = scored.agg(
         F.sum(w).alias("_rows"),

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from hearth.operators.joins import join_on_keys
 from hearth.session import shuffle_partitions
 
 _GROUP = "_grp"
@@ -49,7 +50,7 @@ def _with_positions(ranked: DataFrame, group_cols: list[str], weight: str, order
     ).withColumn("_n", F.sum("_pc").over(by_group))
     running = Window.partitionBy("_pid", *group_cols).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     local = ranked.withColumn("_cum", F.sum(weight).over(running))
-    return local.join(totals, ["_pid", *group_cols]).withColumn("_hi", F.col("_off") + F.col("_cum"))
+    return join_on_keys(local, totals, ["_pid", *group_cols]).withColumn("_hi", F.col("_off") + F.col("_cum"))
 
 
 def exact_quantiles_by_rank(
@@ -154,7 +155,7 @@ def exact_quantiles(
         lookup = brackets
     v = F.col("_v")
     side = F.when(v < F.col("lo"), F.lit(-1)).when(v > F.col("hi"), F.lit(1)).otherwise(F.lit(0))
-    classed = values.join(lookup, grouped).select(*grouped, "p", "_r", side.alias("_side"), "_v")
+    classed = join_on_keys(values, lookup, grouped).select(*grouped, "p", "_r", side.alias("_side"), "_v")
     counted = classed.groupBy(*grouped, "p", "_r", "_side", F.when(F.col("_side") == 0, v).alias("_bv")).agg(
         F.count(F.lit(1)).alias("_c")
     )
@@ -162,7 +163,7 @@ def exact_quantiles(
     try:
         below = counted.where(F.col("_side") == -1).select(*grouped, "p", F.col("_c").alias("_below"))
         band = counted.where(F.col("_side") == 0).select(*grouped, "p", "_r", F.col("_bv").alias("_v"), "_c")
-        band = band.join(below, [*grouped, "p"], "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
+        band = join_on_keys(band, below, [*grouped, "p"], "left").withColumn("_below", F.coalesce("_below", F.lit(0)))
         band_rows = band.count()
         if band_rows <= max_window_band:
             w = Window.partitionBy(*grouped, "p").orderBy("_v").rowsBetween(Window.unboundedPreceding, 0)
@@ -183,13 +184,13 @@ def exact_quantiles(
         counted.unpersist()
     if small:
         return _assemble_small(spark, values, bracket_rows, picked_rows, grouped, groups, probs, value_type, num_partitions)
-    found = brackets.select(*grouped, "p", F.col("n").cast("long").alias("n")).join(picked, [*grouped, "p"])
-    missing = brackets.select(*grouped, "p").join(picked, [*grouped, "p"], "left_anti")
+    found = join_on_keys(brackets.select(*grouped, "p", F.col("n").cast("long").alias("n")), picked, [*grouped, "p"])
+    missing = join_on_keys(brackets.select(*grouped, "p"), picked, [*grouped, "p"], "left_anti")
     if not missing.isEmpty():
         misses = missing.select(*grouped).distinct()
-        redo = exact_quantiles_by_rank(values.join(misses, grouped, "left_semi"), "_v", probs, grouped, num_partitions)
-        redo = redo.join(missing, [*grouped, "p"], "left_semi")
-        found = found.join(missing, [*grouped, "p"], "left_anti").unionByName(redo.select(*found.columns))
+        redo = exact_quantiles_by_rank(join_on_keys(values, misses, grouped, "left_semi"), "_v", probs, grouped, num_partitions)
+        redo = join_on_keys(redo, missing, [*grouped, "p"], "left_semi")
+        found = join_on_keys(found, missing, [*grouped, "p"], "left_anti").unionByName(redo.select(*found.columns))
     out = found.select(*grouped, "p", "n", F.col("value").cast(value_type).alias("value"))
     return out.drop(_GROUP) if not groups else out
 
@@ -216,8 +217,10 @@ def _assemble_small(spark, values, bracket_rows, picked_rows, grouped, groups, p
     if missing:
         miss = spark.createDataFrame(missing, T.StructType(schema.fields[: len(grouped) + 1]))
         redo = exact_quantiles_by_rank(
-            values.join(F.broadcast(miss.select(*grouped).distinct()), grouped, "left_semi"), "_v", probs, grouped, num_partitions
-        ).join(F.broadcast(miss), [*grouped, "p"], "left_semi")
+            join_on_keys(values, F.broadcast(miss.select(*grouped).distinct()), grouped, "left_semi"),
+            "_v", probs, grouped, num_partitions,
+        )
+        redo = join_on_keys(redo, F.broadcast(miss), [*grouped, "p"], "left_semi")
         out = out.unionByName(redo.select(*[f.name for f in schema.fields]))
         out = spark.createDataFrame(out.collect(), schema)
     return out.drop(_GROUP) if not groups else out

@@ -46,10 +46,10 @@ def duck_for(folder: str) -> duckdb.DuckDBPyConnection:
     return con
 
 
-def normalize(value, digits: int = 6):
-    """Comparable form of a cell: floats rounded, nested values as tuples."""
+def normalize(value, digits: int = 11):
+    """Comparable form of a cell: floats to ``digits`` significant digits, nested values as tuples."""
     if isinstance(value, float):
-        return round(value, digits)
+        return float(f"{value:.{digits}g}")
     if isinstance(value, dt.datetime) and value.tzinfo is not None:
         return value.astimezone(dt.timezone.utc).replace(tzinfo=None)
     if hasattr(value, "asDict"):
@@ -61,7 +61,30 @@ def normalize(value, digits: int = 6):
     return value
 
 
-def as_multiset(rows, digits: int = 6):
+def as_multiset(rows, digits: int = 11):
     from collections import Counter
 
     return Counter(normalize(tuple(r), digits) for r in rows)
+
+
+def _close(a, b) -> bool:
+    import math
+
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def _sort_key(row):
+    return repr(normalize(row, 6))
+
+
+def assert_rows_match(got, expected) -> None:
+    """Same rows as multisets, floats equal up to a relative 1e-9."""
+    a = sorted((normalize(tuple(r), 17) for r in got), key=_sort_key)
+    b = sorted((normalize(tuple(r), 17) for r in expected), key=_sort_key)
+    assert len(a) == len(b)
+    for x, y in zip(a, b):
+        assert _close(x, y), (x, y)

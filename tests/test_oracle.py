@@ -7,7 +7,7 @@ import pytest
 from hearth.plans import catalog
 from hearth.plans import reference_sql as sql
 
-from conftest import as_multiset, duck_for
+from conftest import assert_rows_match, duck_for
 
 CASES = {
     "bronze_to_silver": sql.BRONZE_TO_SILVER,
@@ -57,9 +57,7 @@ def test_job_matches_reference_sql(spark, data_dir, folder, name):
     root = f"{data_dir}/{folder}"
     got = getattr(catalog, name)(spark, root)
     expected = duck_for(root).sql(CASES[name]).fetchall()
-    rows = got.collect()
-    assert len(rows) == len(expected)
-    assert as_multiset(rows) == as_multiset(expected)
+    assert_rows_match(got.collect(), expected)
 
 
 def test_pipeline_counts_at_sf001(spark, data_dir):

@@ -82,3 +82,13 @@ def test_a_missed_bracket_falls_back_to_full_ranking(spark, monkeypatch):
     monkeypatch.setattr(ranks.F, "percentile_approx", wrong_sketch)
     got = {r.p: r.value for r in exact_quantiles(df, "v", [0.3, 0.5]).collect()}
     assert got == expected
+
+
+def test_null_group_keys_are_groups(spark):
+    rows = [(None, float(v)) for v in range(10)] + [("a", float(v)) for v in range(5)]
+    df = spark.createDataFrame(rows, "g string, v double")
+    for method in (exact_quantiles, exact_quantiles_by_rank):
+        got = {(r.g, r.p): r.value for r in method(df, "v", [0.5], ["g"]).collect()}
+        assert got == {(None, 0.5): 4.0, ("a", 0.5): 2.0}
+    placed = row_positions(df, [F.col("v").asc()], ["g"]).collect()
+    assert sorted(r._position for r in placed if r.g is None) == list(range(1, 11))
