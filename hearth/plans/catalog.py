@@ -61,8 +61,35 @@ def landed_docs_schema() -> T.StructType:
     )
 
 
+def _code_version() -> bytes:
+    """A digest of the modules that decide what silver and gold contain.
+
+    Stored layers are keyed by it, so a change to the pipeline code never
+    serves layers built by an older version.
+    """
+    import hearth
+
+    base = os.path.dirname(hearth.__file__)
+    h = hashlib.sha1()
+    for rel in sorted(
+        [
+            "schemas.py",
+            "functions/columns.py",
+            "operators/nested.py",
+            "operators/cleaning.py",
+            "operators/ranks.py",
+            "operators/joins.py",
+            "operators/features.py",
+            "plans/pipelines.py",
+        ]
+    ):
+        with open(os.path.join(base, rel), "rb") as f:
+            h.update(rel.encode() + f.read())
+    return h.digest()
+
+
 def _fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
-    h = hashlib.sha1(LAYER_FORMAT.encode())
+    h = hashlib.sha1(LAYER_FORMAT.encode() + _code_version())
     for name in names:
         path = table_path(root, name)
         h.update(os.path.abspath(path).encode() if "://" not in path else path.encode())
