@@ -49,6 +49,9 @@ SILVER_STREAM = T.StructType(
 )
 
 
+STAGE_COUNTS_SCHEMA = "stage_no int, stage string, rows bigint"
+
+
 def landed_docs_schema() -> T.StructType:
     """Schema of landed documents in a bronze landing table."""
     return T.StructType(
@@ -123,7 +126,9 @@ class HousingLayers:
         result = pipelines.silver_to_gold(self.silver(), approximate=approximate)
         result.gold.write.mode("overwrite").parquet(self.store.path(run, "gold"))
         result.scaler.coalesce(1).write.mode("overwrite").parquet(self.store.path(run, "gold_min_max_scaler"))
-        self.store.commit(run, ["gold", "gold_min_max_scaler"])
+        counts = self.spark.createDataFrame(result.stage_counts, STAGE_COUNTS_SCHEMA)
+        counts.coalesce(1).write.mode("overwrite").parquet(self.store.path(run, "gold_stage_counts"))
+        self.store.commit(run, ["gold", "gold_min_max_scaler", "gold_stage_counts"])
 
     def ensure(self) -> None:
         if self.store.latest_run("gold") is None:
@@ -138,6 +143,10 @@ class HousingLayers:
         self.ensure()
         return self.store.read("gold", GOLD)
 
+    def stage_counts(self) -> DataFrame:
+        self.ensure()
+        return self.store.read("gold_stage_counts", STAGE_COUNTS_SCHEMA)
+
     def scaler(self) -> DataFrame:
         self.ensure()
         return self.store.read("gold_min_max_scaler", features.SCALER_SCHEMA)
@@ -197,6 +206,11 @@ def gold_to_model_frame_keyed(spark: SparkSession, root: str) -> DataFrame:
     return layers(spark, root).model_frame(keyed=True)
 
 
+def gold_stage_counts(spark: SparkSession, root: str) -> DataFrame:
+    """Rows kept after each cleaning stage from silver to gold, recorded when gold is built."""
+    return layers(spark, root).stage_counts()
+
+
 def min_max_scaler_fit(spark: SparkSession, root: str) -> DataFrame:
     """The stored scaler parameters behind gold's features_normalized."""
     return layers(spark, root).scaler()

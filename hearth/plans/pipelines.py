@@ -50,24 +50,32 @@ def bronze_to_silver(bronze: DataFrame, valid_only: bool = False) -> DataFrame:
 class GoldResult:
     gold: DataFrame
     scaler: DataFrame
+    stage_counts: list[tuple[int, str, int]]
 
 
 def silver_to_gold(silver: DataFrame, approximate: bool = False, checkpoint: bool = True) -> GoldResult:
     """Median fill, null facilities, dedupe, casts, chained outlier fences, price per m2, scaling.
 
     Statistics are exact (value at rank ceil(p*n)) unless ``approximate``,
-    which uses one-pass sketches with bounded rank error.
+    which uses one-pass sketches with bounded rank error. The deduplicated
+    rows are checkpointed once, so each fence and the counts kept at every
+    stage rescan stored rows.
     """
     median_error = APPROX_MEDIAN_ERROR if approximate else 0.0
     quartile_error = APPROX_QUARTILE_ERROR if approximate else 0.0
+    counts = [(1, "silver", silver.count())]
     filled = cleaning.fill_median(silver, FILL_COLUMNS, relative_error=median_error)
     filled = cleaning.fill_null_array(filled, "facilities", "Unknown")
     deduped = cleaning.drop_duplicate_rows(filled)
     typed = cleaning.cast_columns(deduped, GOLD_CASTS)
-    kept = cleaning.remove_outliers_chain(typed, OUTLIER_COLUMNS, 1.5, quartile_error, checkpoint=checkpoint)
+    kept = typed.checkpoint(eager=True) if checkpoint else typed
+    counts.append((2, "deduplicated", kept.count()))
+    for i, column in enumerate(OUTLIER_COLUMNS):
+        kept = cleaning.remove_outliers(kept, column, 1.5, quartile_error)
+        counts.append((3 + i, f"{column}_fenced", kept.count()))
     priced = features.add_price_per_m2(kept)
     scaled, scaler = features.min_max_scale(priced)
-    return GoldResult(scaled.select(*column_names(GOLD)), scaler)
+    return GoldResult(scaled.select(*column_names(GOLD)), scaler, counts)
 
 
 def gold_to_model_frame(gold: DataFrame, keyed: bool = False) -> DataFrame:

@@ -576,3 +576,14 @@ UNION ALL
 SELECT 'facility_availability', CAST(count(*) AS BIGINT) FROM ({FACILITY_AVAILABILITY})
 UNION ALL
 SELECT 'price_trend', CAST(count(*) AS BIGINT) FROM ({PRICE_TREND})"""
+
+GOLD_STAGE_COUNTS = (
+    "WITH "
+    + GOLD_ROWS
+    + """
+SELECT 1 AS stage_no, 'silver' AS stage, CAST(count(*) AS BIGINT) AS rows FROM silver
+UNION ALL SELECT 2, 'deduplicated', CAST(count(*) AS BIGINT) FROM filled
+UNION ALL SELECT 3, 'average_price_fenced', CAST(count(*) AS BIGINT) FROM kept_price
+UNION ALL SELECT 4, 'rooms_fenced', CAST(count(*) AS BIGINT) FROM kept_rooms
+UNION ALL SELECT 5, 'area_size_m2_fenced', CAST(count(*) AS BIGINT) FROM kept"""
+)

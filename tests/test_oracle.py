@@ -48,6 +48,7 @@ CASES = {
     "price_forecast": sql.PRICE_FORECAST,
     "bronze_to_reports": sql.BRONZE_TO_REPORTS,
     "province_report_bundle": sql.PROVINCE_REPORT_BUNDLE,
+    "gold_stage_counts": sql.GOLD_STAGE_COUNTS,
 }
 
 
