@@ -156,6 +156,7 @@ class HousingLayers:
 
 
 def layers(spark: SparkSession, root: str) -> HousingLayers:
+    """The stored silver and gold of the bronze table under ``root``."""
     return HousingLayers(spark, root)
 
 
@@ -220,10 +221,12 @@ def min_max_scaler_fit(spark: SparkSession, root: str) -> DataFrame:
 
 
 def silver_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Null count of every silver column, to size the median fills."""
     return cleaning.null_profile(layers(spark, root).silver())
 
 
 def gold_null_profile(spark: SparkSession, root: str) -> DataFrame:
+    """Null count of every gold column, as the gold check reports it."""
     return cleaning.null_profile(layers(spark, root).gold())
 
 
@@ -298,33 +301,40 @@ def _report(spark: SparkSession, df: DataFrame, name: str | None) -> DataFrame:
 
 
 def affordability_by_region(spark: SparkSession, root: str) -> DataFrame:
+    """Per province: fan-out weighted price per m2, tax rate and affordability index; written as CSV."""
     gold = layers(spark, root).gold()
     return _report(spark, reports.affordability_by_region(gold), "affordability_by_region")
 
 
 def affordability_by_region_records(spark: SparkSession, root: str) -> DataFrame:
+    """The affordability report with every gold record counted once."""
     return reports.affordability_by_region(layers(spark, root).gold(), weighting="records")
 
 
 def regional_characteristics(spark: SparkSession, root: str) -> DataFrame:
+    """Per province: weighted mean price, truncated rooms, tax and property count; written as CSV."""
     gold = layers(spark, root).gold()
     return _report(spark, reports.regional_characteristics(gold), "regional_housing_characteristics")
 
 
 def regional_characteristics_fractional(spark: SparkSession, root: str) -> DataFrame:
+    """The regional report with mean rooms kept as a fraction."""
     return reports.regional_characteristics(layers(spark, root).gold(), fractional_rooms=True)
 
 
 def regional_characteristics_records(spark: SparkSession, root: str) -> DataFrame:
+    """The regional report with every gold record counted once."""
     return reports.regional_characteristics(layers(spark, root).gold(), weighting="records", fractional_rooms=True)
 
 
 def facility_availability(spark: SparkSession, root: str) -> DataFrame:
+    """Per province and facility: records having it and their share; written as CSV."""
     gold = layers(spark, root).gold()
     return _report(spark, reports.facility_availability(gold), "facility_availability")
 
 
 def price_trend(spark: SparkSession, root: str) -> DataFrame:
+    """Per province and year: mean price and its change from the previous year with data; written as CSV."""
     gold = layers(spark, root).gold()
     return _report(spark, reports.price_trend(gold), "price_trend")
 
@@ -363,14 +373,17 @@ def validate_bronze_documents(spark: SparkSession, root: str) -> DataFrame:
 
 
 def off_vocabulary_terms(spark: SparkSession, root: str) -> DataFrame:
+    """Occurrences of facility, job and amenity terms outside their vocabulary."""
     return documents.off_vocabulary_terms(_bronze(spark, root), read_table(spark, root, "vocab_terms"))
 
 
 def audit_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Per province and kind, the areas showing a planted anomaly."""
     return documents.audit_anomalies(_bronze(spark, root))
 
 
 def out_of_order_revisions(spark: SparkSession, root: str) -> DataFrame:
+    """Document revisions that landed before an older version of the same document."""
     return documents.out_of_order_revisions(_bronze(spark, root))
 
 
@@ -417,6 +430,7 @@ def quarantine_landed_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
+    """Per landed file name: arrivals, format, and what its first arrival yields."""
     return landed.file_inventory(_landed(spark, root))
 
 
@@ -437,18 +451,22 @@ def flattened_housing_page(spark: SparkSession, root: str, page: int = 1, limit:
 
 
 def facility_search_page(spark: SparkSession, root: str, pattern: str = "garage", page: int = 1, limit: int = 100) -> DataFrame:
+    """One page of flattened rows whose facility matches a case-insensitive regex."""
     return lookup.search_facility(layers(spark, root).model_frame(), pattern, page, limit)
 
 
 def facility_search_distinct(spark: SparkSession, root: str, pattern: str = "garage", page: int = 1, limit: int = 100) -> DataFrame:
+    """The facility search with identical hits kept once."""
     return lookup.search_facility(layers(spark, root).model_frame(), pattern, page, limit, distinct=True)
 
 
 def facility_search_literal(spark: SparkSession, root: str, pattern: str = "garage", page: int = 1, limit: int = 100) -> DataFrame:
+    """The facility search with the pattern taken as plain text."""
     return lookup.search_facility(layers(spark, root).model_frame(), pattern, page, limit, literal=True)
 
 
 def page_request_validation(spark: SparkSession, root: str) -> DataFrame:
+    """Status, effective page and page size of every logged request."""
     return lookup.validate_requests(read_table(spark, root, "page_requests"))
 
 
@@ -550,10 +568,12 @@ def write_served_pages(spark: SparkSession, root: str, requests: DataFrame, serv
 
 
 def keyed_train_test_split(spark: SparkSession, root: str, seed: int = 123) -> DataFrame:
+    """The model frame split about 80/20 so copies of one record share a side."""
     return model.keyed_split(layers(spark, root).model_frame(), seed)
 
 
 def random_train_test_split(spark: SparkSession, root: str, seed: int = 123) -> DataFrame:
+    """The model frame split about 80/20 row by row."""
     return model.random_split(layers(spark, root).model_frame(), seed)
 
 
@@ -610,11 +630,13 @@ def price_model_leak_free(spark: SparkSession, root: str) -> DataFrame:
 
 
 def mean_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
+    """RMSE and R2 of predicting each model-frame row by its province mean."""
     gold = layers(spark, root).gold()
     return model.mean_baseline_metrics(gold, F.lit(reports.COMPONENTS) * F.size("facilities"))
 
 
 def price_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """Per province, the linear trend of yearly mean price and its next years."""
     return model.price_forecast(layers(spark, root).gold(), horizon)
 
 
@@ -628,30 +650,35 @@ def _stream_paths(spark: SparkSession, root: str, name: str, table: str) -> tupl
 
 
 def live_price_by_province_year(spark: SparkSession, root: str) -> DataFrame:
+    """Raw price totals per province and year, kept current by a checkpointed stream."""
     source, out, ckpt = _stream_paths(spark, root, "live_price", "bronze_documents")
     stream_jobs.stream_live_prices(spark, source, out, ckpt)
     return spark.read.parquet(out)
 
 
 def anomaly_counts_stream(spark: SparkSession, root: str) -> DataFrame:
+    """The anomaly audit kept current by a stream that counts each document version once."""
     source, out, ckpt = _stream_paths(spark, root, "anomaly_counts", "bronze_documents")
     stream_jobs.stream_anomaly_counts(spark, source, out, ckpt)
     return spark.read.parquet(out)
 
 
 def landing_delay_by_day(spark: SparkSession, root: str) -> DataFrame:
+    """Per extraction day: documents, late arrivals and the largest delay, from a stream."""
     source, out, ckpt = _stream_paths(spark, root, "landing_delay", "bronze_documents")
     stream_jobs.stream_landing_delays(spark, source, out, ckpt)
     return spark.read.parquet(out)
 
 
 def bronze_to_silver_stream(spark: SparkSession, root: str) -> DataFrame:
+    """Flattened, flagged (unrepaired) rows appended by a restartable stream."""
     source, out, ckpt = _stream_paths(spark, root, "silver_stream", "bronze_documents")
     stream_jobs.stream_silver(spark, source, out, ckpt)
     return spark.read.schema(SILVER_STREAM).parquet(out)
 
 
 def ingest_landed_files_incremental(spark: SparkSession, root: str) -> DataFrame:
+    """Each landed file name landed once, by a restartable stream; one row per area."""
     source, out, ckpt = _stream_paths(spark, root, "landed_ingest", "landed_files")
     stream_jobs.stream_landed_files(spark, source, out, ckpt)
     docs = stream_jobs.read_or_empty(spark, f"{out}/bronze", landed_docs_schema()).drop("batch")
@@ -692,6 +719,7 @@ REPORT_SCHEMAS = {
 
 
 def all_reports(gold: DataFrame) -> dict[str, DataFrame]:
+    """The five province reports over one gold DataFrame."""
     return {
         "affordability_by_region": reports.affordability_by_region(gold),
         "regional_characteristics": reports.regional_characteristics(gold),
@@ -716,6 +744,7 @@ def write_report_bundle(spark: SparkSession, gold: DataFrame, folder: str) -> Da
 
 
 def province_report_bundle(spark: SparkSession, root: str) -> DataFrame:
+    """All five province reports written as CSV from one read of gold; (report, rows)."""
     return write_report_bundle(spark, layers(spark, root).gold(), _out(spark, "report_bundle"))
 
 
