@@ -107,3 +107,19 @@ def test_raw_landing_folder_lands_each_file_once(spark, tmp_path):
         ("a.jsonl", 2, "malformed"),
         ("b.json", 2, "malformed"),
     ]
+
+
+def test_extraction_days_do_not_depend_on_the_session_time_zone(spark, data_dir, tmp_path):
+    root = f"{data_dir}/sf0.001"
+    landing = tmp_path / "landing"
+    landing.mkdir()
+    _stage(f"{root}/bronze_documents.parquet", landing, "landed_at", 2)
+    previous = spark.conf.get("spark.sql.session.timeZone")
+    spark.conf.set("spark.sql.session.timeZone", "America/Vancouver")
+    try:
+        out, ckpt = str(tmp_path / "out"), str(tmp_path / "ckpt")
+        jobs.stream_landing_delays(spark, str(landing), out, ckpt)
+        got = spark.read.parquet(out).collect()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", previous)
+    assert as_multiset(got) == as_multiset(duck_for(root).sql(sql.LANDING_DELAY_BY_DAY).fetchall())
