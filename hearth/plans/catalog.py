@@ -130,8 +130,12 @@ class HousingLayers:
         counts.coalesce(1).write.mode("overwrite").parquet(self.store.path(run, "gold_stage_counts"))
         self.store.commit(run, ["gold", "gold_min_max_scaler", "gold_stage_counts"])
 
+    GOLD_LAYERS = ("gold", "gold_min_max_scaler", "gold_stage_counts")
+
     def ensure(self) -> None:
-        if self.store.latest_run("gold") is None:
+        """Builds gold unless one committed run holds gold and all its companion tables."""
+        run = self.store.latest_run("gold")
+        if run is None or any(self.store.latest_run(layer) != run for layer in self.GOLD_LAYERS):
             self.build_gold()
 
     def silver(self) -> DataFrame:
