@@ -12,33 +12,36 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.llm import words as W
-from hearth.llm.storage import stored
 
 WINDOW = 13
-# Cells in each of the sketch's rows: 2 rows of one bit a cell take 64 MiB, whatever the data.
-CELL_BITS = 28
+# Cells in each of the sketch's rows: 2 rows of one bit a cell take 128 MiB, whatever the data.
+CELL_BITS = 29
 ROWS = 2
 SLICE_BITS = 22
 # Windows that a task holds before it sends them on.
-HELD = 4_000_000
+HELD = 3_000_000
 
 
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
     return (hashes if row == 0 else W.mix(hashes + np.uint64(row))) >> np.uint64(64 - bits)
 
 
-def _bitmap(cells: np.ndarray, bits: int) -> np.ndarray:
-    """One bit for each of the ascending cells."""
-    out = np.zeros(1 << (bits - 3), dtype=np.uint8)
-    if len(cells):
-        at = (cells >> np.uint64(3)).astype(np.int64)
-        first = np.flatnonzero(np.diff(at, prepend=-1))
-        out[at[first]] = np.bitwise_or.reduceat(np.uint8(1) << (cells & np.uint64(7)).astype(np.uint8), first)
-    return out
+def _pack(cells: np.ndarray) -> bytes:
+    """Ascending cells as the gaps between them, one byte for most; 255 adds to the next gap."""
+    gaps = np.diff(cells, prepend=np.uint64(0)).astype(np.int64)
+    out = np.full(int((gaps // 255 + 1).sum()), 255, dtype=np.uint8)
+    out[np.cumsum(gaps // 255 + 1) - 1] = gaps % 255
+    return zstandard.compress(out.tobytes(), 1)
+
+
+def _unpack(data: bytes) -> np.ndarray:
+    gaps = np.frombuffer(zstandard.decompress(data), np.uint8)
+    return np.cumsum(gaps, dtype=np.int64)[gaps < 255]
 
 
 def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
@@ -52,66 +55,74 @@ def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.
             yield part, owner, at - first[owner], hashes
 
 
-def repeated_cells(texts: DataFrame, size: int = WINDOW, bits: int = CELL_BITS) -> np.ndarray:
-    """For each row of the sketch, a bitmap of the cells that were hit twice or more."""
+def repeated_cells(texts: DataFrame, size: int = WINDOW, bits: int = CELL_BITS) -> dict[int, bytes]:
+    """Slices of the sketch as packed bitmaps of the cells that were hit twice or more."""
     slice_bits = min(SLICE_BITS, bits)
-    width = 1 << (slice_bits - 3)
+    width, slices = 1 << slice_bits, 1 << (bits - slice_bits)
 
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flush(parts: list[np.ndarray]) -> Iterator[pa.RecordBatch]:
-            hashes = np.concatenate(parts)
+        def flush(parts: list[np.ndarray]) -> pa.RecordBatch:
+            hashes, numbers, pieces = np.concatenate(parts), [], []
             for row in range(ROWS):
                 cells = np.sort(_cells(hashes, row, bits))
-                again = cells[1:] == cells[:-1]
-                once, more = _bitmap(cells, bits), _bitmap(cells[1:][again], bits)
-                for k in range(1 << (bits - slice_bits)):
-                    pieces = [x[k * width : (k + 1) * width] for x in (once, more)]
-                    if pieces[0].any():
-                        packed = [pa.array([pa.compress(p.tobytes(), codec="zstd", asbytes=True)], pa.binary()) for p in pieces]
-                        yield pa.record_batch([pa.array([(row << (bits - slice_bits)) + k]), *packed], names=["slice", "once", "more"])
+                new = np.diff(cells, prepend=~cells[:1]) != 0
+                once, more = cells[new], np.unique(cells[~new])
+                for k in range(slices):
+                    mine = [x[slice(*np.searchsorted(x, np.array([k * width, (k + 1) * width], np.uint64)))] - np.uint64(k * width) for x in (once, more)]
+                    if len(mine[0]):
+                        numbers.append(row * slices + k)
+                        pieces.append([_pack(x) for x in mine])
+            columns = [pa.array([p[k] for p in pieces], pa.binary()) for k in (0, 1)]
+            return pa.record_batch([pa.array(numbers, pa.int64()), *columns], names=["slice", "once", "more"])
 
         held, count = [], 0
         for *_, hashes in _windows(batches, size):
             held.append(hashes)
             count += len(hashes)
             if count >= HELD:
-                yield from flush(held)
+                yield flush(held)
                 held, count = [], 0
         if count:
-            yield from flush(held)
+            yield flush(held)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        current, once, more = None, np.zeros(width, np.uint8), np.zeros(width, np.uint8)
+        current, hits = None, np.zeros(width, np.uint8)
 
         def done() -> pa.RecordBatch:
-            return pa.record_batch([pa.array([current]), pa.array([pa.compress(more.tobytes(), codec="zstd", asbytes=True)], pa.binary())], names=["slice", "more"])
+            return pa.record_batch([pa.array([current]), pa.array([zstandard.compress(np.packbits(hits > 1, bitorder="little").tobytes(), 1)], pa.binary())], names=["slice", "more"])
 
         for batch in batches:
-            for k, a, b in zip(*(batch.column(c).to_pylist() for c in ("slice", "once", "more"))):
+            for k, once, more in zip(*(batch.column(c).to_pylist() for c in ("slice", "once", "more"))):
                 if k != current:
                     if current is not None:
                         yield done()
-                    current, once, more = k, np.zeros(width, np.uint8), np.zeros(width, np.uint8)
-                a, b = (np.frombuffer(pa.decompress(x, decompressed_size=width, codec="zstd"), np.uint8) for x in (a, b))
-                more |= b | (once & a)
-                once |= a
+                    current, hits = k, np.zeros(width, np.uint8)
+                once = _unpack(once)
+                hits[once] = np.minimum(hits[once] + 1, 2)
+                hits[_unpack(more)] = 2
         if current is not None:
             yield done()
 
     pieces = texts.mapInArrow(sketch, "slice long, once binary, more binary")
     merged = pieces.repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, "slice long, more binary")
+    return {k: more for k, more in merged.toLocalIterator()}
+
+
+def _bitmaps(slices: dict[int, bytes], bits: int) -> np.ndarray:
+    """The whole sketch, one row after the other; slices that no window hit are empty."""
     out = np.zeros(ROWS << (bits - 3), dtype=np.uint8)
-    for batch in merged.toArrow().to_batches():
-        for k, more in zip(batch.column("slice").to_pylist(), batch.column("more").to_pylist()):
-            out[k * width : (k + 1) * width] = np.frombuffer(pa.decompress(more, decompressed_size=width, codec="zstd"), np.uint8)
+    width = 1 << (min(SLICE_BITS, bits) - 3)
+    for k, packed in slices.items():
+        out[k * width : (k + 1) * width] = np.frombuffer(zstandard.decompress(packed), np.uint8)
     return out.reshape(ROWS, -1)
 
 
 def _candidates(rows: DataFrame, size: int, bits: int) -> DataFrame:
-    """Windows that may repeat: ``row_key``, ``at``, and ``hash`` and ``doc_id`` if other partitions must decide.
+    """Windows that may repeat: ``row_key``, ``at``, ``meet`` and ``doc_id``.
 
     Of equal windows that one task holds, only those of its smallest document
-    are sent to the others; the rest repeat for certain, and have no hash.
+    need to ``meet`` the other tasks' at their hash. The rest repeat for
+    certain; they have no ``doc_id`` and meet their own row.
     """
     shared = rows.sparkSession.sparkContext.broadcast(repeated_cells(rows.select("text"), size, bits))
 
@@ -128,16 +139,17 @@ def _candidates(rows: DataFrame, size: int, bits: int) -> DataFrame:
             for k in range(0, len(order), 500_000):
                 s = slice(k, k + 500_000)
                 yield pa.record_batch(
-                    [pa.array(keys[s]), pa.array(at[s].astype(np.int32)), pa.array(hashes[s].view(np.int64), mask=~open_[s]), pa.array(ids[s], mask=~open_[s])],
-                    names=["row_key", "at", "hash", "doc_id"],
+                    [pa.array(keys[s]), pa.array(at[s].astype(np.int32)), pa.array(np.where(open_[s], hashes[s].view(np.int64), keys[s])), pa.array(ids[s], mask=~open_[s])],
+                    names=["row_key", "at", "meet", "doc_id"],
                 )
 
+        sketch = _bitmaps(shared.value, bits)
         held, count = [], 0
         for part, owner, at, hashes in _windows(batches, size):
             maybe = np.ones(len(hashes), dtype=bool)
             for row in range(ROWS):
                 cells = _cells(hashes, row, bits)
-                maybe &= (shared.value[row][(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
+                maybe &= (sketch[row][(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
             owner = owner[maybe]
             ids, keys = part.column("doc_id").to_numpy(), part.column("row_key").to_numpy()
             held.append((hashes[maybe], ids[owner], keys[owner], at[maybe]))
@@ -148,7 +160,7 @@ def _candidates(rows: DataFrame, size: int, bits: int) -> DataFrame:
         if count:
             yield from flush(held)
 
-    return rows.mapInArrow(pick, "row_key long, at int, hash long, doc_id long")
+    return rows.mapInArrow(pick, "row_key long, at int, meet long, doc_id long")
 
 
 def remove_repeated_passages(
@@ -166,11 +178,9 @@ def remove_repeated_passages(
     whole = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), whole.alias("text"))
     rows = rows.select("id", F.coalesce("id", F.lit(last)).alias("doc_id"), F.xxhash64("id", "text").alias("row_key"), "text")
-    found = stored(_candidates(rows.select("doc_id", "row_key", "text"), size, bits))
-    everyone = Window.partitionBy("hash")
-    decided = found.where("hash is null").select("row_key", "at")
-    others = found.where("hash is not null").withColumn("lowest", F.min("doc_id").over(everyone)).where("lowest < doc_id").select("row_key", "at")
-    starts = decided.union(others).groupBy("row_key").agg(F.collect_set("at").alias("starts"))
+    found = _candidates(rows.select("doc_id", "row_key", "text"), size, bits)
+    found = found.withColumn("lowest", F.min("doc_id").over(Window.partitionBy("meet"))).where("doc_id is null or lowest < doc_id")
+    starts = found.groupBy("row_key").agg(F.collect_set("at").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
