@@ -70,10 +70,10 @@ def mask_found_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
 
 def encode_pieces(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:
     """Adds ``piece_ids``, and ``decodes_back``: whether they decode to the same text."""
-    encode, decode = piece_codec(spark)
-    ids, back = free_name(docs, "piece_ids"), free_name(docs, "decodes_back")
-    encoded = docs.withColumn(ids, encode("text"))
-    return encoded.withColumn(back, decode(ids).eqNullSafe(F.coalesce("text", F.lit(""))))
+    coded, ids, back = (free_name(docs, n) for n in ("coded", "piece_ids", "decodes_back"))
+    rows = docs.withColumn(coded, piece_codec(spark).round_trip("text"))
+    same = F.col(coded)["text"].eqNullSafe(F.coalesce("text", F.lit("")))
+    return rows.select(*docs.columns, F.col(coded)["ids"].alias(ids), same.alias(back))
 
 
 STAGES = [

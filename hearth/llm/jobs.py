@@ -81,9 +81,8 @@ def benchmark_leaks(spark: SparkSession, tables: str) -> DataFrame:
 
 def piece_ids(spark: SparkSession, tables: str) -> DataFrame:
     """Number and digest of every document's piece ids, and the digest of the text decoded from them."""
-    encode, decode = piece_codec(spark)
-    docs = _table(spark, tables, "documents").select("doc_id", encode("text").alias("ids"))
-    docs = docs.select("doc_id", "ids", decode("ids").alias("decoded"))
+    docs = _table(spark, tables, "documents").select("doc_id", piece_codec(spark).round_trip("text").alias("coded"))
+    docs = docs.select("doc_id", "coded.ids", F.col("coded.text").alias("decoded"))
     return docs.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

@@ -12,6 +12,7 @@ fallback and no text normalisation.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 from typing import NamedTuple
 
 import numpy as np
@@ -23,7 +24,7 @@ from hearth.llm import words as W
 
 SPACE = 0x2581
 NEVER = np.iinfo(np.int32).max
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 1 << 20
 _POINTS = 0x110000
 
 
@@ -219,26 +220,35 @@ def decode_batch(model: PieceModel, column: pa.ListArray) -> pa.Array:
     return pa.array([p.decode("utf-8", errors="replace") for p in parts], type=pa.string())
 
 
-def piece_codec(spark: SparkSession, path: str | None = None):
-    """Two functions on columns: text to ids (array of int, with an end id), and ids to text.
+class PieceCodec(NamedTuple):
+    """Functions on columns: text to ids (array of int), ids to text, and text to a struct of ``ids`` and the ``text`` they give back."""
 
-    The tables of the vocabulary, a few megabytes whatever the data, are
-    broadcast once; executors need no model file.
+    encode: Callable[[Column | str], Column]
+    decode: Callable[[Column | str], Column]
+    round_trip: Callable[[Column | str], Column]
+
+
+def piece_codec(spark: SparkSession, path: str | None = None) -> PieceCodec:
+    """Encodes and decodes with the vocabulary of a .model file, closing each text with the end id.
+
+    Null texts encode as empty ones; null ids decode to an empty text. The
+    tables of the vocabulary, a few megabytes whatever the data, are broadcast
+    once; executors need no model file.
     """
     shared = spark.sparkContext.broadcast(load_model(path))
 
-    def to_ids(column: pa.Array) -> pa.Array:
-        batch = pa.record_batch([column], names=["t"])
-        parts = [encode_batch(shared.value, c.column(0)) for c in W.chunks(batch, "t", CHUNK_BYTES)]
-        return pa.concat_arrays(parts) if parts else pa.array([], pa.list_(pa.int32()))
-
-    def to_text(column: pa.Array) -> pa.Array:
-        return decode_batch(shared.value, column)
+    def by_chunk(work: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
+        def run(column: pa.Array) -> pa.Array:
+            parts = [work(c.column(0)) for c in W.chunks(pa.record_batch([column], names=["t"]), "t", CHUNK_BYTES)]
+            return pa.concat_arrays(parts) if parts else work(column)
 
-    def encode(text: Column | str) -> Column:
-        return F.arrow_udf(to_ids, "array<int>").asNondeterministic()(text)
+        return run
 
-    def decode(ids: Column | str) -> Column:
-        return F.arrow_udf(to_text, "string").asNondeterministic()(ids)
+    def both(column: pa.Array) -> pa.Array:
+        ids = encode_batch(shared.value, column)
+        return pa.StructArray.from_arrays([ids, decode_batch(shared.value, ids)], names=["ids", "text"])
 
-    return encode, decode
+    to_ids = F.arrow_udf(by_chunk(lambda column: encode_batch(shared.value, column)), "array<int>").asNondeterministic()
+    to_text = F.arrow_udf(lambda column: decode_batch(shared.value, column), "string").asNondeterministic()
+    to_both = F.arrow_udf(by_chunk(both), "struct<ids:array<int>,text:string>").asNondeterministic()
+    return PieceCodec(to_ids, to_text, to_both)
