@@ -9,12 +9,14 @@ exhaustively on sketches, and every link is confirmed on the full sets.
 
 A group of n near copies needs only n - 1 links to hold together. So the first
 round confirms the most similar pairs that connect each node, and the second
-looks only at pairs that the confirmed links leave apart.
+looks only at pairs that the confirmed links leave apart. A document that no
+pair of the first round names has no similar one in any node.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,18 +29,30 @@ from hearth.llm.storage import stored
 
 SHINGLE = 5
 TREES = 12
-FIRST_TREES = 3
 # A sketch has this many bins (a power of two), each with one byte of its lowest hash.
-SKETCH_BITS = 9
+SKETCH_BITS = 10
 SKETCH = 1 << SKETCH_BITS
-NODE = 4096
+FEW = 128
+NODE = 2048
 DEPTH = 12
-# A sketch underrates a similarity by more than this once in some ten thousand pairs.
-MARGIN = 0.08
+# Candidates may look less similar than the threshold by this many standard errors of the sketch.
+ERRORS = 4
 CHUNK = 64
+# 4 MiB of marks for the documents whose texts are compared.
+FILTER_BITS = 25
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TREES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
+class Node(NamedTuple):
+    """Members of one node; ``few`` holds the first bins of their sketches."""
+
+    reps: np.ndarray
+    sizes: np.ndarray
+    component: np.ndarray
+    sketches: np.ndarray
+    few: np.ndarray
+
+
 def shingle_sets(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of every text's distinct shingles in ascending order, and the offsets of the texts.
 
@@ -127,37 +141,49 @@ def _nodes(heads: DataFrame) -> DataFrame:
         rows = branched.select(F.xxhash64("node", "branch", chosen).alias("node"), "tree", "rep").distinct()
 
 
-def _alike(sketches: np.ndarray, sizes: np.ndarray, k: int, threshold: float) -> np.ndarray:
-    """Estimated similarity of member ``k`` to every member; 0 where the sizes rule a link out."""
-    filled = np.count_nonzero(sketches | sketches[k], axis=1)
-    share = np.count_nonzero((sketches == sketches[k]) & (sketches > 0), axis=1) / filled
-    share[np.minimum(sizes, sizes[k]) < threshold * np.maximum(sizes, sizes[k])] = 0
-    return share
+def _alike(node: Node, k: int, among: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
+    """Those members of ``among`` that may be linked with member ``k``, and their estimated similarity.
 
-
-def _connecting_pairs(reps: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+    Sizes rule out most pairs, a few bins most others. The filled bins are a
+    sample of the union without replacement, so for short texts the estimate
+    from all bins is nearly exact.
+    """
+    sizes, own = node.sizes[among], node.sizes[k]
+    among = among[np.minimum(sizes, own) >= threshold * np.maximum(sizes, own)]
+    share = np.zeros(0)
+    for sketches in (node.few, node.sketches):
+        theirs, mine = sketches[among], sketches[k]
+        filled = np.maximum(np.count_nonzero(theirs | mine, axis=1), 1)
+        share = np.count_nonzero((theirs == mine) & (mine > 0), axis=1) / filled
+        union = np.maximum((node.sizes[among] + own) / (1 + threshold), filled)
+        error = np.sqrt(threshold * (1 - threshold) / filled * (1 - filled / (union + 1)))
+        near = share >= threshold - ERRORS * error - 1 / filled
+        among, share = among[near], share[near]
+    return among, share
+
+
+def _connecting_pairs(node: Node, threshold: float) -> list[tuple[int, int]]:
     """The most similar pairs that hold the node's similar members together (a maximum spanning forest)."""
-    found, waiting = [], np.ones(len(reps), dtype=bool)
-    best, partner, k = np.full(len(reps), -1.0), np.zeros(len(reps), dtype=np.int64), 0
-    for _ in range(len(reps) - 1):
+    found, waiting = [], np.ones(len(node.reps), dtype=bool)
+    best, partner, k = np.full(len(node.reps), -1.0), np.zeros(len(node.reps), dtype=np.int64), 0
+    for _ in range(len(node.reps) - 1):
         waiting[k] = False
-        share = _alike(sketches, sizes, k, threshold)
-        closer = waiting & (share > best)
-        best[closer], partner[closer] = share[closer], k
+        near, share = _alike(node, k, np.flatnonzero(waiting), threshold)
+        closer = share > best[near]
+        best[near[closer]], partner[near[closer]] = share[closer], k
         k = int(np.where(waiting, best, -2).argmax())
-        if best[k] >= threshold - MARGIN:
-            found.append((int(reps[partner[k]]), int(reps[k])))
+        if best[k] >= 0:
+            found.append((int(node.reps[partner[k]]), int(node.reps[k])))
     return found
 
 
-def _pairs_apart(reps: np.ndarray, sketches: np.ndarray, sizes: np.ndarray, component: np.ndarray, threshold: float) -> list[tuple[int, int]]:
+def _pairs_apart(node: Node, threshold: float) -> list[tuple[int, int]]:
     """All similar pairs whose members are in different components."""
     found = []
-    for k in range(len(reps) - 1):
-        apart = np.flatnonzero(component[k + 1 :] != component[k]) + k + 1
+    for k in range(len(node.reps) - 1):
+        apart = np.flatnonzero(node.component[k + 1 :] != node.component[k]) + k + 1
         if len(apart):
-            near = apart[_alike(np.vstack([sketches[k], sketches[apart]]), np.append(sizes[k], sizes[apart]), 0, threshold)[1:] >= threshold - MARGIN]
-            found += [(int(reps[k]), int(reps[j])) for j in near]
+            found += [(int(node.reps[k]), int(node.reps[j])) for j in _alike(node, k, apart, threshold)[0]]
     return found
 
 
@@ -166,12 +192,13 @@ def _compare_nodes(rows: DataFrame, threshold: float, connect: bool) -> DataFram
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def pairs_of(parts: list[pa.Table]) -> pa.RecordBatch:
-            node = pa.concat_tables(parts).combine_chunks()
-            reps, sizes, component = (node.column(c).to_numpy() for c in ("rep", "n_shingles", "component"))
+            rows = pa.concat_tables(parts).combine_chunks()
+            reps, sizes, component = (rows.column(c).to_numpy() for c in ("rep", "n_shingles", "component"))
             found = []
             if connect or len(np.unique(component)) > 1:
-                sketches = np.frombuffer(b"".join(node.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(reps), SKETCH)
-                found = _connecting_pairs(reps, sketches, sizes, threshold) if connect else _pairs_apart(reps, sketches, sizes, component, threshold)
+                sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(reps), SKETCH)
+                node = Node(reps, sizes, component, sketches, np.ascontiguousarray(sketches[:, :FEW]))
+                found = _connecting_pairs(node, threshold) if connect else _pairs_apart(node, threshold)
             a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
             return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
@@ -201,7 +228,7 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     past the set of the leader, so however many a text has, no task holds them.
     """
     spread = pairs.groupBy("a").agg(F.ceil(F.count(F.lit(1)) / CHUNK).cast("long").alias("chunks"))
-    dealt = pairs.join(spread, "a").select("a", F.pmod(F.xxhash64("b"), "chunks").alias("chunk"), "b")
+    dealt = stored(pairs.join(spread, "a").select("a", F.pmod(F.xxhash64("b"), "chunks").alias("chunk"), "b"))
     leaders = dealt.select("a", "chunk", F.lit(None).cast("long").alias("b"), F.col("a").alias("rep")).distinct()
     rows = leaders.union(dealt.select("a", "chunk", "b", F.col("b").alias("rep"))).join(texts, "rep")
     rows = rows.select("a", "chunk", "b", "text").repartition("a", "chunk").sortWithinPartitions("a", "chunk", F.col("b").asc_nulls_first())
@@ -224,6 +251,27 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(confirm, "a long, b long")
 
 
+def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, without shuffling the others.
+
+    The ids are marked in a bitmap of fixed size, which sorts out nearly all
+    other rows before the join; more ids only let more rows through to it.
+    """
+    spark = docs.sparkSession
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    bits = F.bit_or(F.expr("shiftleft(1L, cast(cell % 64 as int))")).alias("bits")
+    words = ids.select(cell.alias("cell")).groupBy(F.floor(F.col("cell") / 64).alias("word")).agg(bits).toArrow()
+    marks = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
+    marks[words.column("word").to_numpy()] = words.column("bits").to_numpy()
+    shared = spark.sparkContext.broadcast(marks)
+
+    def marked(cells: pa.Array) -> pa.Array:
+        at = cells.to_numpy(zero_copy_only=False)
+        return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
+
+    return docs.where(F.arrow_udf(marked, "boolean")(cell)).join(ids, "doc_id")
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Groups documents linked by at least ``percent`` of common shingles, directly or through others.
 
@@ -242,10 +290,9 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     members = nodes.join(heads.select("rep", "n_shingles", "sketch"), "rep")
 
     threshold = percent / 100
-    first = members.where(F.col("tree") < FIRST_TREES).withColumn("component", F.col("rep"))
-    pairs = stored(_compare_nodes(first, threshold, connect=True))
-    involved = nodes.select(F.col("rep").alias("doc_id")).distinct()
-    texts = stored(docs.join(involved, "doc_id").groupBy(F.col("doc_id").alias("rep")).agg(F.min("text").alias("text")))
+    pairs = stored(_compare_nodes(members.withColumn("component", F.col("rep")), threshold, connect=True))
+    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
+    texts = stored(_rows_of(docs.where("doc_id is not null"), involved).groupBy(F.col("doc_id").alias("rep")).agg(F.min("text").alias("text")))
     links = stored(_confirm(pairs, texts, percent))
     groups = stored(connected_components(links))
 
