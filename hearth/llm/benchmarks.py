@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.pandas.types import to_arrow_type
 
 from hearth.llm import words as W
 
@@ -183,6 +184,7 @@ def find_leaks(
         [T.StructField("doc_id", docs.schema[doc_id].dataType), T.StructField("item_id", items.schema[item_id].dataType)]
         + [T.StructField(n, T.DoubleType()) for n in ("score", "question_overlap", "answer_overlap")]
     )
+    id_type = to_arrow_type(schema["item_id"].dataType)
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"))
 
     def searched(shared) -> DataFrame:
@@ -192,7 +194,7 @@ def find_leaks(
                     found = search(shared.value, part.column("text"), threshold, overlap)
                     if found:
                         at, item, *numbers = zip(*found)
-                        names = pa.array([shared.value.ids[i] for i in item])
+                        names = pa.array([shared.value.ids[i] for i in item], id_type)
                         yield pa.record_batch([part.column("doc_id").take(pa.array(at)), names, *map(pa.array, numbers)], names=schema.names)
 
         return rows.mapInArrow(run, schema)

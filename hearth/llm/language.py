@@ -20,6 +20,7 @@ from hearth.llm import words as W
 
 BUCKETS = 1 << 16
 UNKNOWN = "und"
+ODD_WORD, FOREIGN_SCRIPT = 30.0, 50.0
 CHUNK_BYTES = 2 << 20
 # First code points of script blocks; letters between two of them belong to the earlier one.
 SCRIPTS = {
@@ -168,7 +169,10 @@ def _label_batch(model: LanguageModel, column: pa.Array, penalty: float) -> pa.S
     allowed = np.where((v.script >= 0)[:, None], model.scripts[v.script], False)
     # A word in a script that no language uses, or without a letter, favours none.
     none = ~allowed.any(axis=1)
-    per_word = np.where(allowed, per_word - per_word.max(axis=1, keepdims=True, initial=0), -50.0)
+    highest = np.where(allowed, per_word, -np.inf).max(axis=1, keepdims=True)
+    highest[none] = 0
+    # One odd word costs less than two changes of language, one in a foreign script more.
+    per_word = np.where(allowed, np.maximum(per_word - highest, -ODD_WORD), -FOREIGN_SCRIPT)
     per_word[none] = 0
     text = v.words.text
     labels = best_labels(per_word[v.which], np.bincount(text, minlength=rows), penalty)
@@ -206,8 +210,11 @@ def language_of(text: Column | str, model: LanguageModel, penalty: float = 20.0)
     ``spans`` lists stretches of one language with their code points (end
     exclusive); ``lang`` is the one with the most characters in words and
     ``score`` its share. A null text or one without a letter has the language
-    ``und``, score 0 and no spans. Equal shares go to the first name.
+    ``und``, score 0 and no spans. Equal shares go to the first name. A model
+    that has learned no language labels every text ``und``.
     """
+    if not model.names:
+        return F.struct(F.lit(UNKNOWN).alias("lang"), F.lit(0.0).alias("score"), F.array().cast(SPANS).alias("spans"))
 
     def label(column: pa.Array) -> pa.Array:
         batch = pa.record_batch([column], names=["t"])
