@@ -13,7 +13,7 @@ fingerprint of the bronze files, and a run is only visible once committed.
 from __future__ import annotations
 
 import hashlib
-import os
+from collections.abc import Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +24,7 @@ from hearth.operators import cleaning, documents, features, lookup, model, neste
 from hearth.plans import merges, pipelines
 from hearth.plans.layers import LayerStore
 from hearth.schemas import DOCUMENT, GOLD, SILVER
-from hearth.session import new_run_id, path_exists, work_folder
+from hearth.session import path_exists, work_folder
 from hearth.streaming import jobs as stream_jobs
 from hearth.sources import landed, loading
 from hearth.sources.tables import (
@@ -37,7 +37,9 @@ from hearth.sources.tables import (
     write_json_layer,
 )
 
-LAYER_FORMAT = "housing-layers-2"
+# Raise these when a change to the code makes stored layers or stream checkpoints out of date.
+LAYER_FORMAT = "housing-layers-3"
+STREAM_FORMAT = "1"
 
 SILVER_STREAM = T.StructType(
     [
@@ -64,44 +66,19 @@ def landed_docs_schema() -> T.StructType:
     )
 
 
-def _code_version() -> bytes:
-    """A digest of the modules that decide what silver and gold contain.
+def _fingerprint(spark: SparkSession, root: str, names: Sequence[str]) -> str:
+    """A digest of the tables' files: names, sizes and modification times.
 
-    Stored layers are keyed by it, so a change to the pipeline code never
-    serves layers built by an older version.
+    Spark lists the files, so any file system it reads will do, and a table may
+    be one file or a folder of them.
     """
-    import hearth
-
-    base = os.path.dirname(hearth.__file__)
-    h = hashlib.sha1()
-    for rel in sorted(
-        [
-            "schemas.py",
-            "functions/columns.py",
-            "operators/nested.py",
-            "operators/cleaning.py",
-            "operators/ranks.py",
-            "operators/joins.py",
-            "operators/features.py",
-            "plans/pipelines.py",
-        ]
-    ):
-        with open(os.path.join(base, rel), "rb") as f:
-            h.update(rel.encode() + f.read())
-    return h.digest()
-
-
-def _fingerprint(spark: SparkSession, root: str, names: list[str]) -> str:
-    h = hashlib.sha1(LAYER_FORMAT.encode() + _code_version())
+    h = hashlib.sha1(LAYER_FORMAT.encode())
+    meta = [F.col(f"_metadata.{c}") for c in ("file_path", "file_size", "file_modification_time")]
     for name in names:
         path = table_path(root, name)
-        h.update(os.path.abspath(path).encode() if "://" not in path else path.encode())
-        for dirpath, _, files in os.walk(path) if os.path.isdir(path) else [("", [], [path])]:
-            for f in sorted(files):
-                full = os.path.join(dirpath, f) if dirpath else f
-                if os.path.exists(full):
-                    st = os.stat(full)
-                    h.update(f"{full}:{st.st_size}:{int(st.st_mtime)}".encode())
+        files = spark.read.parquet(path).select(*meta).distinct()
+        mark = files.agg(F.count(F.lit(1)), F.sum(F.xxhash64(*files.columns).cast("decimal(38,0)"))).first()
+        h.update(f"{path}:{mark[0]}:{mark[1]}".encode())
     return h.hexdigest()[:16]
 
 
@@ -164,8 +141,9 @@ def layers(spark: SparkSession, root: str) -> HousingLayers:
     return HousingLayers(spark, root)
 
 
-def _out(spark: SparkSession, name: str) -> str:
-    return work_folder(spark, "out", name)
+def _out(spark: SparkSession, root: str, name: str, inputs: Sequence[str] = ("bronze_documents",)) -> str:
+    """The folder of a job's output; each state of the input tables has its own."""
+    return work_folder(spark, "out", _fingerprint(spark, root, inputs), name)
 
 
 # ---------------------------------------------------------------- pipelines
@@ -193,7 +171,7 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
 def silver_to_gold_approx(spark: SparkSession, root: str) -> DataFrame:
     """Gold with one-pass approximate medians and quartiles of bounded rank error."""
     result = pipelines.silver_to_gold(layers(spark, root).silver(), approximate=True)
-    path = _out(spark, "gold_approx")
+    path = _out(spark, root, "gold_approx")
     result.gold.write.mode("overwrite").parquet(path)
     result.scaler.coalesce(1).write.mode("overwrite").parquet(path + "_min_max_scaler")
     return spark.read.schema(GOLD).parquet(path)
@@ -201,7 +179,7 @@ def silver_to_gold_approx(spark: SparkSession, root: str) -> DataFrame:
 
 def gold_to_model_frame(spark: SparkSession, root: str) -> DataFrame:
     """The model frame, written as the flattened_housing dataset."""
-    path = _out(spark, "flattened_housing")
+    path = _out(spark, root, "flattened_housing")
     layers(spark, root).model_frame().write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -299,7 +277,7 @@ def approx_price_quartiles_by_province_year(spark: SparkSession, root: str) -> D
 def _report(spark: SparkSession, df: DataFrame, name: str | None) -> DataFrame:
     if name is None:
         return df
-    path = _out(spark, "reports/" + name)
+    path = work_folder(spark, "out", "reports", name)
     write_csv_report(df, path)
     return df
 
@@ -371,7 +349,7 @@ def attach_tax_rates(spark: SparkSession, root: str) -> DataFrame:
 def validate_bronze_documents(spark: SparkSession, root: str) -> DataFrame:
     """Rule violations per document or area, written as a violations table."""
     out = documents.validate_documents(_bronze(spark, root), read_table(spark, root, "provinces"))
-    path = _out(spark, "bronze_violations")
+    path = _out(spark, root, "bronze_violations")
     out.write.mode("overwrite").parquet(path)
     return spark.read.parquet(path)
 
@@ -411,7 +389,7 @@ def nest_silver_documents(spark: SparkSession, root: str) -> DataFrame:
 
 def export_silver_json(spark: SparkSession, root: str) -> DataFrame:
     """Silver written as JSON lines and read back under the declared schema."""
-    path = _out(spark, "silver_json")
+    path = _out(spark, root, "silver_json")
     write_json_layer(layers(spark, root).silver(), path)
     return read_json_lines(spark, path, SILVER)
 
@@ -428,7 +406,7 @@ def parse_landed_documents(spark: SparkSession, root: str) -> DataFrame:
 def quarantine_landed_lines(spark: SparkSession, root: str) -> DataFrame:
     """Lines and elements that cannot become documents, written to a quarantine folder."""
     files = landed.arrivals(_landed(spark, root))
-    path = _out(spark, "quarantine")
+    path = _out(spark, root, "quarantine", ["landed_files"])
     landed.quarantine(files).write.mode("overwrite").parquet(path)
     return spark.read.schema(landed.QUARANTINE_SCHEMA).parquet(path)
 
@@ -439,9 +417,9 @@ def landed_file_inventory(spark: SparkSession, root: str) -> DataFrame:
 
 
 def land_bronze_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Appends parsed documents to a fresh bronze landing table; reports inserted and total."""
+    """Appends parsed documents to the lasting landing table of this source; reports inserted and total."""
     files = landed.arrivals(_landed(spark, root))
-    table = work_folder(spark, "tables", "landed_bronze_" + new_run_id())
+    table = work_folder(spark, "tables", "landed_bronze_" + hashlib.sha1(table_path(root, "landed_files").encode()).hexdigest()[:16])
     return loading.append_documents(spark, table, landed.parse_documents(files))
 
 
@@ -491,10 +469,10 @@ def serve_page_requests(spark: SparkSession, root: str) -> DataFrame:
     """Status, matching rows and page rows of every logged request; each ok page is written."""
     requests = read_table(spark, root, "page_requests")
     out = lookup.serve_requests(requests, _dataset_sizes(spark, root), facility_row_counts(layers(spark, root).gold()))
-    path = _out(spark, "served_requests")
+    path = _out(spark, root, "served_requests")
     out.write.mode("overwrite").parquet(path)
     served = spark.read.parquet(path)
-    write_served_pages(spark, root, requests, served, _out(spark, "served_pages"))
+    write_served_pages(spark, root, requests, served, _out(spark, root, "served_pages"))
     return served
 
 
@@ -512,7 +490,7 @@ def facility_row_counts(gold: DataFrame) -> DataFrame:
 
 def _served_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
     gold = layers(spark, root).gold()
-    stored = _out(spark, "advanced_predictions")
+    stored = _out(spark, root, "advanced_predictions")
     return {
         "flattened_housing": nested.keep_columns(layers(spark, root).model_frame(), lookup.FLATTENED_WHITELIST),
         "affordability_by_region": reports.affordability_by_region(gold),
@@ -583,7 +561,7 @@ def random_train_test_split(spark: SparkSession, root: str, seed: int = 123) ->
 
 def _train(spark: SparkSession, root: str, name: str, split: DataFrame, features, outputs) -> DataFrame:
     fitted = model.fit_price_model(split, features, outputs)
-    path = _out(spark, name)
+    path = _out(spark, root, name)
     fitted.predictions.write.mode("overwrite").parquet(path)
     fitted.metrics.coalesce(1).write.mode("overwrite").parquet(path + "_metrics")
     return spark.read.parquet(path)
@@ -601,13 +579,13 @@ def price_model_extended(spark: SparkSession, root: str) -> DataFrame:
     split = model.random_split(layers(spark, root).model_frame())
     outputs = ["latitude", "longitude", "average_price", "prediction", "year", "facility_count"]
     out = _train(spark, root, "advanced_predictions", split, model.EXTENDED_FEATURES, outputs)
-    write_csv_report(out, _out(spark, "reports/advanced_predictions"))
+    write_csv_report(out, work_folder(spark, "out", "reports", "advanced_predictions"))
     return out
 
 
 def advanced_predictions(spark: SparkSession, root: str) -> DataFrame:
     """The stored extended-model predictions, trained first when absent."""
-    path = _out(spark, "advanced_predictions")
+    path = _out(spark, root, "advanced_predictions")
     if path_exists(spark, path):
         return spark.read.parquet(path)
     return price_model_extended(spark, root)
@@ -619,7 +597,7 @@ def advanced_predictions_rows(spark: SparkSession, root: str) -> int:
     The split is a deterministic hash and scoring keeps every complete test
     row, so the count is known without training when nothing is stored yet.
     """
-    path = _out(spark, "advanced_predictions")
+    path = _out(spark, root, "advanced_predictions")
     if path_exists(spark, path):
         return spark.read.parquet(path).count()
     split = model.random_split(layers(spark, root).model_frame())
@@ -648,9 +626,18 @@ def price_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFram
 
 
 def _stream_paths(spark: SparkSession, root: str, name: str, table: str) -> tuple[str, str, str]:
-    key = _input_key(spark, root, [table])
+    """Source, output and checkpoint of a stream over a table.
+
+    The checkpoint belongs to the table's path, so files added later are read
+    by the same stream.
+    """
+    path = table_path(root, table)
+    key = hashlib.sha1(f"{STREAM_FORMAT}:{path}".encode()).hexdigest()[:16]
     base = work_folder(spark, "streams", f"{name}_{key}")
-    return f"{root.rstrip('/')}::{table}.parquet", f"{base}/output", f"{base}/checkpoint"
+    files = spark.read.parquet(path).inputFiles()
+    if len(files) == 1 and files[0].endswith(f"/{table}.parquet"):
+        path = f"{root.rstrip('/')}::{table}.parquet"
+    return path, f"{base}/output", f"{base}/checkpoint"
 
 
 def live_price_by_province_year(spark: SparkSession, root: str) -> DataFrame:
@@ -749,7 +736,7 @@ def write_report_bundle(spark: SparkSession, gold: DataFrame, folder: str) -> Da
 
 def province_report_bundle(spark: SparkSession, root: str) -> DataFrame:
     """All five province reports written as CSV from one read of gold; (report, rows)."""
-    return write_report_bundle(spark, layers(spark, root).gold(), _out(spark, "report_bundle"))
+    return write_report_bundle(spark, layers(spark, root).gold(), _out(spark, root, "report_bundle"))
 
 
 def bronze_to_reports(spark: SparkSession, root: str) -> DataFrame:

@@ -123,3 +123,25 @@ def test_extraction_days_do_not_depend_on_the_session_time_zone(spark, data_dir,
     finally:
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert as_multiset(got) == as_multiset(duck_for(root).sql(sql.LANDING_DELAY_BY_DAY).fetchall())
+
+
+def test_a_table_of_part_files_streams_and_resumes(spark, data_dir, tmp_path):
+    """A table may be a folder; files added later continue the same stream, and gold follows them."""
+    from hearth.plans import catalog
+
+    bronze = spark.read.parquet(f"{data_dir}/sf0.001/bronze_documents.parquet")
+    table, root = str(tmp_path / "bronze_documents.parquet"), f"file://{tmp_path}"
+    bronze.repartition(3).write.parquet(table)
+    first = catalog.bronze_to_silver_stream(spark, root).count()
+    silver = catalog.layers(spark, root).silver().count()
+    assert first > 0 and silver > 0
+    bronze.write.mode("append").parquet(table)
+    assert catalog.bronze_to_silver_stream(spark, root).count() == 2 * first
+    assert catalog.layers(spark, root).silver().count() == 2 * silver
+
+
+def test_page_number_beyond_all_counting(spark):
+    from hearth.operators import lookup
+
+    rows = spark.createDataFrame([(100, 10**17, 1000), (100, 2, 60), (100, 3, 60)], "total long, page long, size long")
+    assert [r[0] for r in rows.select(lookup.page_rows(rows.total, rows.page, rows.size)).collect()] == [0, 40, 0]
