@@ -117,3 +117,42 @@ def test_land_appends_again_on_rerun(spark, data_dir, tmp_path):
     second = loading.append_documents(spark, table, docs).first()
     assert (first.inserted, first.total) == (n, n)
     assert (second.inserted, second.total) == (n, 2 * n)
+
+
+def test_only_strictly_typed_documents_are_valid(spark):
+    # Made-up documents, each with one fault that a lenient reader would accept.
+    good = '{"province": "A", "population": 5, "areas": [{"name": "n", "latitude": 50, "jobs_opportunities": ["x", null]}]}'
+    faults = {
+        good + " tail": "malformed",
+        good + good: "malformed",
+        good + ', "more": 1': "malformed",
+        good + "] tail": "malformed",
+        good + "} tail": "malformed",
+        "{'province': 'A'}": "malformed",
+        '"text"': "malformed",
+        '{"province": 5}': "type_mismatch",
+        '{"province": {"a": 1}}': "type_mismatch",
+        '{"population": 5.5}': "type_mismatch",
+        '{"areas": {"name": "n"}}': "type_mismatch",
+        '{"areas": [{"name": 3}]}': "type_mismatch",
+        '{"areas": [{"jobs_opportunities": ["x", 1]}]}': "type_mismatch",
+        '{"areas": [{"latitude": "NaN"}]}': "type_mismatch",
+        '{"areas": [{"latitude": "50"}]}': "type_mismatch",
+        '{"areas": [{"housing_data": [{"facilities": [true]}]}]}': "type_mismatch",
+    }
+    lines = [good, *faults, "", good]
+    array = f'[{good}, {json.dumps(good)}, {{"province": 5}}, null]'
+    rows = [("a.jsonl", "\n".join(lines)), ("b.json", array), ("c.json", array + " tail"), ("d.json", good)]
+    files = spark.createDataFrame(rows, "file_name string, content string").withColumn("arrived_at", F.lit("2025-01-01").cast("timestamp"))
+
+    docs = {(r.file_name, r.doc_index): r for r in landed.parse_documents(files).collect()}
+    assert set(docs) == {("a.jsonl", 1), ("a.jsonl", len(lines)), ("b.json", 1)}
+    for doc in docs.values():
+        assert (doc.province, doc.population, doc.tax_rate) == ("A", 5, None)
+        assert (doc.areas[0].name, doc.areas[0].latitude, doc.areas[0].jobs_opportunities) == ("n", 50.0, ["x", None])
+
+    bad = {(r.file_name, r.line_no): (r.reason, r.raw_line) for r in landed.quarantine(files).collect()}
+    expected = {("a.jsonl", k): (reason, line) for k, (line, reason) in enumerate(faults.items(), start=2)}
+    expected |= {("b.json", 2): ("malformed", None), ("b.json", 3): ("type_mismatch", None), ("b.json", 4): ("malformed", None)}
+    expected |= {("c.json", 0): ("malformed", array + " tail"), ("d.json", 0): ("malformed", good)}
+    assert bad == expected
