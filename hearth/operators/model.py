@@ -204,3 +204,25 @@ def price_forecast(gold: DataFrame, horizon: int = 3) -> DataFrame:
         "slope",
         "years_used",
     )
+
+
+def price_forecast_by_area(gold: DataFrame, horizon: int = 3) -> DataFrame:
+    """Per area, the least-squares line of price on year, read off at the coming years.
+
+    An area is a province and a name; rows without a name form one area per
+    province. Every area is forecast for the same years, those after the latest
+    in ``gold``. An area seen in one year only keeps its mean price.
+    """
+    known = gold.where(F.col("year").isNotNull())
+    last = F.lit(known.agg(F.max("year")).first()[0]).cast("long")
+    lines = known.groupBy("province", "name").agg(
+        F.count(F.lit(1)).cast("long").alias("records"),
+        F.min("year").cast("long").alias("first_year"),
+        F.max("year").cast("long").alias("last_year"),
+        F.coalesce(F.regr_slope(LABEL, "year"), F.lit(0.0)).alias("_slope"),
+        F.regr_avgx(LABEL, "year").alias("_mid_year"),
+        F.regr_avgy(LABEL, "year").alias("_mid_price"),
+    )
+    ahead = lines.withColumn("year", F.explode(F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda k: last + k)))
+    price = F.col("_mid_price") + F.col("_slope") * (F.col("year") - F.col("_mid_year"))
+    return ahead.select("province", "name", "year", "records", "first_year", "last_year", price.alias("forecast_price"))

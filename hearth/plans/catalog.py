@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.operators import cleaning, documents, features, lookup, model, nested, reports, synthetic
+from hearth.operators import cleaning, documents, features, lookup, model, nested, reports, standards, synthetic
 from hearth.plans import merges, pipelines
 from hearth.plans.layers import LayerStore
 from hearth.schemas import DOCUMENT, GOLD, SILVER
@@ -161,6 +161,15 @@ def repair_coordinates_valid_only(spark: SparkSession, root: str) -> DataFrame:
     return pipelines.bronze_to_silver(_bronze(spark, root), valid_only=True)
 
 
+def standardize_silver(spark: SparkSession, root: str) -> DataFrame:
+    """Silver with standard province names, tax rates and facility terms, written as a table of its own."""
+    path = _out(spark, root, "standardized_silver", ["bronze_documents", "provinces", "vocab_terms"])
+    terms = read_table(spark, root, "vocab_terms").where("vocabulary = 'house_facilities'")
+    rows = standards.standardize_silver(layers(spark, root).silver(), read_table(spark, root, "provinces"), terms)
+    rows.write.mode("overwrite").parquet(path)
+    return spark.read.schema(SILVER).parquet(path)
+
+
 def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
     """Clean silver into gold with exact medians and quartiles; write gold and its scaler."""
     hl = layers(spark, root)
@@ -509,6 +518,16 @@ def fetch_dataset(spark: SparkSession, root: str, name: str, page: int = 1, limi
     return lookup.paginate(rows, page, limit)
 
 
+def affordability_by_region_page(spark: SparkSession, root: str, page: int = 1, limit: int = 100) -> DataFrame:
+    """One page of the affordability report, ordered by province."""
+    return fetch_dataset(spark, root, "affordability_by_region", page, limit)
+
+
+def regional_housing_characteristics_page(spark: SparkSession, root: str, page: int = 1, limit: int = 100) -> DataFrame:
+    """One page of the regional characteristics report, ordered by province."""
+    return fetch_dataset(spark, root, "regional_housing_characteristics", page, limit)
+
+
 def write_served_pages(spark: SparkSession, root: str, requests: DataFrame, served: DataFrame, folder: str) -> None:
     """Writes (request_id, position, record) for every row of every ok page, in bulk.
 
@@ -622,6 +641,14 @@ def price_forecast(spark: SparkSession, root: str, horizon: int = 3) -> DataFram
     return model.price_forecast(layers(spark, root).gold(), horizon)
 
 
+def price_forecast_by_area(spark: SparkSession, root: str, horizon: int = 3) -> DataFrame:
+    """Each area's price in the coming years, by the trend of its own records; stored beside gold."""
+    path = _out(spark, root, f"price_forecast_by_area_{horizon}")
+    forecast = model.price_forecast_by_area(layers(spark, root).gold(), horizon)
+    forecast.write.mode("overwrite").parquet(path)
+    return spark.read.schema(forecast.schema).parquet(path)
+
+
 # ---------------------------------------------------------------- streams
 
 
