@@ -10,6 +10,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
@@ -63,6 +64,9 @@ GBT_SETTINGS = {"maxIter": 100, "maxDepth": 5, "stepSize": 0.1}
 # Columns of a model-frame row that are shared by every copy of one record.
 COPY_COLUMNS = ("features_normalized_value", "facility")
 
+# Weight of a training row: how many rows of the model frame it stands for.
+COPIES = "copies"
+
 _BUCKETS = 1_000_000
 
 
@@ -89,13 +93,13 @@ def complete_rows(df: DataFrame, features: Sequence[str], label: str = LABEL) ->
     return df.dropna(subset=[*features, label])
 
 
-def assemble_features(df: DataFrame, features: Sequence[str], out_col: str = "features") -> DataFrame:
-    """Packs numeric columns, in order, into an array of doubles (null when any input is null)."""
-    cols = [F.col(c).cast("double") for c in features]
-    complete = F.lit(True)
-    for c in cols:
-        complete = complete & c.isNotNull()
-    return df.withColumn(out_col, F.when(complete, F.array(*cols)))
+def distinct_training_rows(rows: DataFrame, features: Sequence[str], label: str = LABEL) -> DataFrame:
+    """Each distinct set of features and label once, with the number of rows that share it as ``copies``.
+
+    A record appears once per facility, which is no feature. Weighted by their
+    number, its copies count as before but are fitted only once.
+    """
+    return rows.groupBy(*features, label).agg(F.count(F.lit(1)).cast("double").alias(COPIES))
 
 
 def predict_prices(model: PipelineModel, rows: DataFrame, features: Sequence[str], outputs: Sequence[str]) -> DataFrame:
@@ -106,7 +110,7 @@ def predict_prices(model: PipelineModel, rows: DataFrame, features: Sequence[str
 def price_pipeline(features: Sequence[str], label: str = LABEL, settings: dict | None = None) -> Pipeline:
     params = dict(GBT_SETTINGS, **(settings or {}))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
-    gbt = GBTRegressor(featuresCol="features", labelCol=label, seed=7, checkpointInterval=10, **params)
+    gbt = GBTRegressor(featuresCol="features", labelCol=label, weightCol=COPIES, seed=7, checkpointInterval=10, **params)
     return Pipeline(stages=[assembler, gbt])
 
 
@@ -114,7 +118,10 @@ def price_pipeline(features: Sequence[str], label: str = LABEL, settings: dict |
 class PriceModel:
     model: PipelineModel
     predictions: DataFrame
-    metrics: DataFrame
+
+    @property
+    def metrics(self) -> DataFrame:
+        return regression_metrics(self.predictions)
 
 
 def regression_metrics(predictions: DataFrame, label: str = LABEL, prediction: str = "prediction") -> DataFrame:
@@ -143,13 +150,15 @@ def fit_price_model(
     outputs: Sequence[str],
     settings: dict | None = None,
 ) -> PriceModel:
-    """Fits on the train side, scores the test side; returns model, predictions and test metrics."""
+    """Fits on the train side and scores the test side."""
     usable = complete_rows(split_frame, features)
-    train = usable.where(F.col("side") == "train").drop("side")
+    train = distinct_training_rows(usable.where(F.col("side") == "train"), features).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        model = price_pipeline(features, settings=settings).fit(train)
+    finally:
+        train.unpersist()
     test = usable.where(F.col("side") == "test").drop("side")
-    model = price_pipeline(features, settings=settings).fit(train)
-    scored = predict_prices(model, test, features, outputs)
-    return PriceModel(model, scored, regression_metrics(scored))
+    return PriceModel(model, predict_prices(model, test, features, outputs))
 
 
 def mean_baseline_metrics(gold: DataFrame, weighting: Column) -> DataFrame:

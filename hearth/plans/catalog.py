@@ -582,8 +582,9 @@ def _train(spark: SparkSession, root: str, name: str, split: DataFrame, features
     fitted = model.fit_price_model(split, features, outputs)
     path = _out(spark, root, name)
     fitted.predictions.write.mode("overwrite").parquet(path)
-    fitted.metrics.coalesce(1).write.mode("overwrite").parquet(path + "_metrics")
-    return spark.read.parquet(path)
+    predictions = spark.read.parquet(path)
+    model.regression_metrics(predictions).coalesce(1).write.mode("overwrite").parquet(path + "_metrics")
+    return predictions
 
 
 def price_model_base(spark: SparkSession, root: str) -> DataFrame:
