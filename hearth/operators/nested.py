@@ -97,12 +97,6 @@ def keep_columns(df: DataFrame, wanted: Iterable[str]) -> DataFrame:
     return df.select(*[c for c in wanted if c in present])
 
 
-def drop_and_rename(df: DataFrame, drop: Iterable[str] = (), rename: dict[str, str] | None = None) -> DataFrame:
-    """Drops columns, ignoring absent ones, then renames."""
-    out = df.drop(*list(drop))
-    return out.withColumnsRenamed(rename) if rename else out
-
-
 def nest_documents(silver: DataFrame) -> DataFrame:
     """Folds flat rows back into documents, stated one row per area.
 

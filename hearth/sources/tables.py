@@ -28,17 +28,6 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     return reader.parquet(table_path(root, name))
 
 
-def read_parquet(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.parquet(path)
-
-
-def write_parquet(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    df.write.mode(mode).parquet(path)
-
-
 def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
     """Scan line-delimited JSON; with a schema no inference pass runs."""
     reader = spark.read
@@ -47,14 +36,6 @@ def read_json_lines(spark: SparkSession, path: str, schema: T.StructType | None
     return reader.json(path)
 
 
-def read_json_documents(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame:
-    """Scan files that each hold one pretty-printed JSON array of documents."""
-    reader = spark.read.option("multiLine", "true")
-    if schema is not None:
-        reader = reader.schema(schema)
-    return reader.json(path)
-
-
 def write_json_layer(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write a layer as JSON lines, keeping null fields so a round trip is lossless."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)
