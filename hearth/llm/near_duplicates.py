@@ -4,8 +4,10 @@ A document is the set of its 5-word shingles. Equal sets collapse to one
 representative first. Independent trees then branch the representatives by
 chosen minwise tokens: similar sets choose the same token with a probability
 equal to their similarity, so they mostly walk down together, while crowds that
-share one passage part ways. Nodes that are small enough are compared
-exhaustively on sketches, and every link is confirmed on the full sets.
+share one passage part ways. Members of crowds also meet by their rarest
+shingles, which finds near copies among texts of one template. Nodes that are
+small enough are compared exhaustively on sketches, and every link is confirmed
+on the full sets.
 
 A group of n near copies needs only n - 1 links to hold together. So the first
 round confirms the most similar pairs that connect each node, and the second
@@ -40,6 +42,8 @@ ERRORS = 4
 CHUNK = 64
 # 4 MiB of marks for the documents whose texts are compared.
 FILTER_BITS = 25
+# 16 MiB of shingle counts for the texts of crowds.
+COUNT_BITS = 22
 _MULTIPLIERS = np.random.default_rng(11).integers(1, 1 << 63, TREES, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
 
@@ -110,35 +114,116 @@ def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             )
 
 
-def _nodes(heads: DataFrame) -> DataFrame:
-    """Rows ``node``, ``tree``, ``rep``: the leaves of all trees, with 2 to about NODE members.
+def _fresh_tokens(seeds: pa.Array, sketches: pa.Array) -> pa.Array:
+    """One more minwise token of every sketch: its first filled bin in an order that the seed draws."""
+    found = np.zeros(len(seeds), dtype=np.int64)
+    drawn = W.mix(seeds.to_numpy(zero_copy_only=False).view(np.uint64))
+    for first in range(0, len(seeds), NODE):
+        part = slice(first, first + NODE)
+        sketch = np.frombuffer(b"".join(sketches[part].to_pylist()), dtype=np.uint8).reshape(-1, SKETCH)
+        step, start = (drawn[part] | np.uint64(1)).astype(np.uint16), (drawn[part] >> np.uint64(32)).astype(np.uint16)
+        order = (np.arange(SKETCH, dtype=np.uint16) * step[:, None] + start[:, None]) % np.uint16(SKETCH)
+        order[sketch == 0] = SKETCH
+        lead = order.argmin(axis=1)
+        found[part] = lead * 256 + sketch[np.arange(len(sketch)), lead]
+    return pa.array(found)
+
+
+def _sized(rows: DataFrame) -> DataFrame:
+    """Rows of nodes with several members, with the node's ``size`` and its shortest member as ``lead``."""
+    sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min(F.struct("n_shingles", "rep"))["rep"].alias("lead"))
+    return stored(rows.join(sizes.where("size > 1"), "node"))
+
+
+def _dealt(crowded: DataFrame) -> DataFrame:
+    """Crowded nodes in blocks that all hold the shortest member."""
+    blocks = F.ceil(F.col("size") * 2 / NODE).cast("long")
+    dealt = crowded.withColumn("block", F.pmod(F.xxhash64("rep"), blocks))
+    rows = dealt.select("node", "block", "rep").union(dealt.select("node", "block", "lead").distinct()).distinct()
+    return rows.select(F.xxhash64("node", "block").alias("node"), "rep")
+
+
+def _rare_nodes(texts: DataFrame, percent: int) -> DataFrame:
+    """Rows ``node``, ``rep`` that bring together similar texts of a crowd, however much all of it has in common.
+
+    With shingles in one order for all texts, the first one that two similar
+    texts share is among the first few of both. The order is by frequency, so
+    these are rare and lead to small nodes. Frequencies are counted in cells of
+    a fixed table; shingles that share a cell change the order, not the result.
+    Texts that share only frequent shingles are similar if the rest is short:
+    where all frequent ones agree, each is then similar to the shortest text.
+    """
+    shift = np.uint64(64 - COUNT_BITS)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.chunks(batch, "text", 1 << 20):
+                cell, times = np.unique(shingle_sets(part.column("text"))[0] >> shift, return_counts=True)
+                yield pa.record_batch([pa.array(cell.astype(np.int64)), pa.array(times)], names=["cell", "times"])
+
+    counted = texts.select("text").mapInArrow(count, "cell long, times long").groupBy("cell").agg(F.sum("times").alias("times")).toArrow()
+    table = np.zeros(1 << COUNT_BITS, dtype=np.int64)
+    table[counted.column("cell").to_numpy()] = counted.column("times").to_numpy()
+    frequent = NODE + 2 * int(table.mean())
+    shared = texts.sparkSession.sparkContext.broadcast(np.minimum(table, (1 << 32) - 1).astype(np.uint32))
 
-    A crowded node branches on further tokens, chosen by the node's own number:
+    def choose(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in W.chunks(batch, "text", 1 << 20):
+                hashes, cuts = shingle_sets(part.column("text"))
+                size = np.diff(cuts)
+                owner = np.repeat(np.arange(part.num_rows), size)
+                times = shared.value[hashes >> shift]
+                order = np.lexsort((times, owner))
+                hashes, times = hashes[order], times[order]
+                first = np.arange(len(hashes)) - cuts[owner] <= (size - -(-percent * size // 100))[owner]
+                rare = first & (times > 1) & (times <= frequent)
+                common = np.concatenate([[0], np.cumsum(times > frequent)])
+                common = common[cuts[1:]] - common[cuts[:-1]]
+                sums = np.concatenate([np.zeros(1, dtype=np.uint64), np.cumsum(W.mix(hashes) * (times > frequent), dtype=np.uint64)])
+                mostly = np.flatnonzero((common > 0) & (100 * common >= percent * size))
+                node = np.concatenate([hashes[rare], W.mix(sums[cuts[1:]] - sums[cuts[:-1]])[mostly]])
+                at = np.concatenate([owner[rare], mostly])
+                yield pa.record_batch([pa.array(node.view(np.int64)), part.column("rep").take(pa.array(at)), pa.array(size[at])], names=["node", "rep", "n_shingles"])
+
+    rows = _sized(texts.mapInArrow(choose, "node long, rep long, n_shingles long"))
+    # Many shingles have the same texts; one of them is enough.
+    same = rows.groupBy("node").agg(F.bit_xor(F.xxhash64("rep")).alias("members"), F.count(F.lit(1)).alias("n"))
+    rows = rows.join(same.groupBy("members", "n").agg(F.min("node").alias("node")).select("node"), "node")
+    small = F.col("size") <= frequent
+    return rows.where(small).select("node", "rep").union(_dealt(rows.where(~small)))
+
+
+def _nodes(heads: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """Rows ``node``, ``rep``: the leaves of all trees, with 2 to about NODE members.
+
+    A crowded node branches on fresh tokens, drawn by the node's own number:
     one always and a second one in a third of the nodes, which makes up for
     similar pairs that part. What is still crowded at the last level agrees on
-    nearly every token; it is dealt into blocks that all hold its first member.
+    nearly every token; it is dealt into blocks. Whoever was in a crowd also
+    meets all texts that share rare shingles, so neither step parts those.
     """
-    tokens = heads.select("rep", "tokens")
-    rows = tokens.select("rep", F.posexplode("tokens").alias("tree", "token"))
-    rows = rows.select(F.xxhash64("tree", "token").alias("node"), "tree", "rep")
-    leaves = None
-    for depth in range(DEPTH + 1):
-        sizes = rows.groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("rep").alias("lead")).where("size > 1")
-        rows = stored(rows.join(sizes, "node"))
-        small = rows.where(F.col("size") <= NODE).select("node", "tree", "rep")
-        leaves = small if leaves is None else leaves.union(small)
+    rows = heads.select("rep", "n_shingles", F.posexplode("tokens").alias("tree", "token"))
+    rows = _sized(rows.select(F.xxhash64("tree", "token").alias("node"), "rep", "n_shingles"))
+    leaves = rows.where(F.col("size") <= NODE).select("node", "rep")
+    crowded = rows.where(F.col("size") > NODE)
+    if crowded.isEmpty():
+        return leaves
+    reps = stored(crowded.select("rep").distinct())
+    leaves = leaves.union(_rare_nodes(_texts_of(docs, reps), percent))
+    sketches = stored(heads.select("rep", "sketch").join(reps, "rep"))
+    fresh = F.arrow_udf(_fresh_tokens, "long")
+    for depth in range(DEPTH):
+        second = F.when(F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(3)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
+        branched = crowded.select("node", "rep", "n_shingles", F.explode(second).alias("branch"))
+        branched = branched.select(F.xxhash64("node", "branch").alias("seed"), "rep", "n_shingles").join(sketches, "rep")
+        rows = branched.select("seed", "rep", "n_shingles", fresh("seed", "sketch").alias("token"))
+        rows = _sized(rows.select(F.xxhash64("seed", "token").alias("node"), "rep", "n_shingles"))
+        leaves = leaves.union(rows.where(F.col("size") <= NODE).select("node", "rep"))
         crowded = rows.where(F.col("size") > NODE)
         if crowded.isEmpty():
             return leaves
-        if depth == DEPTH:
-            blocks = F.ceil(F.col("size") * 2 / NODE).cast("long")
-            dealt = crowded.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("rep"), "blocks"))
-            lead = dealt.select("node", "tree", F.col("lead").alias("rep"), "block").distinct()
-            return leaves.union(dealt.select("node", "tree", "rep", "block").union(lead).distinct().select(F.xxhash64("node", "block"), "tree", "rep"))
-        second = F.when(F.pmod(F.xxhash64("node", F.lit(depth)), F.lit(3)) == 0, F.array(F.lit(0), F.lit(1))).otherwise(F.array(F.lit(0)))
-        branched = crowded.select("node", "tree", "rep", F.explode(second).alias("branch")).join(tokens, "rep")
-        chosen = F.col("tokens")[F.pmod(F.xxhash64("node", "branch"), F.lit(TREES)).cast("int")]
-        rows = branched.select(F.xxhash64("node", "branch", chosen).alias("node"), "tree", "rep").distinct()
+    return leaves.union(_dealt(crowded))
 
 
 def _alike(node: Node, k: int, among: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
@@ -272,6 +357,12 @@ def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
     return docs.where(F.arrow_udf(marked, "boolean")(cell)).join(ids, "doc_id")
 
 
+def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """Rows ``rep``, ``text`` of the documents in ``ids``, one for each."""
+    ids = ids.select(F.col("rep").alias("doc_id"))
+    return stored(_rows_of(docs.where("doc_id is not null"), ids).groupBy(F.col("doc_id").alias("rep")).agg(F.min("text").alias("text")))
+
+
 def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", percent: int = 75) -> DataFrame:
     """Groups documents linked by at least ``percent`` of common shingles, directly or through others.
 
@@ -286,13 +377,12 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     whole = signed.where("n_shingles > 0 and doc_id is not null")
     heads = whole.groupBy("key1", "key2").agg(F.min(F.struct("doc_id", "n_shingles", "tokens", "sketch")).alias("head"))
     heads = stored(heads.select("key1", "key2", F.col("head.doc_id").alias("rep"), "head.n_shingles", "head.tokens", "head.sketch"))
-    nodes = stored(_nodes(heads))
+    nodes = stored(_nodes(heads, docs, percent))
     members = nodes.join(heads.select("rep", "n_shingles", "sketch"), "rep")
 
     threshold = percent / 100
     pairs = stored(_compare_nodes(members.withColumn("component", F.col("rep")), threshold, connect=True))
-    involved = pairs.select(F.col("a").alias("doc_id")).union(pairs.select("b")).distinct()
-    texts = stored(_rows_of(docs.where("doc_id is not null"), involved).groupBy(F.col("doc_id").alias("rep")).agg(F.min("text").alias("text")))
+    texts = _texts_of(docs, pairs.select(F.col("a").alias("rep")).union(pairs.select("b")).distinct())
     links = stored(_confirm(pairs, texts, percent))
     groups = stored(connected_components(links))
 

@@ -14,6 +14,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
+from hearth.llm import near_duplicates
 from hearth.llm.benchmarks import find_leaks
 from hearth.llm.components import connected_components
 from hearth.llm.language import language_of, learn_languages
@@ -93,6 +94,16 @@ def test_near_duplicates_match_all_pairs(docs, texts):
     assert {i: (r.n_shingles, r.component_id, r.kept) for i, r in got.items()} == {i: (len(sets[i]), group[i], group[i] == i) for i in sets}
 
 
+def test_near_copies_among_texts_of_one_template(spark, monkeypatch):
+    """Texts 2k and 2k + 1 share 90 of 110 shingles, all others only the template's 85 of 115."""
+    monkeypatch.setattr(near_duplicates, "NODE", 64)
+    monkeypatch.setattr(near_duplicates, "DEPTH", 4)
+    template = [f"t{k}" for k in range(89)]
+    rows = [(i, " ".join(template + [f"p{i // 2}_{k}" for k in range(5)] + [f"o{i}_{k}" for k in range(10)])) for i in range(3000)]
+    got = near_duplicate_groups(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(3000)}
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 50), (70, 70)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
