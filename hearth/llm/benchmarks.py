@@ -143,7 +143,7 @@ def search(index: ItemIndex, column: pa.Array, threshold: float, overlap: float)
     order = np.argsort(passage, kind="stable")
     passage, terms = passage[order], terms[order]
     owner = np.searchsorted(first_passage, cells // blocks, side="right") - 1
-    best: dict[tuple[int, int], tuple[float, int]] = {}
+    likely: dict[tuple[int, int], list[tuple[float, int]]] = {}
     present = np.zeros(len(index.term), dtype=bool)
     for cell, t in zip(cells.tolist(), owner.tolist()):
         p, block = divmod(cell, blocks)
@@ -154,15 +154,17 @@ def search(index: ItemIndex, column: pa.Array, threshold: float, overlap: float)
         present[mine] = False
         scores = np.add.reduceat(held, items[:-1] - items[0])
         for k in np.flatnonzero(scores >= threshold).tolist():
-            key = (t, block * BLOCK + k)
-            best[key] = max(best.get(key, (0.0, 0)), (float(scores[k]), p))
+            likely.setdefault((t, block * BLOCK + k), []).append((float(scores[k]), p))
     found = []
-    for (t, item), (score, p) in sorted(best.items()):
-        begin = first_word[t] + (p - first_passage[t]) * step
-        near = _grams(words.hash[max(first_word[t], begin - index.passage) : min(first_word[t] + count[t], begin + 2 * index.passage)])
-        shares = [float(np.isin(grams, near).mean()) if len(grams) else 0.0 for grams in index.grams[item]]
-        if min(shares) >= overlap:
-            found.append((t, item, score, *shares))
+    for (t, item), places in sorted(likely.items()):
+        # The question alone may score higher than a full copy that two passages share.
+        for score, p in sorted(places, reverse=True):
+            begin = first_word[t] + (p - first_passage[t]) * step
+            near = _grams(words.hash[max(first_word[t], begin - index.passage) : min(first_word[t] + count[t], begin + 2 * index.passage)])
+            shares = [float(np.isin(grams, near).mean()) if len(grams) else 0.0 for grams in index.grams[item]]
+            if min(shares) >= overlap:
+                found.append((t, item, score, *shares))
+                break
     return found
 
 
@@ -173,7 +175,7 @@ def find_leaks(
     """Documents that hold a test item: ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
 
     One row per pair. ``score`` is the share of the item's own BM25 score that
-    its best passage reaches; the overlaps are shares of word triples found
+    its best verified passage reaches; the overlaps are shares of word triples found
     there. Items are indexed ``index_size`` at a time, which bounds what is
     broadcast, and all of them are searched. Items with fewer than MIN_WORDS
     words can't be told from chance and are left out. Null texts hold nothing;

@@ -238,3 +238,14 @@ def test_pipeline_stages(spark, docs, tmp_path):
     left = {r.doc_id for r in rows.collect()}
     assert 201 in left and 62 not in left and not left & {0, 1, 2, 3, 202}
     assert rows.where("not decodes_back").count() == 0
+
+
+def test_leak_behind_a_passage_with_only_the_question(spark):
+    """The question alone fills one passage; the full copy further on lies across two."""
+    question, answer = [f"q{k}" for k in range(49)], [f"a{k}" for k in range(10)]
+    item = " ".join(question) + ". " + " ".join(answer)
+    filler = [f"f{k}" for k in range(400)]
+    text = " ".join(question + filler[:223] + question + answer + filler)
+    docs = spark.createDataFrame([(1, text), (2, " ".join(question + filler))], "doc_id long, text string")
+    items = spark.createDataFrame([(7, item)], "item_id long, text string")
+    assert [(r.doc_id, r.item_id, r.answer_overlap) for r in find_leaks(docs, items).collect()] == [(1, 7, 1.0)]
