@@ -48,8 +48,20 @@ class ItemIndex(NamedTuple):
 
 
 def _plain_words(column: pa.Array) -> W.Words:
+    """Words of letters and digits; in scripts without spaces, every character is a word."""
     texts = W.flat_texts(column)
-    return W.find_words(W.Texts(_PLAIN[texts.data], texts.offsets))
+    data, offsets = _PLAIN[texts.data], texts.offsets
+    lead = np.flatnonzero(data >= 0xE0)
+    first, second = data[lead], data[np.minimum(lead + 1, len(data) - 1)]
+    # UTF-8 of Thai and Lao; Burmese; Khmer; Chinese and Japanese; rarer ideographs.
+    single = (first == 0xE0) & (second >= 0xB8) & (second <= 0xBB) | (first == 0xE1) & np.isin(second, [0x80, 0x81, 0x9E, 0x9F])
+    single |= (first >= 0xE3) & (first <= 0xE9) | (first == 0xF0) & (second >= 0xA0) & (second <= 0xB3)
+    lead = lead[single]
+    if len(lead):
+        cuts = np.union1d(lead, lead + np.where(data[lead] == 0xF0, 4, 3))
+        cuts = cuts[cuts < len(data)]
+        data, offsets = np.insert(data, cuts, 32), offsets + np.searchsorted(cuts, offsets)
+    return W.find_words(W.Texts(data, offsets))
 
 
 def _grams(hashes: np.ndarray) -> np.ndarray:
@@ -62,7 +74,7 @@ def split_item(text: str) -> tuple[str, str]:
     body = text.rstrip()
     ends = [k + 1 for k, c in enumerate(body[:-1]) if c in ".?!:\n" and body[k + 1].isspace() or c == "\n"]
     for end in reversed(ends):
-        if len(body[end:].split()) >= GRAM and len(body[:end].split()) >= GRAM:
+        if all(len(_plain_words(pa.array([half])).hash) >= GRAM for half in (body[end:], body[:end])):
             return body[:end], body[end:]
     return body, body
 
@@ -109,6 +121,36 @@ def build_index(ids: list, texts: list[str], threshold: float) -> ItemIndex | No
     )
 
 
+def short_items(ids: list, texts: list[str]) -> dict[int, dict[int, list]]:
+    """Items of fewer than MIN_WORDS words: by their number of words and hash, their ids and texts."""
+    words = _plain_words(pa.array(texts, pa.string()))
+    length = np.bincount(words.text, minlength=len(texts))
+    found: dict[int, dict[int, list]] = {}
+    for size in range(1, MIN_WORDS):
+        at, hashes = W.ngrams(words, size)
+        whole = length[words.text[at]] == size
+        for i, key in zip(words.text[at[whole]].tolist(), hashes[whole].tolist()):
+            found.setdefault(size, {}).setdefault(key, []).append((ids[i], _even(texts[i])))
+    return found
+
+
+def _even(text: str) -> str:
+    return " ".join(text.lower().split())
+
+
+def search_short(short: dict[int, dict[int, list]], column: pa.Array) -> list[tuple[int, object]]:
+    """Text and item id wherever a short item stands in a text as it is, but for capitals and spacing."""
+    found = []
+    words = _plain_words(column) if short else None
+    for size, items in short.items():
+        at, hashes = W.ngrams(words, size)
+        hit = np.isin(hashes, np.array(list(items), dtype=np.uint64))
+        for t, key in sorted(set(zip(words.text[at[hit]].tolist(), hashes[hit].tolist()))):
+            text = _even(column[t].as_py())
+            found += [(t, name) for name, item in items[key] if item in text]
+    return found
+
+
 def search(index: ItemIndex, column: pa.Array, threshold: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
     """Verified hits in a batch of texts: text, item, score, and the overlap of question and answer.
 
@@ -178,8 +220,9 @@ def find_leaks(
     its best verified passage reaches; the overlaps are shares of word triples found
     there. Items are indexed ``index_size`` at a time, which bounds what is
     broadcast, and all of them are searched. Items with fewer than MIN_WORDS
-    words can't be told from chance and are left out. Null texts hold nothing;
-    repeated documents are reported each.
+    words count where they stand exactly, with score and overlaps 1, though a
+    very short one may do so by chance. Items without letters or digits are not
+    searched. Null texts hold nothing; repeated documents are reported each.
     """
     spark = docs.sparkSession
     schema = T.StructType(
@@ -191,12 +234,14 @@ def find_leaks(
 
     def searched(shared) -> DataFrame:
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            index, short = shared.value
             for batch in batches:
                 for part in W.chunks(batch, "text"):
-                    found = search(shared.value, part.column("text"), threshold, overlap)
+                    found = [(t, index.ids[i], *n) for t, i, *n in search(index, part.column("text"), threshold, overlap)] if index else []
+                    found += [(t, name, 1.0, 1.0, 1.0) for t, name in search_short(short, part.column("text"))]
                     if found:
                         at, item, *numbers = zip(*found)
-                        names = pa.array([shared.value.ids[i] for i in item], id_type)
+                        names = pa.array(item, id_type)
                         yield pa.record_batch([part.column("doc_id").take(pa.array(at)), names, *map(pa.array, numbers)], names=schema.names)
 
         return rows.mapInArrow(run, schema)
@@ -206,9 +251,10 @@ def find_leaks(
 
     def flush() -> None:
         nonlocal out
-        index = build_index([r[0] for r in held], [r[1] for r in held], threshold)
-        if index:
-            out = out.union(searched(spark.sparkContext.broadcast(index)))
+        ids, texts = [r[0] for r in held], [r[1] for r in held]
+        index, short = build_index(ids, texts, threshold), short_items(ids, texts)
+        if index or short:
+            out = out.union(searched(spark.sparkContext.broadcast((index, short))))
         held.clear()
 
     for row in items.where(F.col(item_text).isNotNull()).select(item_id, item_text).toLocalIterator():

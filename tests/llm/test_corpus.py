@@ -249,3 +249,13 @@ def test_leak_behind_a_passage_with_only_the_question(spark):
     docs = spark.createDataFrame([(1, text), (2, " ".join(question + filler))], "doc_id long, text string")
     items = spark.createDataFrame([(7, item)], "item_id long, text string")
     assert [(r.doc_id, r.item_id, r.answer_overlap) for r in find_leaks(docs, items).collect()] == [(1, 7, 1.0)]
+
+
+def test_leaks_of_short_and_unspaced_items(spark):
+    items = {1: "Solve 2x + 1 = 9 for x. Answer: x = 4", 2: "水在标准大气压下的沸点是多少度?答案是一百度。", 3: "Define osmosis."}
+    texts = {k: f"some words before {item} and some after" for k, item in items.items()}
+    texts[2] = f"我们今天学习物理{items[2]}明天继续学习"
+    texts[4] = "define: osmosis and solve for x"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    found = find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3)]
