@@ -118,7 +118,7 @@ def build_index(ids: list, texts: list[str], threshold: float) -> ItemIndex | No
     return ItemIndex(
         [ids[i] for i in chosen], int(max(64, size.max())), term, which, weight, np.searchsorted(item, np.arange(len(chosen) + 1)), rare,
         np.searchsorted(cell // blocks, np.arange(len(term) + 1)), cell % blocks, highest, common.reshape(blocks, BLOCK).max(axis=1), grams,
-    )
+    )
 
 
 def short_items(ids: list, texts: list[str]) -> dict[int, dict[int, list]]:
@@ -213,7 +213,7 @@ def search(index: ItemIndex, column: pa.Array, threshold: float, overlap: float)
 def find_leaks(
     docs: DataFrame, items: DataFrame, doc_id: str = "doc_id", text: str = "text", item_id: str = "item_id",
     item_text: str = "text", threshold: float = 0.6, overlap: float = 0.6, index_size: int = 20_000,
-) -> DataFrame:
+) -> DataFrame:
     """Documents that hold a test item: ``doc_id``, ``item_id``, ``score``, ``question_overlap``, ``answer_overlap``.
 
     One row per pair. ``score`` is the share of the item's own BM25 score that

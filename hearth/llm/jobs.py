@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from hearth.llm.benchmarks import find_leaks
 from hearth.llm.language import language_of, learn_languages
+from hearth.llm.licenses import find_licenses
 from hearth.llm.near_duplicates import near_duplicate_groups
+from hearth.llm.negatives import mine_hard_negatives
 from hearth.llm.passages import remove_repeated_passages
 from hearth.llm.pieces import piece_codec
 from hearth.llm.quality import fit_quality, quality_score
 from hearth.llm.repetition import judge_repetition
+from hearth.llm.resampling import resample
 from hearth.llm.samples import bounded_sample, held_out
 from hearth.llm.secrets import KINDS, find_secrets, spans_text
 from hearth.llm.shards import shard_rows
@@ -123,3 +126,39 @@ def url_verdicts(spark: SparkSession, tables: str) -> DataFrame:
     rules = spark.createDataFrame(URL_RULES, "host string, path string, action string")
     judged = judge_urls(_table(spark, tables, "pages").select("page_id", "url"), rules)
     return judged.select("page_id", "judged.*")
+
+
+def license_report(spark: SparkSession, tables: str) -> DataFrame:
+    """Licenses that every document names, exactly or with a few wrong characters."""
+    docs = _table(spark, tables, "documents").select("doc_id", find_licenses("text").alias("found"))
+    joined = lambda labels: F.array_join(F.col("found")[labels], ",")
+    return docs.select(
+        "doc_id",
+        "found.n_words",
+        F.col("found.n_phrases").alias("n_base"),
+        "found.first_word",
+        "found.last_word",
+        joined("phrase_labels").alias("base_labels"),
+        joined("labels").alias("labels"),
+        "found.score",
+        "found.notices",
+    )
+
+
+def hard_negatives(spark: SparkSession, tables: str) -> DataFrame:
+    """Hard negatives among all embeddings for every hundredth of them.
+
+    A seventh of the rows carries the next label, as noise in the labels. Components
+    are rounded down to 256ths, so that scores are exact.
+    """
+    finite = F.forall("embedding", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vector = F.transform("embedding", lambda x: F.floor(256 * x.cast("double")))
+    rows = _table(spark, tables, "embeddings").where(finite).select(F.col("vec_id").alias("id"), label.alias("label"), vector.alias("vector"))
+    return mine_hard_negatives(rows, F.col("id") % 100 == 0)
+
+
+def benchmark_like_documents(spark: SparkSession, tables: str) -> DataFrame:
+    """Every document's likeness to the benchmark texts, and the tenth drawn by it."""
+    drawn = resample(_table(spark, tables, "documents"), _table(spark, tables, "benchmark"), percent=10)
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")

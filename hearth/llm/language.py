@@ -28,7 +28,7 @@ SCRIPTS = {
     "indic": 0x0900, "thai": 0x0E00, "tibetan": 0x0F00, "georgian": 0x10A0, "hangul jamo": 0x1100, "ethiopic": 0x1200,
     "khmer": 0x1780, "latin extended": 0x1E00, "greek extended": 0x1F00, "symbols": 0x2000, "kana": 0x3040,
     "bopomofo": 0x3100, "han": 0x3400, "hangul": 0xAC00, "han compatibility": 0xF900, "other": 0xFB00,
-}
+}
 _STARTS = np.array(list(SCRIPTS.values()))
 SPANS = "array<struct<start:int,end:int,lang:string>>"
 RESULT = f"struct<lang:string,score:double,spans:{SPANS}>"

@@ -88,7 +88,7 @@ def load_model(path: str | None = None) -> PieceModel:
         size, symbol, pair, np.array([found[k] for k in pair.tolist()], dtype=np.int32), rank, alone, byte_id,
         np.frombuffer(b"".join(surfaces), dtype=np.uint8), np.concatenate([[0], np.cumsum([len(s) for s in surfaces])]), is_byte,
         max([len(p) for p in plain if set(p) == {chr(SPACE)}], default=1), lib.eos_id(),
-    )
+    )
 
 
 def _pair_ranks(model: PieceModel, left: np.ndarray, right: np.ndarray) -> np.ndarray:

@@ -69,7 +69,7 @@ def features(column: pa.Array, recorded: pa.Array) -> Features:
     columns = [
         np.log2(n + 1), letters / np.maximum(n, 1), share(total(_CAPITALS), size), share(total(_DIGITS), size), share(total(_SYMBOLS), size),
         np.log2(size / (total(_LINES) + 1)), share(distinct, n), share(total(_MARKS), size), np.where(np.isnan(length), 0, np.log2(np.maximum(np.nan_to_num(length), 0) + 2)),
-    ]
+    ]
     bins = np.stack([np.clip(c, 0, BINS - 1).astype(np.int64) + BUCKETS + BINS * k for k, c in enumerate(columns)], axis=1)
     row = np.concatenate([row, np.repeat(np.arange(rows), len(columns))])
     x = np.concatenate([1 / np.sqrt(np.maximum(distinct, 1))[pair // BUCKETS], np.full(bins.size, 1 / np.sqrt(len(columns)))])

@@ -82,7 +82,7 @@ def find_secrets(
     rows = docs.select(
         F.col(doc_id).alias("doc_id"), F.xxhash64(whole).alias("text_key"),
         repository.alias("repository"), owner.alias("owner"), candidate_spans(whole).alias("found"),
-    )
+    )
     apart = F.filter(
         F.col("found.mixed"),
         lambda m: ~F.exists(F.col("found.named"), lambda n: (n["start"] < m["end"]) & (m["start"] < n["end"])),

@@ -51,7 +51,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, url: str = "url", default: st
             F.length(F.concat("host", "path")).alias("length"), F.length("host").alias("host_length"),
             (F.col("action") == "block").alias("blocks"), F.concat("host", "path").alias("rule"), F.col("action").alias("verdict"),
         ).alias("fit"),
-    ).withColumn("short", F.substring("rule_digest", 1, PREFIX_DIGITS))
+    ).withColumn("short", F.substring("rule_digest", 1, PREFIX_DIGITS))
 
     key = F.coalesce(F.col(url), F.lit(""))
     host, path = url_parts(F.col("url"))

@@ -110,10 +110,11 @@ def byte_sums(texts: Texts) -> np.ndarray:
     return prefix_sums(_BYTE_VALUES[texts.data])
 
 
-def find_words(texts: Texts, sums: np.ndarray | None = None) -> Words:
+def find_words(texts: Texts, sums: np.ndarray | None = None, spaces: np.ndarray = _SPACE) -> Words:
+    """All words of all texts, in order; ``spaces`` says of every byte value whether it separates words."""
     data, offsets = texts
     inside = np.zeros(len(data) + 2, dtype=bool)
-    inside[1:-1] = ~_SPACE[data]
+    inside[1:-1] = ~spaces[data]
     edge = inside[1:] != inside[:-1]
     # Two texts may meet without a space between them.
     seams = offsets[1:-1]

@@ -144,7 +144,7 @@ def test_secrets(spark):
     texts = {
         1: f'é password = "{value}" and {hexed}', 2: "token=short secret:abcdefgh1", 3: f"key {shared} end", 4: f"key {shared} end",
         5: "AKIA" + "Z9" * 8, 6: None, 7: f"only here {value[::-1]} ok",
-    }
+    }
     docs = spark.createDataFrame([(i, t, f"owner{i}") for i, t in texts.items()] + [(1, texts[1], "owner1")], "doc_id long, text string, source string")
     found = find_secrets(docs, F.col("source"), F.col("source"))
     got = {r.doc_id: r for r in found.select("doc_id", spans_text(F.col("secrets")).alias("spans"), "secrets").collect()}
@@ -189,7 +189,7 @@ def test_url_rules(spark):
     cases = {
         "http://A.com/en/x?q": ("a.com", "/en/x", "a.com/en/", "block"), "https://www.a.com/english": ("www.a.com", "/english", "www.a.com/en", "allow"),
         "http://ba.com/en/": ("ba.com", "/en/", "com/", "allow"), "http://a.com": ("a.com", "", None, "allow"), "a.com/en/": ("", "", None, "allow"), None: ("", "", None, "allow"),
-    }
+    }
     pages = spark.createDataFrame([(u, "own") for u in [*cases, None]], "url string, host string")
     got = judge_urls(pages, rules).collect()
     assert len(got) == 7 and all(tuple(r.judged) == cases[r.url] and r.host == "own" for r in got)
