@@ -49,13 +49,13 @@ def test_area_forecasts_lie_on_the_line_through_the_records(spark):
     rows = [
         ("A", "x", 2020, 100.0), ("A", "x", 2021, 200.0), ("A", "x", 2021, 200.0), ("A", "x", None, 9.0),
         ("A", None, 2019, 50.0), ("A", None, 2019, 70.0), ("B", "x", 2022, 10.0),
-    ]
+    ]
     gold = spark.createDataFrame(rows, "province string, name string, year long, average_price double")
     got = {(r.province, r.name, r.year): r for r in model.price_forecast_by_area(gold, horizon=2).collect()}
     prices = {
         ("A", "x", 2023): 400.0, ("A", "x", 2024): 500.0, ("A", None, 2023): 60.0, ("A", None, 2024): 60.0,
         ("B", "x", 2023): 10.0, ("B", "x", 2024): 10.0,
-    }
+    }
     assert {k: r.forecast_price for k, r in got.items()} == pytest.approx(prices)
     area = got["A", "x", 2023]
     assert (area.records, area.first_year, area.last_year) == (3, 2020, 2021)
