@@ -98,9 +98,11 @@ def interaction_terms(df: DataFrame) -> DataFrame:
     )
 
 
-def model_frame(gold: DataFrame, keyed: bool = False) -> DataFrame:
+def model_frame(gold: DataFrame, keyed: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Widens gold: one row per gold row x scaled component x facility.
 
+    ``carry`` names further columns of ``gold`` to keep, in front.
+
     Empty facilities give no rows. With ``keyed``, adds ``record_id`` (a
     content hash of the gold row, equal on all its copies), ``component`` and
     ``facility_pos`` (1-based positions), so copies can be told apart.
@@ -119,4 +121,23 @@ def model_frame(gold: DataFrame, keyed: bool = False) -> DataFrame:
     df = explode_facilities(df, "facility_pos" if keyed else None)
     df = interaction_terms(df)
     cols = (["record_id", "component", "facility_pos"] if keyed else []) + MODEL_FRAME_COLUMNS
-    return df.select(*cols)
+    return df.select(*carry, *cols)
+
+
+def landed_record_features(areas: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """One row per yearly record of landed areas, with the model's features from its own values.
+
+    They follow the rules of the model frame; a missing facility list counts as one
+    facility. ``keep`` names columns of ``areas`` to keep; ``record_pos`` is the record's place.
+    """
+    records = areas.select("*", F.posexplode("housing_data").alias("_pos", "_record")).select(
+        *keep, (F.col("_pos") + 1).alias("record_pos"), "_record.*", "latitude", "longitude", "population",
+        *[F.col("tax_rate")[t].alias(t) for t in ("GST", "HST", "PST")], population_density("population", "area_size_km2").alias("population_density"),
+    )
+    return records.withColumns(
+        {
+            "total_tax_rate": total_tax_rate("GST", "HST", "PST"),
+            "facility_count": F.when(F.col("facilities").isNull(), 1).otherwise(facility_count("facilities")),
+            "rooms_latitude_interaction": F.col("rooms") * F.col("latitude"),
+        }
+    )

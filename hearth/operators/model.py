@@ -9,12 +9,14 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark import StorageLevel
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hearth.operators.joins import join_on_keys
@@ -107,6 +109,17 @@ def predict_prices(model: PipelineModel, rows: DataFrame, features: Sequence[str
     return model.transform(complete_rows(rows, features)).select(*outputs)
 
 
+def score_prices(model: PipelineModel, rows: DataFrame, features: Sequence[str], into: str = "predicted_price") -> DataFrame:
+    """Adds the model's price to every row; null where a feature is null.
+
+    The features come second, so columns of ``rows`` keep their values and nulls.
+    """
+    complete = reduce(and_, [F.col(f).isNotNull() for f in features])
+    filled = [F.coalesce(F.col(f).cast("double"), F.lit(0.0)).alias(f) for f in features]
+    scored = model.transform(rows.select(F.struct("*").alias("_row"), complete.alias("_complete"), *filled))
+    return scored.select("_row.*", F.when(F.col("_complete"), F.col("prediction")).alias(into))
+
+
 def price_pipeline(features: Sequence[str], label: str = LABEL, settings: dict | None = None) -> Pipeline:
     params = dict(GBT_SETTINGS, **(settings or {}))
     assembler = VectorAssembler(inputCols=list(features), outputCol="features")
@@ -235,3 +248,34 @@ def price_forecast_by_area(gold: DataFrame, horizon: int = 3) -> DataFrame:
     ahead = lines.withColumn("year", F.explode(F.transform(F.sequence(F.lit(1), F.lit(horizon)), lambda k: last + k)))
     price = F.col("_mid_price") + F.col("_slope") * (F.col("year") - F.col("_mid_year"))
     return ahead.select("province", "name", "year", "records", "first_year", "last_year", price.alias("forecast_price"))
+
+
+def backtest_area_forecasts(gold: DataFrame) -> DataFrame:
+    """How far area forecasts would have missed each year's known prices, had they been made the year before.
+
+    For every area and year, the line of ``price_forecast_by_area`` is fitted to the
+    area's earlier years only, from running sums, and read off at the year. Returned per
+    province and year: the areas compared, the mean absolute error against their mean
+    price, and that of repeating the area's last known yearly mean.
+    """
+    area = Window.partitionBy("province", "name")
+    known = gold.where(F.col("year").isNotNull() & F.col(LABEL).isNotNull())
+    # Years since 2000 keep the sums of squares small, and so exact.
+    x, y = F.col("year") - 2000, F.col(LABEL)
+    sums = {"n": F.count(y), "sx": F.sum(x), "sy": F.sum(y), "sxx": F.sum(x * x), "sxy": F.sum(x * y)}
+    yearly = known.groupBy("province", "name", "year").agg(*[v.alias(k) for k, v in sums.items()])
+    earlier = area.orderBy("year").rowsBetween(Window.unboundedPreceding, -1)
+    mean = F.col("sy") / F.col("n")
+    past = yearly.select(
+        "province", "year", x.alias("x"), mean.alias("actual"), F.lag(mean).over(area.orderBy("year")).alias("naive"),
+        *[F.sum(k).over(earlier).alias(k) for k in sums],
+    ).where("n > 0")
+    n, sx, sy = F.col("n"), F.col("sx"), F.col("sy")
+    spread = n * F.col("sxx") - sx * sx
+    slope = F.when(spread > 0, (n * F.col("sxy") - sx * sy) / spread).otherwise(0.0)
+    missed = past.withColumn("forecast", sy / n + slope * (F.col("x") - sx / n))
+    return missed.groupBy("province", F.col("year").cast("long").alias("year")).agg(
+        F.count(F.lit(1)).alias("areas"),
+        F.avg(F.abs(F.col("forecast") - F.col("actual"))).alias("mean_abs_error"),
+        F.avg(F.abs(F.col("naive") - F.col("actual"))).alias("naive_mean_abs_error"),
+    )

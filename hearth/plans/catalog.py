@@ -16,11 +16,12 @@ import hashlib
 from collections.abc import Sequence
 
 from pyspark import StorageLevel
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from hearth.operators import cleaning, documents, features, lookup, model, nested, reports, standards, synthetic
+from hearth.operators import cleaning, documents, features, lookup, model, nested, pages, reports, standards, synthetic
 from hearth.plans import merges, pipelines
 from hearth.plans.layers import LayerStore
 from hearth.schemas import DOCUMENT, GOLD, SILVER
@@ -461,61 +462,70 @@ def page_request_validation(spark: SparkSession, root: str) -> DataFrame:
     return lookup.validate_requests(read_table(spark, root, "page_requests"))
 
 
-def _dataset_sizes(spark: SparkSession, root: str) -> DataFrame:
-    hl = layers(spark, root)
-    gold = hl.gold()
-    fanout = gold.agg(F.sum(F.lit(reports.COMPONENTS) * F.size("facilities")).cast("long")).first()[0] or 0
-    sizes = [
-        ("flattened_housing", int(fanout)),
-        ("affordability_by_region", reports.affordability_by_region(gold).count()),
-        ("regional_housing_characteristics", reports.regional_characteristics(gold).count()),
-        ("advanced_predictions", advanced_predictions_rows(spark, root)),
-    ]
-    return spark.createDataFrame(sizes, "dataset string, total_rows bigint")
+def _dataset_sizes(facility_counts: DataFrame, small: dict[str, DataFrame]) -> DataFrame:
+    whole = F.coalesce(F.sum("rows"), F.lit(0)).cast("long")
+    sizes = facility_counts.select(F.lit("flattened_housing").alias("dataset"), whole.alias("total_rows"))
+    for name, rows in small.items():
+        sizes = sizes.union(rows.select(F.lit(name), F.count(F.lit(1))))
+    return sizes
 
 
-def serve_page_requests(spark: SparkSession, root: str) -> DataFrame:
-    """Status, matching rows and page rows of every logged request; each ok page is written."""
+def _answer_requests(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
+    """Answers the whole request log; stores and returns one row per request and one per returned record."""
+    folder = _out(spark, root, "served", ["bronze_documents", "page_requests"])
+
+    def keep(name: str, rows: DataFrame) -> DataFrame:
+        rows.write.mode("overwrite").parquet(f"{folder}/{name}")
+        return spark.read.schema(rows.schema).parquet(f"{folder}/{name}")
+
     requests = read_table(spark, root, "page_requests")
-    out = lookup.serve_requests(requests, _dataset_sizes(spark, root), facility_row_counts(layers(spark, root).gold()))
-    path = _out(spark, root, "served_requests")
-    out.write.mode("overwrite").parquet(path)
-    served = spark.read.parquet(path)
-    write_served_pages(spark, root, requests, served, _out(spark, root, "served_pages"))
-    return served
+    gold = layers(spark, root).gold()
+    small = _small_datasets(spark, root, gold)
+    placed = keep("gold_in_page_order", pages.in_page_order(gold))
+    sizes = keep("range_sizes", pages.range_sizes(placed))
+    counts = sizes.groupBy("facility").agg(F.sum("rows").alias("rows"))
+    matches = keep("matches", lookup.match_patterns(requests, counts))
+    answers = keep("requests", lookup.serve_requests(requests, _dataset_sizes(counts, small), counts, matches))
+    detail = answers.join(requests.select("request_id", "route", "dataset", "facility"), "request_id")
+    return answers, keep("rows", pages.served_rows(detail, matches, placed, sizes, small))
 
 
-def facility_row_counts(gold: DataFrame) -> DataFrame:
-    """Rows of the flattened dataset per facility term, computed on gold.
+def serve_page_requests(spark: SparkSession, root: str) -> DataFrame:
+    """Status, matching rows and page rows of every logged request; the records of each page are stored."""
+    return _answer_requests(spark, root)[0]
 
-    Every facility element of a gold row becomes one flattened row per scaled
-    component, so the counts need the facility explode only.
-    """
-    terms = gold.where(F.size("features_normalized") > 0).select(
-        F.size("features_normalized").alias("_k"), F.explode("facilities").alias("facility")
-    )
-    return terms.groupBy("facility").agg(F.sum("_k").cast("long").alias("rows"))
 
+def served_page_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The records that every servable request of the log gets back, in page order."""
+    return _answer_requests(spark, root)[1]
 
-def _served_datasets(spark: SparkSession, root: str) -> dict[str, DataFrame | None]:
-    gold = layers(spark, root).gold()
-    stored = _out(spark, root, "advanced_predictions")
+
+def _small_datasets(spark: SparkSession, root: str, gold: DataFrame) -> dict[str, DataFrame]:
+    """The served datasets besides flattened_housing; the price model runs first if it never did."""
     return {
-        "flattened_housing": nested.keep_columns(layers(spark, root).model_frame(), lookup.FLATTENED_WHITELIST),
         "affordability_by_region": reports.affordability_by_region(gold),
         "regional_housing_characteristics": reports.regional_characteristics(gold),
-        "advanced_predictions": spark.read.parquet(stored) if path_exists(spark, stored) else None,
+        "advanced_predictions": advanced_predictions(spark, root),
     }
 
 
 def fetch_dataset(spark: SparkSession, root: str, name: str, page: int = 1, limit: int = 100) -> DataFrame:
     """One page of a served dataset, ordered by all of its served columns."""
-    if name not in lookup.DATASETS:
+    if name == "flattened_housing":
+        return flattened_housing_page(spark, root, page, limit)
+    if name == "advanced_predictions":
+        return lookup.paginate(advanced_predictions(spark, root), page, limit)
+    gold = layers(spark, root).gold()
+    report = {"affordability_by_region": reports.affordability_by_region, "regional_housing_characteristics": reports.regional_characteristics}
+    if name not in report:
         raise ValueError(f"unknown dataset {name!r}")
-    rows = _served_datasets(spark, root).get(name)
-    if rows is None:
-        rows = advanced_predictions(spark, root)
-    return lookup.paginate(rows, page, limit)
+    return lookup.paginate(report[name](gold), page, limit)
+
+
+def advanced_predictions_page(spark: SparkSession, root: str, page: int = 1, limit: int = 100) -> DataFrame:
+    """One page of the stored price predictions; the model runs first if it never did."""
+    lookup.check_paging(page, limit)
+    return fetch_dataset(spark, root, "advanced_predictions", page, limit)
 
 
 def affordability_by_region_page(spark: SparkSession, root: str, page: int = 1, limit: int = 100) -> DataFrame:
@@ -528,43 +538,6 @@ def regional_housing_characteristics_page(spark: SparkSession, root: str, page:
     return fetch_dataset(spark, root, "regional_housing_characteristics", page, limit)
 
 
-def write_served_pages(spark: SparkSession, root: str, requests: DataFrame, served: DataFrame, folder: str) -> None:
-    """Writes (request_id, position, record) for every row of every ok page, in bulk.
-
-    Each dataset is ranked once up to the deepest row any page returns, and
-    each distinct search pattern likewise; request positions are then joined
-    to the ranked rows. Pages of the model predictions are written only once
-    the model's output is stored.
-    """
-    detail = served.join(requests.select("request_id", "route", "dataset", "facility"), "request_id")
-    wanted = lookup.request_positions(detail).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        depth = wanted.groupBy("route", "dataset", "facility").agg(F.max("position").alias("d")).collect()
-        datasets = _served_datasets(spark, root)
-        parts = []
-        for name in sorted({r["dataset"] for r in depth if r["route"] == "dataset"}):
-            rows = datasets.get(name)
-            if rows is None:
-                continue
-            d = max(int(r["d"]) for r in depth if r["route"] == "dataset" and r["dataset"] == name)
-            ranked = lookup.top_positions(rows, d)
-            mine = wanted.where((F.col("route") == "dataset") & (F.col("dataset") == name))
-            parts.append(mine.join(ranked, "position").select("request_id", "position", "record"))
-        search_depths = {r["facility"]: int(r["d"]) for r in depth if r["route"] == "search"}
-        if search_depths:
-            searches = wanted.where(F.col("route") == "search")
-            for ranked_path in lookup.search_positions(layers(spark, root).model_frame(), search_depths, folder + "_search"):
-                ranked = spark.read.parquet(ranked_path)
-                cond = (searches["facility"] == ranked["pattern"]) & (searches["position"] == ranked["position"])
-                parts.append(searches.join(ranked, cond).select("request_id", searches["position"], "record"))
-        pages = spark.createDataFrame([], "request_id bigint, position bigint, record string")
-        for part in parts:
-            pages = pages.unionByName(part)
-        pages.write.mode("overwrite").parquet(folder)
-    finally:
-        wanted.unpersist()
-
-
 # ---------------------------------------------------------------- models
 
 
@@ -578,9 +551,10 @@ def random_train_test_split(spark: SparkSession, root: str, seed: int = 123) ->
     return model.random_split(layers(spark, root).model_frame(), seed)
 
 
-def _train(spark: SparkSession, root: str, name: str, split: DataFrame, features, outputs) -> DataFrame:
-    fitted = model.fit_price_model(split, features, outputs)
+def _train(spark: SparkSession, root: str, name: str, split: DataFrame, columns, outputs) -> DataFrame:
+    fitted = model.fit_price_model(split, columns, outputs)
     path = _out(spark, root, name)
+    fitted.model.write().overwrite().save(f"{path}_model")
     fitted.predictions.write.mode("overwrite").parquet(path)
     predictions = spark.read.parquet(path)
     model.regression_metrics(predictions).coalesce(1).write.mode("overwrite").parquet(path + "_metrics")
@@ -604,26 +578,13 @@ def price_model_extended(spark: SparkSession, root: str) -> DataFrame:
 
 
 def advanced_predictions(spark: SparkSession, root: str) -> DataFrame:
-    """The stored extended-model predictions, trained first when absent."""
+    """The stored extended-model predictions, trained first when absent or not written to the end."""
     path = _out(spark, root, "advanced_predictions")
-    if path_exists(spark, path):
+    if path_exists(spark, f"{path}/_SUCCESS"):
         return spark.read.parquet(path)
     return price_model_extended(spark, root)
 
 
-def advanced_predictions_rows(spark: SparkSession, root: str) -> int:
-    """Rows of the advanced_predictions dataset: the stored output's, or the rows it scores.
-
-    The split is a deterministic hash and scoring keeps every complete test
-    row, so the count is known without training when nothing is stored yet.
-    """
-    path = _out(spark, root, "advanced_predictions")
-    if path_exists(spark, path):
-        return spark.read.parquet(path).count()
-    split = model.random_split(layers(spark, root).model_frame())
-    return model.complete_rows(split, model.EXTENDED_FEATURES).where(F.col("side") == "test").count()
-
-
 def price_model_leak_free(spark: SparkSession, root: str) -> DataFrame:
     """Boosted trees without label-derived features, split by record."""
     split = model.keyed_split(layers(spark, root).model_frame())
@@ -631,6 +592,26 @@ def price_model_leak_free(spark: SparkSession, root: str) -> DataFrame:
     return _train(spark, root, "leak_free_predictions", split, model.LEAK_FREE_FEATURES, outputs)
 
 
+def leak_free_model(spark: SparkSession, root: str) -> PipelineModel:
+    """The stored leak-free price model of this input; it is fitted only if it never was."""
+    path = _out(spark, root, "leak_free_predictions")
+    # Predictions are written after the model, so they tell that it is complete.
+    if not path_exists(spark, f"{path}/_SUCCESS"):
+        price_model_leak_free(spark, root)
+    return PipelineModel.load(f"{path}_model")
+
+
+def score_landed_prices(spark: SparkSession, root: str) -> DataFrame:
+    """Price estimates for every newly landed housing record, by the stored leak-free model; stored beside gold."""
+    keys = ["file_name", "doc_index", "area_pos"]
+    records = features.landed_record_features(ingest_landed_files_incremental(spark, root), [*keys, "province", "name"])
+    scored = model.score_prices(leak_free_model(spark, root), records, model.LEAK_FREE_FEATURES)
+    scored = scored.select(*keys, "record_pos", "province", "name", "year", "average_price", "predicted_price")
+    path = _out(spark, root, "landed_price_estimates", ["bronze_documents", "landed_files"])
+    scored.write.mode("overwrite").parquet(path)
+    return spark.read.schema(scored.schema).parquet(path)
+
+
 def mean_baseline_metrics(spark: SparkSession, root: str) -> DataFrame:
     """RMSE and R2 of predicting each model-frame row by its province mean."""
     gold = layers(spark, root).gold()
@@ -650,6 +631,11 @@ def price_forecast_by_area(spark: SparkSession, root: str, horizon: int = 3) ->
     return spark.read.schema(forecast.schema).parquet(path)
 
 
+def price_forecast_backtest(spark: SparkSession, root: str) -> DataFrame:
+    """Per province and year, how far area forecasts from earlier years miss the known prices."""
+    return model.backtest_area_forecasts(layers(spark, root).gold())
+
+
 # ---------------------------------------------------------------- streams
 
 
