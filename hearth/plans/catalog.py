@@ -690,6 +690,18 @@ def ingest_landed_files_incremental(spark: SparkSession, root: str) -> DataFrame
     return landed.document_rows(docs)
 
 
+def ingest_landing_folder(spark: SparkSession, folder: str, max_files: int | None = None) -> DataFrame:
+    """Lands every new raw file below ``folder`` into the bronze table of that folder; one row per area landed so far.
+
+    Run it on a schedule: each run lands what was added since the last one, and a
+    stopped run is taken up where it was. Lines that are no documents go to quarantine.
+    """
+    base = work_folder(spark, "streams", f"folder_{hashlib.sha1(folder.rstrip('/').encode()).hexdigest()[:16]}")
+    stream_jobs.stream_landing_folder(spark, folder, f"{base}/output", f"{base}/checkpoint", max_files)
+    docs = stream_jobs.read_or_empty(spark, f"{base}/output/bronze", landed_docs_schema()).drop("batch")
+    return landed.document_rows(docs)
+
+
 # ---------------------------------------------------------------- synthetic data
 
 

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 import pyarrow.parquet as pq
 
 from hearth.plans import reference_sql as sql
@@ -88,25 +91,32 @@ def test_incremental_landing_lands_each_name_once(spark, data_dir, tmp_path):
     assert as_multiset(got.collect()) == as_multiset(expected.select(*got.columns).collect())
 
 
-def test_raw_landing_folder_lands_each_file_once(spark, tmp_path):
+def test_landing_folder_lands_each_path_once(spark, tmp_path):
+    """Restarts, files dated long ago, rewritten files, and names that a URI escapes."""
+    from hearth.plans import catalog
+
     # Documents below are made up for the test.
-    landing = tmp_path / "landing" / "2024" / "01"
-    landing.mkdir(parents=True)
     good = '{"province": "P", "population": 10, "areas": [{"name": "A", "population": 2}]}'
-    (landing / "a.jsonl").write_text(good + "\n" + "#not json\n" + good + "\n")
-    (landing / "b.json").write_text("[" + good + ", 5]")
-    table, ckpt = str(tmp_path / "landed"), str(tmp_path / "ckpt")
-    jobs.stream_landing_folder(spark, str(tmp_path / "landing"), table, ckpt)
-    (landing / "c.jsonl").write_text(good)
-    jobs.stream_landing_folder(spark, str(tmp_path / "landing"), table, ckpt, max_files=1)
-    docs = spark.read.parquet(f"{table}/bronze").collect()
-    bad = spark.read.parquet(f"{table}/quarantine").collect()
-    names = sorted((r.file_name.rsplit("/", 1)[-1], r.doc_index) for r in docs)
-    assert names == [("a.jsonl", 1), ("a.jsonl", 3), ("b.json", 1), ("c.jsonl", 1)]
-    assert sorted((r.file_name.rsplit("/", 1)[-1], r.line_no, r.reason) for r in bad) == [
-        ("a.jsonl", 2, "malformed"),
-        ("b.json", 2, "malformed"),
-    ]
+    folder = tmp_path / "landing zone 50%"
+
+    def put(name: str, text: str, seconds: int) -> None:
+        (folder / name).parent.mkdir(parents=True, exist_ok=True)
+        (folder / name).write_text(text)
+        os.utime(folder / name, (seconds, seconds))
+
+    def landed(max_files: int | None = None) -> list[tuple]:
+        rows = catalog.ingest_landing_folder(spark, str(folder), max_files).collect()
+        return sorted((r.file_name, r.doc_index, r.arrived_at.replace(tzinfo=dt.timezone.utc).timestamp()) for r in rows)
+
+    put("2024/a b.jsonl", good + "\n#not json\n" + good + "\n", 1_700_000_000)
+    put("2024/c+d [1] 100%.json", "[" + good + ", 5]", 1_700_000_001)
+    put("empty.jsonl", "", 1_700_000_002)
+    first = [("2024/a b.jsonl", 1, 1_700_000_000), ("2024/a b.jsonl", 3, 1_700_000_000), ("2024/c+d [1] 100%.json", 1, 1_700_000_001)]
+    assert landed() == landed() == first
+    put("2024/a b.jsonl", good, 1_800_000_000)
+    put("2001/%20.jsonl", good, 1_000_000_000)
+    put("2024/copy.jsonl", good, 1_600_000_000)
+    assert landed(max_files=1) == [("2001/%20.jsonl", 1, 1_000_000_000), *first, ("2024/copy.jsonl", 1, 1_600_000_000)]
 
 
 def test_extraction_days_do_not_depend_on_the_session_time_zone(spark, data_dir, tmp_path):
