@@ -3,12 +3,13 @@
 Every window of 13 words is counted in a sketch: partitions send sparse pieces
 of it, which are merged slice by slice. A sketch only overestimates, so a window
 that it has seen once is unique for certain. A second pass sends only the other
-windows, and groups them exactly. No repeated window is lost.
+windows, and groups them by 96 bits of two independent hashes. No repeated window is lost.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -23,8 +24,10 @@ WINDOW = 13
 CELL_BITS = 29
 ROWS = 2
 SLICE_BITS = 22
-# Windows that a task holds before it sends them on.
+# Windows that a task holds before it sends them on: hashes alone in the first pass, and in
+# the second one, where the whole sketch takes memory too, windows that may repeat.
 HELD = 3_000_000
+HELD_CANDIDATES = 600_000
 
 
 def _cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:
@@ -44,15 +47,35 @@ def _unpack(data: bytes) -> np.ndarray:
     return np.cumsum(gaps, dtype=np.int64)[gaps < 255]
 
 
-def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.RecordBatch, np.ndarray, np.ndarray, np.ndarray]]:
-    """For each part of a batch: its rows, and the row, word position and hash of every window."""
+class Windows(NamedTuple):
+    """All windows of some rows: for each, its row, its first word and its hash."""
+
+    rows: pa.RecordBatch
+    texts: W.Texts
+    words: W.Words
+    owner: np.ndarray
+    at: np.ndarray
+    hashes: np.ndarray
+
+
+def _windows(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[Windows]:
     for batch in batches:
         for part in W.chunks(batch, "text"):
-            words = W.find_words(W.flat_texts(part.column("text")))
+            texts = W.flat_texts(part.column("text"))
+            words = W.find_words(texts)
             at, hashes = W.ngrams(words, size)
-            first = np.searchsorted(words.text, np.arange(part.num_rows))
-            owner = words.text[at]
-            yield part, owner, at - first[owner], hashes
+            yield Windows(part, texts, words, words.text[at], at, hashes)
+
+
+def lowest_of_equal(hashes: np.ndarray, checks: np.ndarray, ids: np.ndarray) -> np.ndarray:
+    """Marks the windows whose id is the smallest among those equal in both hashes."""
+    order = np.lexsort((ids, checks, hashes))
+    new = np.ones(len(order), dtype=bool)
+    new[1:] = (np.diff(hashes[order]) != 0) | (np.diff(checks[order]) != 0)
+    lowest = ids[order[new]][np.cumsum(new) - 1]
+    out = np.zeros(len(order), dtype=bool)
+    out[order] = ids[order] == lowest
+    return out
 
 
 def repeated_cells(texts: DataFrame, size: int = WINDOW, bits: int = CELL_BITS) -> dict[int, bytes]:
@@ -76,9 +99,9 @@ def repeated_cells(texts: DataFrame, size: int = WINDOW, bits: int = CELL_BITS)
             return pa.record_batch([pa.array(numbers, pa.int64()), *columns], names=["slice", "once", "more"])
 
         held, count = [], 0
-        for *_, hashes in _windows(batches, size):
-            held.append(hashes)
-            count += len(hashes)
+        for found in _windows(batches, size):
+            held.append(found.hashes)
+            count += len(found.hashes)
             if count >= HELD:
                 yield flush(held)
                 held, count = [], 0
@@ -118,49 +141,44 @@ def _bitmaps(slices: dict[int, bytes], bits: int) -> np.ndarray:
 
 
 def _candidates(rows: DataFrame, size: int, bits: int) -> DataFrame:
-    """Windows that may repeat: ``row_key``, ``at``, ``meet`` and ``doc_id``.
+    """Windows that may repeat: ``row_key``, ``at``, ``meet``, ``check`` and ``doc_id``.
 
     Of equal windows that one task holds, only those of its smallest document
-    need to ``meet`` the other tasks' at their hash. The rest repeat for
+    need to ``meet`` the other tasks' at their hashes. The rest repeat for
     certain; they have no ``doc_id`` and meet their own row.
     """
     shared = rows.sparkSession.sparkContext.broadcast(repeated_cells(rows.select("text"), size, bits))
 
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def flush(parts: list[tuple]) -> Iterator[pa.RecordBatch]:
-            hashes, ids, keys, at = (np.concatenate(x) for x in zip(*parts))
-            order = np.argsort(ids, kind="stable")
-            order = order[np.argsort(hashes[order], kind="stable")]
-            sorted_hashes, sorted_ids = hashes[order], ids[order]
-            first = np.flatnonzero(np.concatenate([[True], sorted_hashes[1:] != sorted_hashes[:-1]]))
-            lowest = np.repeat(sorted_ids[first], np.diff(np.append(first, len(order))))
-            open_ = np.zeros(len(order), dtype=bool)
-            open_[order] = sorted_ids == lowest
-            for k in range(0, len(order), 500_000):
-                s = slice(k, k + 500_000)
-                yield pa.record_batch(
-                    [pa.array(keys[s]), pa.array(at[s].astype(np.int32)), pa.array(np.where(open_[s], hashes[s].view(np.int64), keys[s])), pa.array(ids[s], mask=~open_[s])],
-                    names=["row_key", "at", "meet", "doc_id"],
-                )
+            hashes, checks, ids, keys, at = (np.concatenate(x) for x in zip(*parts))
+            open_ = lowest_of_equal(hashes, checks, ids)
+            meet, checks = np.where(open_, hashes.view(np.int64), keys), np.where(open_, checks, 0)
+            for k in range(0, len(keys), 200_000):
+                s = slice(k, k + 200_000)
+                columns = [pa.array(keys[s]), pa.array(at[s]), pa.array(meet[s]), pa.array(checks[s]), pa.array(ids[s], mask=~open_[s])]
+                yield pa.record_batch(columns, names=["row_key", "at", "meet", "check", "doc_id"])
 
         sketch = _bitmaps(shared.value, bits)
         held, count = [], 0
-        for part, owner, at, hashes in _windows(batches, size):
-            maybe = np.ones(len(hashes), dtype=bool)
+        for found in _windows(batches, size):
+            maybe = np.arange(len(found.hashes))
             for row in range(ROWS):
-                cells = _cells(hashes, row, bits)
-                maybe &= (sketch[row][(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0
-            owner = owner[maybe]
-            ids, keys = part.column("doc_id").to_numpy(), part.column("row_key").to_numpy()
-            held.append((hashes[maybe], ids[owner], keys[owner], at[maybe]))
+                cells = _cells(found.hashes[maybe], row, bits)
+                maybe = maybe[(sketch[row][(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+            owner, at = found.owner[maybe], found.at[maybe]
+            checks = (W.second_hashes(found.texts, found.words, at, size) >> np.uint64(32)).astype(np.uint32).view(np.int32)
+            ids, keys = found.rows.column("doc_id").to_numpy(), found.rows.column("row_key").to_numpy()
+            first = np.searchsorted(found.words.text, np.arange(found.rows.num_rows))
+            held.append((found.hashes[maybe], checks, ids[owner], keys[owner], (at - first[owner]).astype(np.int32)))
             count += len(owner)
-            if count >= HELD:
+            if count >= HELD_CANDIDATES:
                 yield from flush(held)
                 held, count = [], 0
         if count:
             yield from flush(held)
 
-    return rows.mapInArrow(pick, "row_key long, at int, meet long, doc_id long")
+    return rows.mapInArrow(pick, "row_key long, at int, meet long, check int, doc_id long")
 
 
 def remove_repeated_passages(
@@ -179,7 +197,7 @@ def remove_repeated_passages(
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), whole.alias("text"))
     rows = rows.select("id", F.coalesce("id", F.lit(last)).alias("doc_id"), F.xxhash64("id", "text").alias("row_key"), "text")
     found = _candidates(rows.select("doc_id", "row_key", "text"), size, bits)
-    found = found.withColumn("lowest", F.min("doc_id").over(Window.partitionBy("meet"))).where("doc_id is null or lowest < doc_id")
+    found = found.withColumn("lowest", F.min("doc_id").over(Window.partitionBy("meet", "check"))).where("doc_id is null or lowest < doc_id")
     starts = found.groupBy("row_key").agg(F.collect_set("at").alias("starts"))
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -22,6 +22,8 @@ CHUNK_BYTES = 2 << 20
 _BASE = 0x9E3779B97F4A7C15
 _BASE_INVERSE = pow(_BASE, -1, 1 << 64)
 _BYTE_VALUES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+# Another set of values gives hashes that are independent of the first ones.
+_OTHER_VALUES = np.random.default_rng(20240301).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _SPACE = np.zeros(256, dtype=bool)
 _SPACE[[9, 10, 11, 12, 13, 32]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
@@ -136,6 +138,14 @@ def ngrams(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
     return at, span_hashes(prefix_sums(words.hash), at, at + size)
 
 
+def second_hashes(texts: Texts, words: Words, at: np.ndarray, size: int) -> np.ndarray:
+    """Hashes of the n-grams that start at the words ``at``, independent of those of ``ngrams``."""
+    if not len(at):
+        return np.zeros(0, dtype=np.uint64)
+    again = span_hashes(prefix_sums(_OTHER_VALUES[texts.data]), words.start, words.end)
+    return span_hashes(prefix_sums(again), at, at + size)
+
+
 def first_of_each(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The first position of each distinct key, and for every key the number of its own."""
     order = np.argsort(keys, kind="stable")

@@ -11,6 +11,7 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -19,7 +20,7 @@ from hearth.llm.benchmarks import find_leaks
 from hearth.llm.components import connected_components
 from hearth.llm.language import language_of, learn_languages
 from hearth.llm.near_duplicates import near_duplicate_groups
-from hearth.llm.passages import remove_repeated_passages
+from hearth.llm.passages import lowest_of_equal, remove_repeated_passages
 from hearth.llm.pieces import piece_codec
 from hearth.llm.quality import fit_quality, quality_score
 from hearth.llm.repetition import judge_repetition
@@ -123,6 +124,12 @@ def test_repeated_passages_match_brute_force(docs, texts):
         assert row.kept_text == " ".join(w for j, w in enumerate(words) if j not in gone)
 
 
+def test_windows_with_the_same_hash_stay_apart():
+    """Three windows collide in the first hash; only the two that also agree in the second are equal."""
+    hashes, checks, ids = np.array([5, 5, 5, 9], np.uint64), np.array([1, 2, 1, 1], np.int32), np.array([3, 8, 4, 1])
+    assert lowest_of_equal(hashes, checks, ids).tolist() == [True, True, False, True]
+
+
 def test_pieces_equal_the_library(spark):
     import sentencepiece
 
