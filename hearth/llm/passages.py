@@ -24,9 +24,10 @@ WINDOW = 13
 CELL_BITS = 29
 ROWS = 2
 SLICE_BITS = 22
-# Windows that a task holds before it sends them on: hashes alone in the first pass, and in
-# the second one, where the whole sketch takes memory too, windows that may repeat.
+# Windows that a task holds: their hashes before it sends a piece of the sketch, their texts
+# while it looks them up in the sketch, and those that may repeat before it sends them on.
 HELD = 3_000_000
+LOOKED_UP = 500_000
 HELD_CANDIDATES = 600_000
 
 
@@ -131,13 +132,46 @@ def repeated_cells(texts: DataFrame, size: int = WINDOW, bits: int = CELL_BITS)
     return {k: more for k, more in merged.toLocalIterator()}
 
 
-def _bitmaps(slices: dict[int, bytes], bits: int) -> np.ndarray:
-    """The whole sketch, one row after the other; slices that no window hit are empty."""
-    out = np.zeros(ROWS << (bits - 3), dtype=np.uint8)
-    width = 1 << (min(SLICE_BITS, bits) - 3)
-    for k, packed in slices.items():
-        out[k * width : (k + 1) * width] = np.frombuffer(zstandard.decompress(packed), np.uint8)
-    return out.reshape(ROWS, -1)
+def _hit_again(slices: dict[int, bytes], hashes: np.ndarray, bits: int) -> np.ndarray:
+    """Which hashes fall, in every row of the sketch, into cells that were hit twice or more.
+
+    Hashes are looked up in order, so that only one slice is unpacked at a time.
+    """
+    slice_bits = min(SLICE_BITS, bits)
+    left = np.arange(len(hashes))
+    for row in range(ROWS):
+        cells = _cells(hashes[left], row, bits)
+        order = np.argsort(cells)
+        cells, hit = cells[order], np.zeros(len(order), dtype=bool)
+        cuts = np.searchsorted(cells, np.arange((1 << (bits - slice_bits)) + 1, dtype=np.uint64) << np.uint64(slice_bits))
+        for k, (first, last) in enumerate(zip(cuts, cuts[1:])):
+            packed = slices.get((row << (bits - slice_bits)) + k)
+            if packed and last > first:
+                marks = np.frombuffer(zstandard.decompress(packed), np.uint8)
+                inside = cells[first:last] & np.uint64((1 << slice_bits) - 1)
+                hit[first:last] = marks[(inside >> np.uint64(3)).astype(np.int64)] >> (inside & np.uint64(7)).astype(np.uint8) & 1
+        left = left[order[hit]]
+    return np.sort(left)
+
+
+def looked_up(windows: Iterator[Windows], slices: dict[int, bytes], bits: int) -> Iterator[tuple[Windows, np.ndarray]]:
+    """All parts, each with the numbers of its windows that may repeat. Several are looked up at once."""
+
+    def found(parts: list[Windows]) -> Iterator[tuple[Windows, np.ndarray]]:
+        maybe = _hit_again(slices, np.concatenate([p.hashes for p in parts]), bits)
+        starts = np.cumsum([0, *(len(p.hashes) for p in parts)])
+        for part, start, end in zip(parts, starts, starts[1:]):
+            yield part, maybe[slice(*np.searchsorted(maybe, [start, end]))] - start
+
+    parts, count = [], 0
+    for part in windows:
+        parts.append(part)
+        count += len(part.hashes)
+        if count >= LOOKED_UP:
+            yield from found(parts)
+            parts, count = [], 0
+    if parts:
+        yield from found(parts)
 
 
 def _candidates(rows: DataFrame, size: int, bits: int) -> DataFrame:
@@ -159,13 +193,8 @@ def _candidates(rows: DataFrame, size: int, bits: int) -> DataFrame:
                 columns = [pa.array(keys[s]), pa.array(at[s]), pa.array(meet[s]), pa.array(checks[s]), pa.array(ids[s], mask=~open_[s])]
                 yield pa.record_batch(columns, names=["row_key", "at", "meet", "check", "doc_id"])
 
-        sketch = _bitmaps(shared.value, bits)
         held, count = [], 0
-        for found in _windows(batches, size):
-            maybe = np.arange(len(found.hashes))
-            for row in range(ROWS):
-                cells = _cells(found.hashes[maybe], row, bits)
-                maybe = maybe[(sketch[row][(cells >> np.uint64(3)).astype(np.int64)] >> (cells & np.uint64(7)).astype(np.uint8)) & 1 > 0]
+        for found, maybe in looked_up(_windows(batches, size), shared.value, bits):
             owner, at = found.owner[maybe], found.at[maybe]
             checks = (W.second_hashes(found.texts, found.words, at, size) >> np.uint64(32)).astype(np.uint32).view(np.int32)
             ids, keys = found.rows.column("doc_id").to_numpy(), found.rows.column("row_key").to_numpy()
