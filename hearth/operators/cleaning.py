@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from hearth.functions.columns import LATITUDE_RANGE, LONGITUDE_RANGE, coordinates_invalid
@@ -27,20 +27,24 @@ def flag_invalid_coordinates(
     return df.withColumn(flag, coordinates_invalid("latitude", "longitude", lat_range, lon_range))
 
 
-def column_means(df: DataFrame, cols: Sequence[str], where: Column | None = None) -> dict[str, float | None]:
-    """Means of the given columns in one job, skipping nulls (optionally only where a condition holds)."""
+def column_means(df: DataFrame, cols: Sequence[str], where: Column | None = None, weight: Column | None = None) -> dict[str, float | None]:
+    """Means of the given columns in one job, skipping nulls (optionally only where a condition holds).
+
+    With ``weight``, a row counts that many times.
+    """
     aggs = []
     for c in cols:
         value = F.col(c) if where is None else F.when(where, F.col(c))
-        aggs.append(F.avg(value).alias(c))
+        mean = F.avg(value) if weight is None else F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+        aggs.append(mean.alias(c))
     row = df.agg(*aggs).first()
     return {c: row[c] for c in cols}
 
 
-def coordinate_means(df: DataFrame, valid_only: bool = False, flag: str = "invalid_coordinates") -> tuple:
+def coordinate_means(df: DataFrame, valid_only: bool = False, flag: str = "invalid_coordinates", weight: Column | None = None) -> tuple:
     """Mean latitude and longitude; with ``valid_only`` only over unflagged rows."""
     where = ~F.col(flag) if valid_only else None
-    means = column_means(df, ["latitude", "longitude"], where)
+    means = column_means(df, ["latitude", "longitude"], where, weight)
     return means["latitude"], means["longitude"]
 
 
@@ -129,18 +133,18 @@ def iqr_bounds(df: DataFrame, column: str, k: float = 1.5, relative_error: float
     return q1 - k * iqr, q3 + k * iqr
 
 
-def filter_between(df: DataFrame, column: str, bounds: tuple) -> DataFrame:
-    """Keeps rows with lo <= x <= hi; null values and missing bounds keep nothing."""
+def inside(column: str, bounds: tuple) -> Column:
+    """Whether lo <= x <= hi; null values and missing bounds are never inside."""
     lo, hi = bounds
     if lo is None or hi is None:
-        return df.where(F.lit(False))
+        return F.lit(False)
     x = F.col(column)
-    return df.where(x.isNotNull() & (x >= F.lit(lo)) & (x <= F.lit(hi)))
+    return x.isNotNull() & (x >= F.lit(lo)) & (x <= F.lit(hi))
 
 
 def remove_outliers(df: DataFrame, column: str, k: float = 1.5, relative_error: float = 0.0) -> DataFrame:
     """Keeps rows inside the interquartile fences of one column, in a single pass over the kept rows."""
-    return filter_between(df, column, iqr_bounds(df, column, k, relative_error))
+    return df.where(inside(column, iqr_bounds(df, column, k, relative_error)))
 
 
 def remove_outliers_chain(
@@ -148,17 +152,20 @@ def remove_outliers_chain(
     columns: Sequence[str] = ("average_price", "rooms", "area_size_m2"),
     k: float = 1.5,
     relative_error: float = 0.0,
-    checkpoint: bool = True,
+    observation: Observation | None = None,
 ) -> DataFrame:
-    """Applies remove_outliers column after column, each on the rows the last one kept.
+    """Applies the fences of one column after the other, each taken from the rows that the earlier ones kept.
 
-    The input is checkpointed once so every pass rescans stored rows rather
-    than recomputing the upstream shuffle.
+    Pass stored rows: finding a fence then reads only its own column and those of the
+    earlier fences. ``observation`` gets the number of rows kept by each column's fence,
+    from the first job that reads the result.
     """
-    out = df.checkpoint(eager=True) if checkpoint else df
-    for c in columns:
-        out = remove_outliers(out, c, k, relative_error)
-    return out
+    kept = F.lit(True)
+    passed = []
+    for column in columns:
+        kept = kept & inside(column, iqr_bounds(df.where(kept), column, k, relative_error))
+        passed.append(F.count_if(kept).alias(column))
+    return (df.observe(observation, *passed) if observation else df).where(kept)
 
 
 def null_profile(df: DataFrame) -> DataFrame:

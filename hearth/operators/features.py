@@ -10,6 +10,7 @@ from pyspark.sql import types as T
 
 from hearth.functions.columns import facility_count, population_density, price_per_m2, total_tax_rate
 from hearth.operators.nested import explode_positions, flatten_gold
+from hearth.operators.ranks import row_positions
 from hearth.schemas import MODEL_FRAME_COLUMNS
 
 SCALED_COLUMNS = ("average_price", "area_size_m2", "price_per_m2")
@@ -98,14 +99,25 @@ def interaction_terms(df: DataFrame) -> DataFrame:
     )
 
 
+def with_record_ids(gold: DataFrame) -> DataFrame:
+    """Adds ``record_id``: the row's place, from 1, in an order of all rows that depends on their content alone.
+
+    Gold rows are distinct, so ids are unique and the same on every run. The order
+    goes by a hash first, which spreads rows evenly, and by all columns where hashes
+    are equal.
+    """
+    columns = [F.col(c) for c in gold.columns]
+    return row_positions(gold, [F.xxhash64(*columns), *columns]).withColumnRenamed("_position", "record_id")
+
+
 def model_frame(gold: DataFrame, keyed: bool = False, carry: Sequence[str] = ()) -> DataFrame:
     """Widens gold: one row per gold row x scaled component x facility.
 
     ``carry`` names further columns of ``gold`` to keep, in front.
 
-    Empty facilities give no rows. With ``keyed``, adds ``record_id`` (a
-    content hash of the gold row, equal on all its copies), ``component`` and
-    ``facility_pos`` (1-based positions), so copies can be told apart.
+    Empty facilities give no rows. With ``keyed``, keeps ``record_id`` (see
+    ``with_record_ids``) and adds ``component`` and ``facility_pos`` (1-based
+    positions), so copies can be told apart.
     """
     df = flatten_gold(gold).withColumns(
         {
@@ -115,8 +127,6 @@ def model_frame(gold: DataFrame, keyed: bool = False, carry: Sequence[str] = ())
             "features_normalized_type": F.lit(1).cast("long"),
         }
     )
-    if keyed:
-        df = df.withColumn("record_id", F.xxhash64(*[F.col(c) for c in gold.columns]))
     df = explode_normalized(df, "component" if keyed else None)
     df = explode_facilities(df, "facility_pos" if keyed else None)
     df = interaction_terms(df)

@@ -28,6 +28,13 @@ def explode_areas(bronze: DataFrame, keep: Sequence[str] = DOCUMENT_COLUMNS) ->
     return bronze.select(*keep, F.explode("areas").alias("area"))
 
 
+def area_coordinates(bronze: DataFrame) -> DataFrame:
+    """Coordinates of every area, with its number of housing ``records``."""
+    a = F.col("area")
+    records = F.when(a["housing_data"].isNotNull(), F.size(a["housing_data"])).otherwise(0)
+    return explode_areas(bronze, []).select(a["latitude"].alias("latitude"), a["longitude"].alias("longitude"), records.alias("records"))
+
+
 def explode_housing(areas: DataFrame, keep: Sequence[str] = DOCUMENT_COLUMNS) -> DataFrame:
     """One row per housing record of each area: the silver row shape, without the flag.
 

@@ -39,7 +39,7 @@ from hearth.sources.tables import (
 )
 
 # Raise these when a change to the code makes stored layers or stream checkpoints out of date.
-LAYER_FORMAT = "housing-layers-3"
+LAYER_FORMAT = "housing-layers-4"
 STREAM_FORMAT = "1"
 
 SILVER_STREAM = T.StructType(
@@ -101,7 +101,7 @@ class HousingLayers:
     def build_gold(self, approximate: bool = False) -> None:
         """Cleans the committed silver into gold and commits gold with its scaler."""
         run = self.store.new_run()
-        result = pipelines.silver_to_gold(self.silver(), approximate=approximate)
+        result = pipelines.silver_to_gold(self.silver(), self.store.path(run, "distinct_rows"), approximate)
         result.gold.write.mode("overwrite").parquet(self.store.path(run, "gold"))
         result.scaler.coalesce(1).write.mode("overwrite").parquet(self.store.path(run, "gold_min_max_scaler"))
         counts = self.spark.createDataFrame(result.stage_counts, STAGE_COUNTS_SCHEMA)
@@ -133,8 +133,16 @@ class HousingLayers:
         self.ensure()
         return self.store.read("gold_min_max_scaler", features.SCALER_SCHEMA)
 
+    def gold_with_ids(self) -> DataFrame:
+        """Gold with its ``record_id``, numbered once and stored beside it."""
+        if self.store.latest_run("gold_with_ids") is None:
+            run = self.store.new_run()
+            features.with_record_ids(self.gold()).write.mode("overwrite").parquet(self.store.path(run, "gold_with_ids"))
+            self.store.commit(run, ["gold_with_ids"])
+        return self.store.read("gold_with_ids")
+
     def model_frame(self, keyed: bool = False) -> DataFrame:
-        return pipelines.gold_to_model_frame(self.gold(), keyed=keyed)
+        return pipelines.gold_to_model_frame(self.gold_with_ids() if keyed else self.gold(), keyed=keyed)
 
 
 def layers(spark: SparkSession, root: str) -> HousingLayers:
@@ -180,8 +188,8 @@ def silver_to_gold(spark: SparkSession, root: str) -> DataFrame:
 
 def silver_to_gold_approx(spark: SparkSession, root: str) -> DataFrame:
     """Gold with one-pass approximate medians and quartiles of bounded rank error."""
-    result = pipelines.silver_to_gold(layers(spark, root).silver(), approximate=True)
     path = _out(spark, root, "gold_approx")
+    result = pipelines.silver_to_gold(layers(spark, root).silver(), path + "_distinct_rows", approximate=True)
     result.gold.write.mode("overwrite").parquet(path)
     result.scaler.coalesce(1).write.mode("overwrite").parquet(path + "_min_max_scaler")
     return spark.read.schema(GOLD).parquet(path)
@@ -771,7 +779,7 @@ def bronze_to_reports(spark: SparkSession, root: str) -> DataFrame:
     run = store.new_run()
     silver = pipelines.bronze_to_silver(_bronze(spark, root))
     silver.write.mode("overwrite").parquet(store.path(run, "silver"))
-    result = pipelines.silver_to_gold(spark.read.schema(SILVER).parquet(store.path(run, "silver")))
+    result = pipelines.silver_to_gold(spark.read.schema(SILVER).parquet(store.path(run, "silver")), store.path(run, "distinct_rows"))
     result.gold.write.mode("overwrite").parquet(store.path(run, "gold"))
     result.scaler.coalesce(1).write.mode("overwrite").parquet(store.path(run, "gold_min_max_scaler"))
     gold = spark.read.schema(GOLD).parquet(store.path(run, "gold"))

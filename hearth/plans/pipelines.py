@@ -9,7 +9,8 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from hearth.operators import cleaning, features, nested
 from hearth.schemas import GOLD, SILVER, column_names
@@ -39,11 +40,12 @@ def bronze_to_silver(bronze: DataFrame, valid_only: bool = False) -> DataFrame:
 
     The means are taken over all flattened rows, so each area weighs by its
     number of records; by default flagged values are included, with
-    ``valid_only`` only unflagged ones count.
+    ``valid_only`` only unflagged ones count. They are computed on areas, so
+    records are flattened only once.
     """
-    flagged = flatten_and_flag(bronze)
-    means = cleaning.coordinate_means(flagged, valid_only=valid_only)
-    return cleaning.repair_coordinates(flagged, means).select(*column_names(SILVER))
+    areas = cleaning.flag_invalid_coordinates(nested.area_coordinates(bronze))
+    means = cleaning.coordinate_means(areas, valid_only=valid_only, weight=F.col("records"))
+    return cleaning.repair_coordinates(flatten_and_flag(bronze), means).select(*column_names(SILVER))
 
 
 @dataclass
@@ -53,29 +55,27 @@ class GoldResult:
     stage_counts: list[tuple[int, str, int]]
 
 
-def silver_to_gold(silver: DataFrame, approximate: bool = False, checkpoint: bool = True) -> GoldResult:
+def silver_to_gold(silver: DataFrame, folder: str, approximate: bool = False) -> GoldResult:
     """Median fill, null facilities, dedupe, casts, chained outlier fences, price per m2, scaling.
 
     Statistics are exact (value at rank ceil(p*n)) unless ``approximate``,
-    which uses one-pass sketches with bounded rank error. The deduplicated
-    rows are checkpointed once, so each fence and the counts kept at every
-    stage rescan stored rows.
+    which uses one-pass sketches with bounded rank error. The deduplicated rows
+    are stored in ``folder``, so each fence scans only the columns it needs. The
+    rows kept at every stage are counted by the jobs that run anyway.
     """
     median_error = APPROX_MEDIAN_ERROR if approximate else 0.0
     quartile_error = APPROX_QUARTILE_ERROR if approximate else 0.0
-    counts = [(1, "silver", silver.count())]
+    read, kept = Observation(), Observation()
     filled = cleaning.fill_median(silver, FILL_COLUMNS, relative_error=median_error)
-    filled = cleaning.fill_null_array(filled, "facilities", "Unknown")
-    deduped = cleaning.drop_duplicate_rows(filled)
-    typed = cleaning.cast_columns(deduped, GOLD_CASTS)
-    kept = typed.checkpoint(eager=True) if checkpoint else typed
-    counts.append((2, "deduplicated", kept.count()))
-    for i, column in enumerate(OUTLIER_COLUMNS):
-        kept = cleaning.remove_outliers(kept, column, 1.5, quartile_error)
-        counts.append((3 + i, f"{column}_fenced", kept.count()))
-    priced = features.add_price_per_m2(kept)
-    scaled, scaler = features.min_max_scale(priced)
-    return GoldResult(scaled.select(*column_names(GOLD)), scaler, counts)
+    filled = cleaning.fill_null_array(filled, "facilities", "Unknown").observe(read, F.count(F.lit(1)).alias("silver"))
+    typed = cleaning.cast_columns(cleaning.drop_duplicate_rows(filled), GOLD_CASTS)
+    typed.write.mode("overwrite").parquet(folder)
+    distinct = silver.sparkSession.read.schema(typed.schema).parquet(folder)
+    fenced = cleaning.remove_outliers_chain(distinct, OUTLIER_COLUMNS, 1.5, quartile_error, kept)
+    scaled, scaler = features.min_max_scale(features.add_price_per_m2(fenced))
+    counts = [("silver", read.get["silver"]), ("deduplicated", distinct.count())]
+    counts += [(f"{column}_fenced", kept.get[column]) for column in OUTLIER_COLUMNS]
+    return GoldResult(scaled.select(*column_names(GOLD)), scaler, [(i, name, rows) for i, (name, rows) in enumerate(counts, 1)])
 
 
 def gold_to_model_frame(gold: DataFrame, keyed: bool = False) -> DataFrame:

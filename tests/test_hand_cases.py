@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hearth.operators import cleaning, features, lookup, model, reports
@@ -56,17 +57,18 @@ def test_iqr_fences_keep_the_bounds(spark):
     assert cleaning.iqr_bounds(df, "x") == (-3.0, 13.0)
     small = spark.createDataFrame(rows + [(None,)], "x double")
     assert cleaning.iqr_bounds(small, "x") == (-4.0, 12.0)
-    kept = cleaning.filter_between(spark.createDataFrame([(12.0,), (13.0,), (None,)], "x double"), "x", (-4.0, 12.0))
+    kept = spark.createDataFrame([(12.0,), (13.0,), (None,)], "x double").where(cleaning.inside("x", (-4.0, 12.0)))
     assert [r.x for r in kept.collect()] == [12.0]
 
 
 def test_outlier_chain_recomputes_on_survivors(spark):
     df = spark.createDataFrame([(1, 1), (2, 2), (3, 3), (4, 10), (100, 11)], "a long, b long")
-    chained = cleaning.remove_outliers_chain(df, ["a", "b"], checkpoint=False)
-    assert chained.count() == 3
+    counted = Observation()
+    chained = cleaning.remove_outliers_chain(df, ["a", "b"], observation=counted)
+    assert chained.count() == 3 and counted.get == {"a": 4, "b": 3}
     at_once_a = cleaning.iqr_bounds(df, "a")
     at_once_b = cleaning.iqr_bounds(df, "b")
-    both = cleaning.filter_between(cleaning.filter_between(df, "a", at_once_a), "b", at_once_b)
+    both = df.where(cleaning.inside("a", at_once_a) & cleaning.inside("b", at_once_b))
     assert both.count() == 4
 
 

@@ -7,6 +7,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+from hearth.operators import features
 from hearth.plans import catalog, pipelines
 from hearth.schemas import SILVER
 
@@ -68,13 +69,21 @@ def test_nesting_round_trips_silver(spark, data_dir):
     assert positions.where("n != m or first != 1").count() == 0
 
 
-def test_approximate_gold_keeps_every_step_but_the_statistics(spark, data_dir):
+def test_approximate_gold_keeps_every_step_but_the_statistics(spark, data_dir, tmp_path):
     root = f"{data_dir}/sf0.001"
     silver = catalog.layers(spark, root).silver()
-    approx = pipelines.silver_to_gold(silver, approximate=True).gold
+    approx = pipelines.silver_to_gold(silver, str(tmp_path / "rows"), approximate=True).gold
     exact = catalog.layers(spark, root).gold()
     assert [(f.name, f.dataType) for f in approx.schema] == [(f.name, f.dataType) for f in exact.schema]
     assert approx.where("facilities is null or price_per_m2 is null and area_size_m2 != 0").count() == 0
     assert approx.count() == approx.dropDuplicates().count()
     counts = Counter(r[0] for r in approx.select(F.size("features_normalized")).collect())
     assert set(counts) == {3}
+
+
+def test_record_ids_are_gapless_and_the_same_on_every_run(spark, data_dir):
+    gold = catalog.layers(spark, f"{data_dir}/sf0.001").gold()
+    first = features.with_record_ids(gold).select("record_id", F.to_json(F.struct(*gold.columns)).alias("row")).collect()
+    again = features.with_record_ids(gold.repartition(3)).select("record_id", F.to_json(F.struct(*gold.columns)).alias("row")).collect()
+    assert sorted(r.record_id for r in first) == list(range(1, gold.count() + 1))
+    assert dict(map(tuple, first)) == dict(map(tuple, again))
