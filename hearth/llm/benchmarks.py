@@ -10,6 +10,7 @@ question and their answer overlap with the document.
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -26,6 +27,8 @@ K1, B = 1.2, 0.75
 BLOCK = 8
 GRAM = 3
 MIN_WORDS = 5
+# Items of fewer words count as leaked only while at most this share of all documents holds them, or so few.
+SHORT_SHARE, SHORT_DOCS = 0.001, 10
 # Letters and digits stay, capitals become small, other ASCII characters part words.
 _PLAIN = np.array([c + 32 if 65 <= c <= 90 else c if c >= 128 or chr(c).isalnum() else 32 for c in range(256)], dtype=np.uint8)
 
@@ -138,8 +141,8 @@ def _even(text: str) -> str:
     return " ".join(text.lower().split())
 
 
-def search_short(short: dict[int, dict[int, list]], column: pa.Array) -> list[tuple[int, object]]:
-    """Text and item id wherever a short item stands in a text as it is, but for capitals and spacing."""
+def search_short(short: dict[int, dict[int, list]], column: pa.Array, names: bool = True) -> list[tuple[int, object]]:
+    """Text and item id (or the item's text) wherever a short item stands in a text as it is, but for capitals and spacing."""
     found = []
     words = _plain_words(column) if short else None
     for size, items in short.items():
@@ -147,10 +150,32 @@ def search_short(short: dict[int, dict[int, list]], column: pa.Array) -> list[tu
         hit = np.isin(hashes, np.array(list(items), dtype=np.uint64))
         for t, key in sorted(set(zip(words.text[at[hit]].tolist(), hashes[hit].tolist()))):
             text = _even(column[t].as_py())
-            found += [(t, name) for name, item in items[key] if item in text]
+            found += [(t, name if names else item) for name, item in items[key] if item in text]
     return found
 
 
+def uncommon_short(rows: DataFrame, short: dict[int, dict[int, list]]) -> dict[int, dict[int, list]]:
+    """Those short items that few documents hold. An item like "Yes." is ordinary language and gives nothing away.
+
+    ``rows`` has the column ``text``. Every task counts its documents per item first.
+    """
+    shared = rows.sparkSession.sparkContext.broadcast(short)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        counts, total = Counter(), 0
+        for batch in batches:
+            total += batch.num_rows
+            for part in W.chunks(batch, "text"):
+                counts.update(item for _, item in set(search_short(shared.value, part.column("text"), names=False)))
+        yield pa.record_batch([pa.array([None, *counts], pa.string()), pa.array([total, *counts.values()], pa.int64())], names=["item", "docs"])
+
+    counted = rows.mapInArrow(count, "item string, docs long").groupBy("item").agg(F.sum("docs").alias("docs"))
+    docs = {r["item"]: r["docs"] for r in counted.collect()}
+    most = max(SHORT_DOCS, SHORT_SHARE * docs.get(None, 0))
+    kept = {size: {key: [i for i in named if docs.get(i[1], 0) <= most] for key, named in items.items()} for size, items in short.items()}
+    return {size: found for size, items in kept.items() if (found := {key: named for key, named in items.items() if named})}
+
+
 def search(index: ItemIndex, column: pa.Array, threshold: float, overlap: float) -> list[tuple[int, int, float, float, float]]:
     """Verified hits in a batch of texts: text, item, score, and the overlap of question and answer.
 
@@ -220,8 +245,8 @@ def find_leaks(
     its best verified passage reaches; the overlaps are shares of word triples found
     there. Items are indexed ``index_size`` at a time, which bounds what is
     broadcast, and all of them are searched. Items with fewer than MIN_WORDS
-    words count where they stand exactly, with score and overlaps 1, though a
-    very short one may do so by chance. Items without letters or digits are not
+    words count where they stand exactly, with score and overlaps 1, unless so many
+    documents hold them that they are ordinary language. Items without letters or digits are not
     searched. Null texts hold nothing; repeated documents are reported each.
     """
     spark = docs.sparkSession
@@ -253,6 +278,7 @@ def find_leaks(
         nonlocal out
         ids, texts = [r[0] for r in held], [r[1] for r in held]
         index, short = build_index(ids, texts, threshold), short_items(ids, texts)
+        short = uncommon_short(rows.select("text"), short) if short else short
         if index or short:
             out = out.union(searched(spark.sparkContext.broadcast((index, short))))
         held.clear()

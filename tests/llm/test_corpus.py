@@ -266,3 +266,10 @@ def test_leaks_of_short_and_unspaced_items(spark):
     docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
     found = find_leaks(docs, spark.createDataFrame(list(items.items()), "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 1), (2, 2), (3, 3)]
+
+
+def test_ordinary_words_leak_nothing(spark):
+    docs = [(k, f"text {k} says yes. and other things") for k in range(40)] + [(50, "Define osmosis."), (51, None)]
+    items = spark.createDataFrame([(1, "Yes."), (2, "other things"), (3, "Define osmosis.")], "item_id long, text string")
+    found = find_leaks(spark.createDataFrame(docs, "doc_id long, text string"), items).collect()
+    assert [(r.doc_id, r.item_id) for r in found] == [(50, 3)]
