@@ -52,7 +52,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> D
     """Removes documents that hold an item of the table ``benchmark``."""
     items = spark.read.parquet(f"{tables}/benchmark.parquet")
     leaks = find_leaks(docs.select(_text_key().alias("text_key"), "text"), items, doc_id="text_key")
-    leaked = leaks.select(F.col("doc_id").alias("leaked_key")).distinct()
+    # Stored results have a known size: if they are small, no text is shuffled to join them.
+    leaked = stored(leaks.select(F.col("doc_id").alias("leaked_key")).distinct())
     return docs.join(leaked, _text_key() == leaked["leaked_key"], "left_anti")
 
 
@@ -60,7 +61,8 @@ def mask_found_secrets(spark: SparkSession, docs: DataFrame, tables: str) -> Dat
     """Masks the secrets in every text and brings ``n_chars`` up to date where a text changed."""
     found = find_secrets(docs, F.col("source"), F.substring_index("source", "/", 1))
     secrets, key = free_name(docs, "secrets"), free_name(docs, "secrets_key")
-    found = found.where(F.size("secrets") > 0).select(F.col("text_key").alias(key), F.col("secrets").alias(secrets)).dropDuplicates([key])
+    found = found.where(F.size("secrets") > 0).select(F.col("text_key").alias(key), F.col("secrets").alias(secrets))
+    found = stored(found.dropDuplicates([key]))
     joined = docs.join(found, _text_key() == found[key], "left")
     changed = F.col(secrets).isNotNull()
     masked = joined.withColumn("text", F.when(changed, mask_secrets(F.col("text"), F.col(secrets))).otherwise(F.col("text")))
