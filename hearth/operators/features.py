@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,10 +110,13 @@ def with_record_ids(gold: DataFrame) -> DataFrame:
     return row_positions(gold, [F.xxhash64(*columns), *columns]).withColumnRenamed("_position", "record_id")
 
 
-def model_frame(gold: DataFrame, keyed: bool = False, carry: Sequence[str] = ()) -> DataFrame:
+def model_frame(
+    gold: DataFrame, keyed: bool = False, carry: Sequence[str] = (), only: Callable[[Column], Column] | None = None
+) -> DataFrame:
     """Widens gold: one row per gold row x scaled component x facility.
 
-    ``carry`` names further columns of ``gold`` to keep, in front.
+    ``carry`` names further columns of ``gold`` to keep, in front. ``only`` tests a
+    facility; rows of others are never made (don't combine it with ``keyed``).
 
     Empty facilities give no rows. With ``keyed``, keeps ``record_id`` (see
     ``with_record_ids``) and adds ``component`` and ``facility_pos`` (1-based
@@ -127,6 +130,8 @@ def model_frame(gold: DataFrame, keyed: bool = False, carry: Sequence[str] = ())
             "features_normalized_type": F.lit(1).cast("long"),
         }
     )
+    if only is not None:
+        df = df.withColumn("facilities", F.filter("facilities", only)).where(F.size("facilities") > 0)
     df = explode_normalized(df, "component" if keyed else None)
     df = explode_facilities(df, "facility_pos" if keyed else None)
     df = interaction_terms(df)

@@ -3,8 +3,8 @@
 Every random value is a hash of the seed, the row's key and the field's
 name, mapped to [0, 1). Output therefore depends only on the inputs and the
 seed, never on partitioning or task order, and any area can be regenerated
-on its own. Sampling without replacement orders a vocabulary by a hash of
-the key and each term, then keeps a prefix of random length.
+on its own. Terms are drawn as positions in their vocabulary, which are then
+joined with it, so a vocabulary may have any size.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hearth.schemas import HOUSING_RECORD, TAX_RATE
 from hearth.sources.tables import spread
@@ -58,28 +59,64 @@ def draw_real(seed: int, key: Sequence[Column], field: str, lo: float, hi: float
     return F.round(x, digits) if digits is not None else x
 
 
-def sample_terms(seed: int, key: Sequence[Column], field: str, terms: Sequence[str], lo: int, hi: int) -> Column:
-    """lo..hi distinct terms drawn without replacement, in a random order."""
-    vocab = F.array(*[F.lit(t) for t in terms])
-    ranked = F.transform(vocab, lambda t: F.struct(F.xxhash64(F.lit(int(seed)), F.lit(field), *key, t).alias("r"), t.alias("t")))
-    shuffled = F.transform(F.array_sort(ranked), lambda s: s["t"])
-    return F.slice(shuffled, F.lit(1), draw_int(seed, key, field + ":n", lo, hi).cast("int"))
+def draw_positions(seed: int, key: Sequence[Column], field: str, size: int, lo: int, hi: int) -> Column:
+    """lo..hi distinct positions within 1..size, every set as likely (Floyd's sampling); all positions if there are fewer."""
+    count = F.least(draw_int(seed, key, field + ":n", lo, hi), F.lit(size)).cast("int")
+    lasts = F.when(count > 0, F.sequence(F.lit(size) - count + 1, F.lit(size))).otherwise(F.array().cast("array<int>"))
 
+    def add(drawn: Column, last: Column) -> Column:
+        position = draw_int(seed, [*key, last], field, 1, last).cast("int")
+        return F.array_append(drawn, F.when(F.array_contains(drawn, position), last).otherwise(position))
 
-def vocabularies(vocab_terms: DataFrame, max_rows: int = 10_000) -> dict[str, list[str]]:
-    """The vocabulary lookup as ordered term lists; refuses an unexpectedly large table."""
-    n = vocab_terms.count()
-    if n > max_rows:
-        raise ValueError(f"vocabulary lookup has {n} rows, more than {max_rows}")
-    out: dict[str, list[str]] = {}
-    for r in vocab_terms.orderBy("vocabulary", "position").collect():
-        out.setdefault(r["vocabulary"], []).append(r["term"])
-    return out
+    return F.aggregate(lasts, F.array().cast("array<int>"), add)
+
+
+def vocabulary_sizes(vocab_terms: DataFrame) -> dict[str, int]:
+    """Terms per vocabulary; their positions run from 1 without gaps."""
+    return {r["vocabulary"]: int(r["size"]) for r in vocab_terms.groupBy("vocabulary").agg(F.max("position").alias("size")).collect()}
+
+
+def look_up_terms(areas: DataFrame, vocab_terms: DataFrame) -> DataFrame:
+    """Replaces drawn positions by their terms, in the order drawn.
+
+    Each area's positions are listed, joined with the vocabulary and gathered again per
+    area, so no task needs a whole vocabulary. The area itself travels with the first of
+    its rows.
+    """
+    key = ["province", "doc_no", "area_pos"]
+
+    def slot(vocabulary: str, year: Column, positions: Column) -> Column:
+        return F.struct(F.lit(vocabulary).alias("vocabulary"), year.cast("long").alias("year"), positions.alias("positions"))
+
+    slots = F.concat(
+        F.array(
+            slot("", F.lit(0), F.array(F.lit(0))),
+            slot("jobs", F.lit(0), F.col("jobs_opportunities")),
+            slot("area_amenities", F.lit(0), F.col("area_facilities")),
+        ),
+        F.transform("housing_data", lambda h: slot("house_facilities", h["year"], h["facilities"])),
+    )
+    area = F.struct(*[c for c in areas.columns if c not in key])
+    listed = areas.select(*key, area.alias("area"), F.explode(slots).alias("slot"))
+    area = F.when(F.col("slot.vocabulary") == "", F.col("area")).alias("area")
+    listed = listed.select(*key, area, "slot.vocabulary", "slot.year", F.posexplode("slot.positions").alias("at", "position"))
+    named = listed.join(vocab_terms.select("vocabulary", "position", "term"), ["vocabulary", "position"], "left")
+    term = F.when(F.col("term").isNotNull(), F.struct("vocabulary", "year", "at", "term"))
+    gathered = named.groupBy(*key).agg(F.first("area", ignorenulls=True).alias("area"), F.array_sort(F.collect_list(term)).alias("terms"))
+
+    def terms(vocabulary: str, year: Column) -> Column:
+        return F.transform(F.filter("terms", lambda t: (t["vocabulary"] == vocabulary) & (t["year"] == year)), lambda t: t["term"])
+
+    records = F.transform("housing_data", lambda h: h.withField("facilities", terms("house_facilities", h["year"])))
+    out = gathered.select(*key, "area.*", "terms").withColumns(
+        {"jobs_opportunities": terms("jobs", F.lit(0)), "area_facilities": terms("area_amenities", F.lit(0)), "housing_data": records}
+    )
+    return out.select(*areas.columns)
 
 
 def generate_documents(
     provinces: DataFrame,
-    vocab: dict[str, list[str]],
+    vocab_terms: DataFrame,
     seed: int = 0,
     docs_per_province: int = 1,
     anomaly_rate: float = 0.01,
@@ -90,6 +127,7 @@ def generate_documents(
     work follows the provinces and documents; at scale, raise
     ``docs_per_province`` and the rows are spread by the explode over tasks.
     """
+    sizes = vocabulary_sizes(vocab_terms)
     tax = F.struct(
         F.col("gst").cast("double").alias("GST"),
         F.col("pst").cast("double").alias("PST"),
@@ -114,8 +152,8 @@ def generate_documents(
             draw_int(seed, k, "price", *PRICES).alias("average_price"),
             draw_int(seed, k, "rooms", *ROOMS).alias("rooms"),
             draw_int(seed, k, "m2", *FLOOR_M2).alias("area_size_m2"),
-            sample_terms(seed, k, "facilities", vocab.get("house_facilities", []), *FACILITIES_PER_RECORD).alias("facilities"),
-        ).cast(HOUSING_RECORD)
+            draw_positions(seed, k, "facilities", sizes.get("house_facilities", 0), *FACILITIES_PER_RECORD).alias("facilities"),
+        )
 
     years = F.sequence(F.lit(YEARS[0]).cast("long"), F.lit(YEARS[1]).cast("long"))
     base = areas.select(
@@ -133,11 +171,12 @@ def generate_documents(
         draw_real(seed, key, "latitude", *LATITUDES, digits=6).alias("latitude"),
         draw_real(seed, key, "longitude", *LONGITUDES, digits=6).alias("longitude"),
         draw_real(seed, key, "area_size_km2", *AREA_KM2).alias("area_size_km2"),
-        sample_terms(seed, key, "jobs", vocab.get("jobs", []), *JOBS_PER_AREA).alias("jobs_opportunities"),
-        sample_terms(seed, key, "amenities", vocab.get("area_amenities", []), *AMENITIES_PER_AREA).alias("area_facilities"),
+        draw_positions(seed, key, "jobs", sizes.get("jobs", 0), *JOBS_PER_AREA).alias("jobs_opportunities"),
+        draw_positions(seed, key, "amenities", sizes.get("area_amenities", 0), *AMENITIES_PER_AREA).alias("area_facilities"),
         F.transform(years, record).alias("housing_data"),
     )
-    planted = plant_anomalies(base, key, seed, anomaly_rate)
+    named = look_up_terms(base, vocab_terms).withColumn("housing_data", F.col("housing_data").cast(T.ArrayType(HOUSING_RECORD)))
+    planted = plant_anomalies(named, key, seed, anomaly_rate)
     return planted.drop("anomaly")
 
 

@@ -235,16 +235,11 @@ QUARTILES = [0.25, 0.5, 0.75]
 
 
 def _quantile_grid(spark: SparkSession, silver: DataFrame, relative_error: float) -> DataFrame:
-    q = cleaning.column_quantiles(silver, QUANTILE_COLUMNS, QUARTILES, relative_error)
-    counts = silver.select(*[F.count(c).alias(c) for c in QUANTILE_COLUMNS])
-    grid = counts.select(
-        F.explode(
-            F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("n")) for c in QUANTILE_COLUMNS])
-        ).alias("g")
-    ).select("g.column_name", "g.n", F.explode(F.array(*[F.lit(p) for p in QUARTILES])).alias("p"))
-    return grid.join(q.drop("n"), ["column_name", "p"], "left").select(
-        "column_name", "p", F.col("n").cast("long").alias("n"), F.col("value").cast("double").alias("value")
-    )
+    """One row per column and quantile; a column without values has n = 0."""
+    found = cleaning.column_quantiles(silver, QUANTILE_COLUMNS, QUARTILES, relative_error)
+    grid = spark.createDataFrame([(c, p) for c in QUANTILE_COLUMNS for p in QUARTILES], "column_name string, p double")
+    n = F.coalesce("n", F.lit(0)).cast("long").alias("n")
+    return grid.join(found, ["column_name", "p"], "left").select("column_name", "p", n, F.col("value").cast("double").alias("value"))
 
 
 def column_quantiles(spark: SparkSession, root: str) -> DataFrame:
@@ -452,17 +447,17 @@ def flattened_housing_page(spark: SparkSession, root: str, page: int = 1, limit:
 
 def facility_search_page(spark: SparkSession, root: str, pattern: str = "garage", page: int = 1, limit: int = 100) -> DataFrame:
     """One page of flattened rows whose facility matches a case-insensitive regex."""
-    return lookup.search_facility(layers(spark, root).model_frame(), pattern, page, limit)
+    return lookup.search_facility(layers(spark, root).gold(), pattern, page, limit)
 
 
 def facility_search_distinct(spark: SparkSession, root: str, pattern: str = "garage", page: int = 1, limit: int = 100) -> DataFrame:
     """The facility search with identical hits kept once."""
-    return lookup.search_facility(layers(spark, root).model_frame(), pattern, page, limit, distinct=True)
+    return lookup.search_facility(layers(spark, root).gold(), pattern, page, limit, distinct=True)
 
 
 def facility_search_literal(spark: SparkSession, root: str, pattern: str = "garage", page: int = 1, limit: int = 100) -> DataFrame:
     """The facility search with the pattern taken as plain text."""
-    return lookup.search_facility(layers(spark, root).model_frame(), pattern, page, limit, literal=True)
+    return lookup.search_facility(layers(spark, root).gold(), pattern, page, limit, literal=True)
 
 
 def page_request_validation(spark: SparkSession, root: str) -> DataFrame:
@@ -717,8 +712,8 @@ def generate_housing_documents(
     spark: SparkSession, root: str, seed: int = 0, docs_per_province: int = 1, anomaly_rate: float = 0.01
 ) -> DataFrame:
     """Synthetic province documents from the province and vocabulary lookups, one row per area."""
-    vocab = synthetic.vocabularies(read_table(spark, root, "vocab_terms"))
-    return synthetic.generate_documents(read_table(spark, root, "provinces"), vocab, seed, docs_per_province, anomaly_rate)
+    terms = read_table(spark, root, "vocab_terms")
+    return synthetic.generate_documents(read_table(spark, root, "provinces"), terms, seed, docs_per_province, anomaly_rate)
 
 
 def inject_anomalies(spark: SparkSession, root: str, rate: float = 0.01, seed: int = 0) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from hearth.operators import cleaning, features, lookup, model, reports
-from hearth.schemas import TAX_RATE
+from hearth.schemas import GOLD, TAX_RATE
 
 
 def test_flag_and_repair_coordinates(spark):
@@ -172,13 +172,11 @@ def test_deep_pages_use_row_positions(spark, monkeypatch):
 
 
 def test_facility_search_patterns(spark):
-    frame = spark.createDataFrame(
-        [("garage", 1.0, 1), ("Garden", 1.0, 1), ("gym", 1.0, 1), (None, 1.0, 1), ("Élan", 1.0, 1)],
-        "facility string, features_normalized_value double, features_normalized_type long",
-    )
+    known = {"facilities": ["garage", "Garden", "gym", None, "Élan"], "features_normalized": [0.5]}
+    gold = spark.createDataFrame([tuple(known.get(f.name) for f in GOLD)], GOLD)
 
     def hits(pattern, **kw):
-        return sorted(r.facility for r in lookup.search_facility(frame, pattern, **kw).collect())
+        return sorted(r.facility for r in lookup.search_facility(gold, pattern, **kw).collect())
 
     assert hits("GAR") == ["Garden", "garage"]
     assert hits("^g.m$") == ["gym"]

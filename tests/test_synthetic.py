@@ -47,3 +47,17 @@ def test_injected_anomalies_rate_and_audit(spark, data_dir):
     assert found.count() == 0
     unchosen = out.where("anomaly is null").withColumn("k", kinds).where(F.size("k") > 0)
     assert unchosen.count() == 0
+
+
+def test_vocabularies_of_any_size(spark, data_dir):
+    """A vocabulary of 200,000 terms is never part of the plan; one of two terms is used whole."""
+    provinces = spark.read.parquet(f"{data_dir}/sf0.001/provinces.parquet")
+    # Terms below are made up for the test.
+    large = spark.range(1, 200_001).selectExpr("'house_facilities' vocabulary", "cast(id as int) position", "concat('t', id) term")
+    small = spark.createDataFrame([("jobs", 1, "a"), ("jobs", 2, "b")], "vocabulary string, position int, term string")
+    areas = synthetic.generate_documents(provinces, large.union(small), seed=2, anomaly_rate=0.0).cache()
+    assert areas.where("array_sort(jobs_opportunities) <> array('a', 'b') or size(area_facilities) > 0").count() == 0
+    lists = areas.select(F.explode("housing_data.facilities").alias("f"))
+    assert lists.where("size(f) < 2 or size(f) > 6 or size(array_distinct(f)) <> size(f)").count() == 0
+    numbers = lists.select(F.explode("f").alias("t")).select(F.substring("t", 2, 9).cast("int").alias("n"))
+    assert 90_000 < numbers.agg(F.avg("n")).first()[0] < 110_000 and numbers.distinct().count() > 30_000
