@@ -11,13 +11,18 @@ on the full sets.
 
 A group of n near copies needs only n - 1 links to hold together. So the first
 round confirms the most similar pairs that connect each node, and the second
-looks only at pairs that the confirmed links leave apart. A document that no
-pair of the first round names has no similar one in any node.
+looks only at members that look similar but that the confirmed links leave apart.
+It counts what they share in full and again keeps only the links that connect
+them, so the work handed on grows with the members of a group, not with its
+pairs. A document that no pair of the first round names has no similar one in
+any node.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import hashlib
+from collections.abc import Callable, Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
@@ -40,6 +45,8 @@ DEPTH = 12
 # Candidates may look less similar than the threshold by this many standard errors of the sketch.
 ERRORS = 4
 CHUNK = 64
+# Shingles of a group that are compared at a time.
+SLICE = 1 << 21
 # 4 MiB of marks for the documents whose texts are compared.
 FILTER_BITS = 25
 # 16 MiB of shingle counts for the texts of crowds.
@@ -262,48 +269,149 @@ def _connecting_pairs(node: Node, threshold: float) -> list[tuple[int, int]]:
     return found
 
 
-def _pairs_apart(node: Node, threshold: float) -> list[tuple[int, int]]:
-    """All similar pairs whose members are in different components."""
-    found = []
-    for k in range(len(node.reps) - 1):
-        apart = np.flatnonzero(node.component[k + 1 :] != node.component[k]) + k + 1
-        if len(apart):
-            found += [(int(node.reps[k]), int(node.reps[j])) for j in _alike(node, k, apart, threshold)[0]]
-    return found
+def _joined(count: int, near: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[list[tuple[int, int]]]:
+    """For each set of members that ``near(member, among)`` holds together, one pair fewer than it has members."""
+    waiting = np.ones(count, dtype=bool)
+    for root in range(count):
+        if waiting[root]:
+            waiting[root] = False
+            reached, pairs = [root], []
+            for k in reached:
+                new = near(k, np.flatnonzero(waiting))
+                waiting[new] = False
+                reached += new.tolist()
+                pairs += [(k, j) for j in new.tolist()]
+            if pairs:
+                yield pairs
+
+
+def _runs(batches: Iterator[pa.RecordBatch], *keys: str) -> Iterator[pa.Table]:
+    """Sorted rows, in one table for each combination of the keys."""
+    held: list[pa.RecordBatch] = []
+    current = None
+    for batch in batches:
+        if batch.num_rows:
+            new = np.zeros(batch.num_rows, dtype=bool)
+            for key in keys:
+                new[1:] |= np.diff(batch.column(key).dictionary_encode().indices.to_numpy()) != 0
+            edges = [0, *np.flatnonzero(new).tolist(), batch.num_rows]
+            for first, last in zip(edges, edges[1:]):
+                own = tuple(batch.column(key)[first].as_py() for key in keys)
+                if held and own != current:
+                    yield pa.Table.from_batches(held).combine_chunks()
+                    held = []
+                current = own
+                held.append(batch.slice(first, last - first))
+    if held:
+        yield pa.Table.from_batches(held).combine_chunks()
+
+
+def _read_node(rows: pa.Table) -> Node:
+    reps, sizes, component = (rows.column(c).to_numpy() for c in ("rep", "n_shingles", "component"))
+    sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(reps), SKETCH)
+    return Node(reps, sizes, component, sketches, np.ascontiguousarray(sketches[:, :FEW]))
+
+
+def _by_node(rows: DataFrame) -> DataFrame:
+    return rows.repartition("node").sortWithinPartitions("node", "rep")
+
+
+def _candidate_pairs(rows: DataFrame, threshold: float) -> DataFrame:
+    """The pairs that connect each node, from rows ``node``, ``rep``, ``n_shingles``, ``sketch``, ``component``."""
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches, "node"):
+            a, b = np.array(_connecting_pairs(_read_node(rows), threshold), dtype=np.int64).reshape(-1, 2).T
+            yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
 
+    return _by_node(rows).mapInArrow(compare, "a long, b long").distinct()
 
-def _compare_nodes(rows: DataFrame, threshold: float, connect: bool) -> DataFrame:
-    """Candidate pairs from rows ``node``, ``rep``, ``n_shingles``, ``sketch``, ``component``, one node at a time."""
+
+def _groups_apart(rows: DataFrame, threshold: float) -> DataFrame:
+    """Members of each node that look similar although they are in different components.
+
+    Whoever is held together by such similarity forms a group, with one row
+    ``node``, ``members``, ``place``, ``slices``, ``rep`` for each member. So rows
+    grow with the members, not with their pairs. Groups are named by their
+    members: the same one found in several nodes counts once.
+    """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def pairs_of(parts: list[pa.Table]) -> pa.RecordBatch:
-            rows = pa.concat_tables(parts).combine_chunks()
-            reps, sizes, component = (rows.column(c).to_numpy() for c in ("rep", "n_shingles", "component"))
-            found = []
-            if connect or len(np.unique(component)) > 1:
-                sketches = np.frombuffer(b"".join(rows.column("sketch").to_pylist()), dtype=np.uint8).reshape(len(reps), SKETCH)
-                node = Node(reps, sizes, component, sketches, np.ascontiguousarray(sketches[:, :FEW]))
-                found = _connecting_pairs(node, threshold) if connect else _pairs_apart(node, threshold)
-            a, b = np.array(found, dtype=np.int64).reshape(-1, 2).T
-            return pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
-
-        held: list[pa.Table] = []
-        current = None
+        for rows in _runs(batches, "node"):
+            component = rows.column("component").to_numpy()
+            if (component == component[0]).all():
+                continue
+            node = _read_node(rows)
+            for pairs in _joined(len(component), lambda k, among: _alike(node, k, among[component[among] != component[k]], threshold)[0]):
+                group = np.unique(pairs)
+                n, reps = len(group), node.reps[group]
+                name = hashlib.blake2b(reps.tobytes(), digest_size=16).digest()
+                slices = 1 + int(node.sizes[group].sum()) // SLICE
+                yield pa.record_batch(
+                    [pa.array([name] * n, pa.binary()), pa.array([n] * n), pa.array(np.arange(n)), pa.array([slices] * n), pa.array(reps)],
+                    names=["node", "members", "place", "slices", "rep"],
+                )
+
+    return _by_node(rows).mapInArrow(compare, "node binary, members long, place long, slices long, rep long").distinct()
+
+
+def _add_common(common: np.ndarray, place: np.ndarray, hashes: np.ndarray) -> None:
+    """Adds to ``common`` how many of the hashes each two members share."""
+    column, times = np.unique(hashes, return_inverse=True, return_counts=True)[1:]
+    several = times[column] > 1
+    place, column = place[several], (np.cumsum(times > 1) - 1)[column[several]]
+    order = np.argsort(column, kind="stable")
+    place, column = place[order], column[order]
+    width = int(column[-1]) + 1 if len(column) else 0
+    for first in range(0, width, CHUNK * 16):
+        at = slice(*np.searchsorted(column, [first, first + CHUNK * 16]))
+        held = np.zeros((len(common), min(CHUNK * 16, width - first)), dtype=np.float32)
+        held[place[at], column[at] - first] = 1
+        common += (held @ held.T).astype(np.int32)
+
+
+def _confirm_groups(groups: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
+    """Links that hold together the similar members of each group, found on their full sets.
+
+    Sets are cut into slices of the hash space. A task adds up what the members
+    share slice by slice, so long texts don't have to fit into memory together.
+    """
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes = batch.column("node").to_numpy()
-            edges = [0, *(np.flatnonzero(np.diff(nodes)) + 1).tolist(), len(nodes)]
-            for first, last in zip(edges, edges[1:]):
-                if last > first:
-                    if held and nodes[first] != current:
-                        yield pairs_of(held)
-                        held = []
-                    current = nodes[first]
-                    held.append(pa.Table.from_batches([batch.slice(first, last - first)]))
-        if held:
-            yield pairs_of(held)
+            for part in W.chunks(batch, "text", 1 << 20):
+                hashes, cuts = shingle_sets(part.column("text"))
+                size = np.diff(cuts)
+                owner = np.repeat(np.arange(part.num_rows), size)
+                slices = part.column("slices").to_numpy().astype(np.uint64)[owner]
+                number = ((hashes >> np.uint64(32)) * slices >> np.uint64(32)).astype(np.int64)
+                lead = np.flatnonzero((np.diff(owner, prepend=-1) != 0) | (np.diff(number, prepend=-1) != 0))
+                at = pa.array(owner[lead])
+                sets = pa.ListArray.from_arrays(np.append(lead, len(hashes)).astype(np.int32), hashes.view(np.int64))
+                yield pa.record_batch(
+                    [*(part.column(c).take(at) for c in ("node", "members", "place", "rep")), pa.array(number[lead]), pa.array(size[owner[lead]]), sets],
+                    names=["node", "members", "place", "rep", "slice", "size", "hashes"],
+                )
 
-    sorted_rows = rows.repartition("node").sortWithinPartitions("node", "rep")
-    return sorted_rows.mapInArrow(compare, "a long, b long").distinct()
+    def confirm(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, slices in groupby(_runs(batches, "node", "slice"), lambda rows: rows.column("node")[0]):
+            common = reps = sizes = None
+            for rows in slices:
+                if common is None:
+                    n = rows.column("members")[0].as_py()
+                    common, reps, sizes = np.zeros((n, n), dtype=np.int32), np.zeros(n, dtype=np.int64), np.zeros(n, dtype=np.int64)
+                place = rows.column("place").to_numpy()
+                reps[place], sizes[place] = rows.column("rep").to_numpy(), rows.column("size").to_numpy()
+                sets = rows.column("hashes").combine_chunks()
+                _add_common(common, np.repeat(place, sets.value_lengths().to_numpy()), sets.flatten().to_numpy())
+            similar = lambda k, among: among[100 * common[k, among].astype(np.int64) >= percent * (sizes[k] + sizes[among] - common[k, among])]
+            for pairs in _joined(len(reps), similar):
+                a, b = reps[np.array(pairs).T]
+                yield pa.record_batch([pa.array(np.minimum(a, b)), pa.array(np.maximum(a, b))], names=["a", "b"])
+
+    cuts = "node binary, members long, place long, rep long, slice long, size long, hashes array<long>"
+    rows = groups.join(texts, "rep").select("node", "members", "place", "slices", "rep", "text").mapInArrow(cut, cuts)
+    return rows.repartition("node").sortWithinPartitions("node", "slice").mapInArrow(confirm, "a long, b long")
 
 
 def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
@@ -381,14 +489,14 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     members = nodes.join(heads.select("rep", "n_shingles", "sketch"), "rep")
 
     threshold = percent / 100
-    pairs = stored(_compare_nodes(members.withColumn("component", F.col("rep")), threshold, connect=True))
+    pairs = stored(_candidate_pairs(members.withColumn("component", F.col("rep")), threshold))
     texts = _texts_of(docs, pairs.select(F.col("a").alias("rep")).union(pairs.select("b")).distinct())
     links = stored(_confirm(pairs, texts, percent))
     groups = stored(connected_components(links))
 
     grouped = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    apart = stored(_compare_nodes(grouped, threshold, connect=False).join(pairs, ["a", "b"], "left_anti"))
-    groups = connected_components(links.union(_confirm(apart, texts, percent)))
+    apart = stored(_groups_apart(grouped, threshold))
+    groups = connected_components(links.union(_confirm_groups(apart, texts, percent)))
 
     named = heads.select("key1", "key2", "rep").join(groups.withColumnRenamed("id", "rep"), "rep", "left")
     named = named.select("key1", "key2", F.coalesce("component", "rep").alias("group_id"))

@@ -105,6 +105,26 @@ def test_near_copies_among_texts_of_one_template(spark, monkeypatch):
     assert {r.doc_id: r.component_id for r in got} == {i: i - i % 2 for i in range(3000)}
 
 
+def test_a_family_hands_on_members_not_pairs(spark, monkeypatch):
+    """Copies with scattered edits: hundreds of pairs look similar, only some of them are."""
+    monkeypatch.setattr(near_duplicates, "SLICE", 500)
+    base = prose(3, 200, 10**6)
+    texts = {k: " ".join(edited(base, k, 2 + k % 5)) for k in range(1, 81)}
+    sets = {k: {tuple(t.split()[i : i + 5]) for i in range(196)} for k, t in texts.items()}
+    similar = [(a, b) for a in sets for b in sets if a < b and 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]
+    assert len(similar) > 2 * len(texts)
+
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    signed = docs.mapInArrow(near_duplicates._signatures, "doc_id long, n_shingles long, key1 long, key2 long, tokens array<long>, sketch binary")
+    node = signed.select(F.lit(1).alias("node"), F.col("doc_id").alias("rep"), "n_shingles", "sketch", F.col("doc_id").alias("component"))
+    groups = near_duplicates._groups_apart(node, 0.75).cache()
+    assert groups.count() <= len(texts) and groups.first().slices > 1
+    links = near_duplicates._confirm_groups(groups, docs.withColumnRenamed("doc_id", "rep"), 75).cache()
+    assert {tuple(r) for r in links.collect()} <= set(similar) and links.count() < len(texts)
+    reached = lambda pairs: {r.id: r.component for r in connected_components(pairs).collect()}
+    assert reached(links) == reached(spark.createDataFrame(similar, "a long, b long"))
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 50), (70, 70)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
