@@ -11,6 +11,8 @@ All of it is built from SQL functions.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -23,10 +25,36 @@ HEX = "[0-9a-f]{32,}"
 TOKEN = "[A-Za-z0-9_+/-]{24,}"
 KINDS = ("assign", "access", "hex", "token")
 MASK = "[SECRET]"
+# Matches of one text that are walked through at a time.
+BLOCK = 256
 
 _SPAN = "struct<start:int,kind:int,end:int,value:string>"
 
 
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with the value computed once however often it is used."""
+    return F.transform(F.array(value), use)[0]
+
+
+def _in_blocks(items: Column, step: Callable[[Column, Column], Column], kind: str) -> Column:
+    """Walks through a long array block by block and gathers the blocks' results.
+
+    ``step(at, block)`` gives a struct of the next position ``at`` and the
+    block's ``out``. An array that grows by one item at a time is copied for each
+    item; here only short ones grow so.
+    """
+
+    def walk(items: Column) -> Column:
+        def next_block(seen: Column, first: Column) -> Column:
+            add = lambda done: F.struct(done["at"].alias("at"), F.concat(seen["out"], F.array(done["out"])).alias("out"))
+            return _once(step(seen["at"], F.slice(items, first, BLOCK)), add)
+
+        firsts = F.sequence(F.lit(1), F.greatest(F.size(items), F.lit(1)), F.lit(BLOCK))
+        return F.aggregate(firsts, F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("out")), next_block)
+
+    return _once(items, walk)
+
+
 def _spans(text: Column, pattern: str, kind: int) -> Column:
     """Leftmost non-overlapping matches with their code-point positions.
 
@@ -36,16 +64,19 @@ def _spans(text: Column, pattern: str, kind: int) -> Column:
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     gaps = F.split(text, pattern, -1)
     pairs = F.arrays_zip(F.slice(gaps, 1, F.size(found)).alias("gap"), found.alias("found"))
-    start = F.struct(F.lit(0).alias("at"), F.array().cast(f"array<{_SPAN}>").alias("spans"))
+    none = F.array().cast(f"array<{_SPAN}>")
 
     def step(seen: Column, pair: Column) -> Column:
         begin = seen["at"] + F.length(pair["gap"])
         end = begin + F.length(pair["found"])
         value = F.regexp_extract(pair["found"], pattern, 2) if kind == 0 else pair["found"]
         span = F.struct(begin.alias("start"), F.lit(kind).alias("kind"), end.alias("end"), value.alias("value"))
-        return F.struct(end.alias("at"), F.concat(seen["spans"], F.array(span)).alias("spans"))
+        return F.struct(end.alias("at"), F.concat(seen["out"], F.array(span)).alias("out"))
+
+    def block_step(at: Column, block: Column) -> Column:
+        return F.aggregate(block, F.struct(at.alias("at"), none.alias("out")), step)
 
-    spans = F.aggregate(pairs, start, step, lambda seen: seen["spans"])
+    spans = F.flatten(_in_blocks(pairs, block_step, f"array<array<{_SPAN}>>")["out"])
     return F.when(text.rlike(pattern), spans).otherwise(F.array().cast(f"array<{_SPAN}>"))
 
 
@@ -111,12 +142,19 @@ def spans_text(secrets: Column) -> Column:
 
 def mask_secrets(text: Column, secrets: Column) -> Column:
     """The text with every span replaced by a mask; overlapping spans share one."""
-    start = F.struct(F.lit(0).alias("at"), F.lit("").alias("out"))
 
-    def step(seen: Column, s: Column) -> Column:
-        piece = F.concat(seen["out"], F.substring(text, seen["at"] + 1, s["start"] - seen["at"]), F.lit(MASK))
-        apart = s["start"] >= seen["at"]
-        return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), F.when(apart, piece).otherwise(seen["out"]).alias("out"))
+    def block_step(at: Column, block: Column) -> Column:
+        end = F.greatest(at, F.array_max(F.transform(block, lambda s: s["end"])))
+
+        def within(part: Column) -> Column:
+            def step(seen: Column, s: Column) -> Column:
+                piece = F.concat(seen["out"], F.substring(part, seen["at"] - at + 1, s["start"] - seen["at"]), F.lit(MASK))
+                apart = s["start"] >= seen["at"]
+                return F.struct(F.greatest(seen["at"], s["end"]).alias("at"), F.when(apart, piece).otherwise(seen["out"]).alias("out"))
+
+            return F.aggregate(block, F.struct(at.alias("at"), F.lit("").alias("out")), step)
+
+        return _once(F.substring(text, at + 1, end - at), within)
 
-    rest = F.aggregate(secrets, start, step, lambda seen: F.concat(seen["out"], F.substring(text, seen["at"] + 1, F.length(text))))
-    return F.when(F.size(secrets) > 0, rest).otherwise(text)
+    rest = lambda seen: F.concat(F.array_join(seen["out"], ""), F.substring(text, seen["at"] + 1, F.length(text)))
+    return F.when(F.size(secrets) > 0, _once(_in_blocks(secrets, block_step, "array<string>"), rest)).otherwise(text)

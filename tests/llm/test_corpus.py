@@ -185,6 +185,18 @@ def test_secrets(spark):
     assert masked.first().m == "é [SECRET]\" and [SECRET]"
 
 
+def test_secrets_of_a_text_with_thousands(spark):
+    """Positions and masks against Python's own search; the keys are made up."""
+    text = " ".join(f"é{k} AKIA{k:016d}" + (f" token={'ab' * 16}{k:05d}" if k % 3 == 0 else "") for k in range(3000))
+    docs = spark.createDataFrame([(1, text, "s"), (2, "nothing", "s"), (3, None, "s")], "doc_id long, text string, source string")
+    found = find_secrets(docs, F.col("source"), F.col("source")).drop("text_key").join(docs, "doc_id")
+    got = {r.doc_id: r for r in found.select("doc_id", "secrets", mask_secrets(F.col("text"), F.col("secrets")).alias("masked")).collect()}
+    keys = [m.span() for m in re.finditer("AKIA[A-Z0-9]{12,}", text)]
+    assert [(s.start, s.end) for s in got[1].secrets if s.kind == 1] == keys
+    assert got[1].masked == re.sub("AKIA[0-9]+|token=[0-9a-f]+", "[SECRET]", text)
+    assert got[2].masked == "nothing" and got[3].masked is None
+
+
 def test_leaks(spark, docs):
     items = [(k, " ".join(prose(900 + k, 30, 5000)) + ". " + " ".join(prose(950 + k, 6, 5000)) + ".") for k in range(30)]
     table = spark.createDataFrame([*items, (98, None), (99, "Yes.")], "item_id int, text string")
