@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from hearth.operators import cleaning
+from hearth.operators import cleaning, features
+from hearth.plans import catalog
 
 
 def test_distinct_rows_of_an_area_stay_together(spark):
@@ -15,3 +16,12 @@ def test_distinct_rows_of_an_area_stay_together(spark):
     assert sorted(map(repr, near.collect())) == sorted(map(repr, df.distinct().collect())) and near.count() == 180
     parts = near.where("name is not null").select("name", "latitude", F.spark_partition_id()).distinct()
     assert parts.count() == 40
+
+
+def test_record_ids_need_no_stored_copy_and_no_second_shuffle(spark, data_dir, monkeypatch):
+    gold = catalog.layers(spark, f"{data_dir}/sf0.001").gold()
+    monkeypatch.setattr(type(gold), "checkpoint", None)
+    monkeypatch.setattr(features, "SLICE_BITS", 3)
+    numbered = features.with_record_ids(gold)
+    digests = [r[0] for r in numbered.orderBy("record_id").select(F.xxhash64(*gold.columns)).collect()]
+    assert digests == sorted(digests) and numbered.select("record_id").distinct().count() == gold.count()
