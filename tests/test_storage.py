@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from hearth.operators import cleaning, features
 from hearth.plans import catalog
+from hearth.sources import tables
 
 
 def test_distinct_rows_of_an_area_stay_together(spark):
@@ -25,3 +26,12 @@ def test_record_ids_need_no_stored_copy_and_no_second_shuffle(spark, data_dir, m
     numbered = features.with_record_ids(gold)
     digests = [r[0] for r in numbered.orderBy("record_id").select(F.xxhash64(*gold.columns)).collect()]
     assert digests == sorted(digests) and numbered.select("record_id").distinct().count() == gold.count()
+
+
+def test_json_layers_are_compressed_in_files_of_bounded_length(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "JSON_ROWS_PER_FILE", 40)
+    df = spark.range(100).coalesce(1)
+    tables.write_json_layer(df, str(tmp_path / "out"))
+    files = list((tmp_path / "out").glob("part-*"))
+    assert len(files) == 3 and all(f.name.endswith(".json.gz") for f in files)
+    assert tables.read_json_lines(spark, str(tmp_path / "out"), df.schema).distinct().count() == 100
