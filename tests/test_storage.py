@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import functions as F
 
-from hearth.operators import cleaning, features
+from hearth.operators import cleaning, features, standards
 from hearth.plans import catalog
+from hearth.schemas import SILVER
 from hearth.sources import tables
 
 
@@ -35,3 +38,18 @@ def test_json_layers_are_compressed_in_files_of_bounded_length(spark, tmp_path,
     files = list((tmp_path / "out").glob("part-*"))
     assert len(files) == 3 and all(f.name.endswith(".json.gz") for f in files)
     assert tables.read_json_lines(spark, str(tmp_path / "out"), df.schema).distinct().count() == 100
+
+
+def test_standard_spellings_are_looked_up_without_shuffling_silver(spark):
+    silver = spark.createDataFrame([("ontario ", 1, None, "a", 1, 1.0, 1.0, 1.0, 2014, 1, 1, 1, ["GYM", None], False)], SILVER)
+    provinces = spark.createDataFrame([(1, "Ontario", 0.1, 0.2, 0.3, 0.6)], "province_id int, province string, gst double, pst double, hst double, total_tax_rate double")
+    terms = spark.createDataFrame([("gym", 1)], "term string, position int")
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        out = standards.standardize_silver(silver, provinces, terms)
+        plan = out._jdf.queryExecution().executedPlan().toString()
+        assert re.findall("BroadcastHashJoin|SortMergeJoin", plan)[:2] == ["BroadcastHashJoin"] * 2
+        assert [(r.province, r.facilities) for r in out.collect()] == [("Ontario", ["gym", None])]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
