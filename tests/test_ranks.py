@@ -92,3 +92,14 @@ def test_null_group_keys_are_groups(spark):
         assert got == {(None, 0.5): 4.0, ("a", 0.5): 2.0}
     placed = row_positions(df, [F.col("v").asc()], ["g"]).collect()
     assert sorted(r._position for r in placed if r.g is None) == list(range(1, 11))
+
+
+def test_positions_meet_their_totals_without_another_shuffle(spark):
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        placed = row_positions(spark.range(50), [F.col("id").desc()])
+        assert "SortMergeJoin" not in placed._jdf.queryExecution().executedPlan().toString()
+        assert {r.id + r._position for r in placed.collect()} == {50}
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
