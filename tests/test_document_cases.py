@@ -104,3 +104,16 @@ def test_weighted_rows_fit_the_same_model_as_their_copies(spark):
         return [r.prediction for r in pipeline.fit(train).transform(rows).collect()]
 
     assert prices(distinct) == pytest.approx(prices(copies.withColumn(model.COPIES, F.lit(1.0))))
+
+
+def test_only_repeated_documents_are_shuffled_to_drop_copies(spark):
+    one, two = _area(), _area(latitude=50.0)
+    docs = [(1, 1, "P", [one]), (1, 1, "P", [one, two]), (1, 2, "P", [one]), (2, None, "P", [two]), (2, None, "P", [two]), (3, 1, "P", None)]
+    bronze = _bronze(spark, *[(i, v, NOON, p, TAX, areas) for i, v, p, areas in docs])
+    areas = documents.distinct_areas(bronze, ["doc_id", "version"])
+    found = sorted(((r.doc_id, r.version or 0, r.area_pos, r.latitude) for r in areas.collect()))
+    assert found == [(1, 1, 1, 60.0), (1, 1, 2, 50.0), (1, 2, 1, 60.0), (2, 0, 1, 50.0)]
+    assert all(r.housing_data for r in areas.collect())
+    # Of the two halves of the plan, only that of the repeated documents may shuffle whole areas.
+    plan = areas._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == plan.count("LeftSemi") == 1 and "strategy=broadcast" in plan
