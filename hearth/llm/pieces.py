@@ -12,7 +12,7 @@ fallback and no text normalisation.
 from __future__ import annotations
 
 import os
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -228,6 +228,17 @@ class PieceCodec(NamedTuple):
     round_trip: Callable[[Column | str], Column]
 
 
+def by_chunk(work: Callable[[pa.Array], pa.Array], size: int = CHUNK_BYTES) -> Callable[[Iterator[pa.Array]], Iterator[pa.Array]]:
+    """Applies ``work`` to about ``size`` bytes of text at a time and hands on each result at once, so that none pile up."""
+
+    def run(columns: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for column in columns:
+            for chunk in W.chunks(pa.record_batch([column], names=["t"]), "t", size):
+                yield work(chunk.column(0))
+
+    return run
+
+
 def piece_codec(spark: SparkSession, path: str | None = None) -> PieceCodec:
     """Encodes and decodes with the vocabulary of a .model file, closing each text with the end id.
 
@@ -237,13 +248,6 @@ def piece_codec(spark: SparkSession, path: str | None = None) -> PieceCodec:
     """
     shared = spark.sparkContext.broadcast(load_model(path))
 
-    def by_chunk(work: Callable[[pa.Array], pa.Array]) -> Callable[[pa.Array], pa.Array]:
-        def run(column: pa.Array) -> pa.Array:
-            parts = [work(c.column(0)) for c in W.chunks(pa.record_batch([column], names=["t"]), "t", CHUNK_BYTES)]
-            return pa.concat_arrays(parts) if parts else work(column)
-
-        return run
-
     def both(column: pa.Array) -> pa.Array:
         ids = encode_batch(shared.value, column)
         return pa.StructArray.from_arrays([ids, decode_batch(shared.value, ids)], names=["ids", "text"])

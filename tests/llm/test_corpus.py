@@ -12,6 +12,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,7 +22,7 @@ from hearth.llm.components import connected_components
 from hearth.llm.language import language_of, learn_languages
 from hearth.llm.near_duplicates import near_duplicate_groups
 from hearth.llm.passages import lowest_of_equal, remove_repeated_passages
-from hearth.llm.pieces import piece_codec
+from hearth.llm.pieces import by_chunk, piece_codec
 from hearth.llm.quality import fit_quality, quality_score
 from hearth.llm.repetition import judge_repetition
 from hearth.llm.secrets import find_secrets, mask_secrets, spans_text
@@ -165,6 +166,14 @@ def test_pieces_equal_the_library(spark):
         assert row.back == row.both.text == library.decode(row.ids) == text.replace("▁", " ")
 
 
+def test_encoded_chunks_are_handed_on_one_by_one():
+    worked = []
+    texts = pa.array(["abcd", None, "efgh", "i" * 20, ""])
+    results = by_chunk(lambda column: worked.append(len(column)) or column, size=8)(iter([texts, texts[:0], texts[:1]]))
+    assert next(results).to_pylist() == ["abcd", None, "efgh"] and worked == [3]
+    assert [r.to_pylist() for r in results] == [["i" * 20], [""], ["abcd"]]
+
+
 def test_secrets(spark):
     value, shared = "Zx81" * 6, "aB3d" * 8
     hexed = "0123456789abcdef" * 2
