@@ -117,3 +117,12 @@ def test_only_repeated_documents_are_shuffled_to_drop_copies(spark):
     # Of the two halves of the plan, only that of the repeated documents may shuffle whole areas.
     plan = areas._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("LeftAnti") == plan.count("LeftSemi") == 1 and "strategy=broadcast" in plan
+
+
+def test_newest_versions_shuffle_only_documents_with_several_rows(spark):
+    docs = [(1, 2, "new"), (1, 1, "old"), (2, 1, "only"), (3, 4, "copy"), (3, 4, "copy"), (None, 1, "old"), (None, 3, "new")]
+    newest = documents.latest_documents(_bronze(spark, *[(i, v, NOON, p, TAX, [_area()]) for i, v, p in docs]))
+    found = sorted(((r.doc_id or 0, r.version, r.province, len(r.areas)) for r in newest.collect()))
+    assert found == [(0, 3, "new", 1), (1, 2, "new", 1), (2, 1, "only", 1), (3, 4, "copy", 1)]
+    plan = newest._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("LeftAnti") == plan.count("LeftSemi") == 1 and "strategy=broadcast" in plan
