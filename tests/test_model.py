@@ -50,6 +50,26 @@ def test_boosted_model_beats_the_training_mean(spark, data_dir):
     assert fitted.metrics.first().rmse < baseline.rmse
 
 
+def test_boosting_reads_few_partitions_of_bounded_size(spark, monkeypatch):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(0, 1000, 1, 40 * cores)
+    assert model.in_few_partitions(rows).rdd.getNumPartitions() == cores
+    assert model.in_few_partitions(rows.limit(0)).count() == 0
+    monkeypatch.setattr(model, "ROWS_PER_TASK", 1000 // (3 * cores) + 1)
+    parts = model.in_few_partitions(rows)
+    assert parts.rdd.getNumPartitions() == 3 * cores and parts.count() == 1000
+
+
+def test_training_starts_few_tasks_for_each_tree(spark, monkeypatch):
+    cores, seen = spark.sparkContext.defaultParallelism, []
+    fit = model.GBTRegressor.fit
+    monkeypatch.setattr(model.GBTRegressor, "fit", lambda self, rows: seen.append(rows.rdd.getNumPartitions()) or fit(self, rows))
+    monkeypatch.setattr(model, "distinct_training_rows", lambda rows, *_: rows.withColumn(model.COPIES, F.lit(1.0)).repartition(20 * cores))
+    numbers = spark.range(400).select((F.col("id") % 7).cast("double").alias("rooms"), F.col("id").cast("double").alias(model.LABEL))
+    model.fit_price_model(numbers.withColumn("side", F.lit("train")), ["rooms"], ["prediction"], settings={"maxIter": 2})
+    assert seen == [cores]
+
+
 def test_mean_baseline_fits_at_least_as_well_as_the_overall_mean(spark, data_dir):
     m = catalog.mean_baseline_metrics(spark, f"{data_dir}/sf0.01").first()
     assert 0 <= m.r2 <= 1
