@@ -2,17 +2,19 @@
 
 from __future__ import annotations
 
-from hearth.plans import catalog
+from hearth.operators import nested
+from hearth.plans import catalog, pipelines
+from hearth.schemas import BRONZE
 
 
-def _plan(df) -> str:
+def _plan(df, mode: str = "simple") -> str:
     """The physical plan text, as printed by explain()."""
     import contextlib
     import io
 
     buf = io.StringIO()
     with contextlib.redirect_stdout(buf):
-        df.explain()
+        df.explain(mode=mode)
     text = buf.getvalue()
     assert "Physical Plan" in text
     return text
@@ -40,6 +42,19 @@ def test_scans_are_pruned(spark, data_dir):
     assert "requested_at" not in read
 
 
+def test_flattening_reads_only_the_area_fields_it_keeps(spark, tmp_path):
+    record = (2015, 10, 3, 90, ["gym"])
+    areas = [("A", 5, 1.0, 2.0, 3.0, ["clerk"], ["park"], [record, record]), None, ("B", 5, 4.0, None, 3.0, None, None, None)]
+    spark.createDataFrame([{"areas": areas}, {"areas": []}, {"areas": None}], BRONZE).write.parquet(f"{tmp_path}/bronze")
+    bronze = spark.read.schema(BRONZE).parquet(f"{tmp_path}/bronze")
+    flat, places = pipelines.flatten_and_flag(bronze), nested.area_coordinates(bronze)
+    for df in (flat, places):
+        read = _plan(df, "formatted").split("ReadSchema:")[1].split("\n")[0]
+        assert "housing_data" in read and "jobs_opportunities" not in read and "area_facilities" not in read
+    assert [(r.name, r.latitude, r.year) for r in flat.collect()] == [("A", 1.0, 2015)] * 2
+    assert [tuple(r) for r in places.collect()] == [(1.0, 2.0, 2), (None, None, 0), (4.0, None, 0)]
+
+
 def test_no_python_evaluation_in_jobs(spark, data_dir):
     root = f"{data_dir}/sf0.001"
     for name in (
