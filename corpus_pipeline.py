@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hearth.llm.benchmarks import find_leaks
-from hearth.llm.near_duplicates import near_duplicate_groups
+from hearth.llm.near_duplicates import near_duplicate_groups, split_by_ids
 from hearth.llm.pieces import piece_codec
 from hearth.llm.repetition import judge_repetition
 from hearth.llm.secrets import find_secrets, mask_secrets
@@ -39,13 +39,13 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, tables: str) -> D
     """
     groups = stored(near_duplicate_groups(docs).select("doc_id", "kept"))
     known = groups.where("doc_id is not null")
-    gone = known.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept")
-    kept = docs.join(gone, "doc_id", "left_anti").select(*docs.columns)
+    gone = stored(known.groupBy("doc_id").agg(F.max("kept").alias("kept")).where("not kept").select("doc_id"))
+    kept = split_by_ids(docs, gone)[1]
     repeated = stored(known.groupBy("doc_id").count().where("count > 1").select("doc_id"))
     if repeated.isEmpty():
         return kept
-    once = kept.join(repeated, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
-    return kept.join(repeated, "doc_id", "left_anti").select(*docs.columns).union(once)
+    several, single = split_by_ids(kept, repeated)
+    return single.union(several.dropDuplicates(["doc_id"]))
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables: str) -> DataFrame:

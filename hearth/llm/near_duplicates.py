@@ -27,7 +27,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from hearth.llm import words as W
@@ -142,6 +142,13 @@ def _sized(rows: DataFrame) -> DataFrame:
     return stored(rows.join(sizes.where("size > 1"), "node"))
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """One node for each set of members: similar texts meet in most trees, and in many shingles."""
+    members = F.bit_xor(F.xxhash64("rep")).alias("members")
+    same = rows.groupBy("node").agg(members, F.count(F.lit(1)).alias("n"), F.min("rep").alias("first"))
+    return rows.join(same.groupBy("members", "n", "first").agg(F.min("node").alias("node")).select("node"), "node")
+
+
 def _dealt(crowded: DataFrame) -> DataFrame:
     """Crowded nodes in blocks that all hold the shortest member."""
     blocks = F.ceil(F.col("size") * 2 / NODE).cast("long")
@@ -193,10 +200,7 @@ def _rare_nodes(texts: DataFrame, percent: int) -> DataFrame:
                 at = np.concatenate([owner[rare], mostly])
                 yield pa.record_batch([pa.array(node.view(np.int64)), part.column("rep").take(pa.array(at)), pa.array(size[at])], names=["node", "rep", "n_shingles"])
 
-    rows = _sized(texts.mapInArrow(choose, "node long, rep long, n_shingles long"))
-    # Many shingles have the same texts; one of them is enough.
-    same = rows.groupBy("node").agg(F.bit_xor(F.xxhash64("rep")).alias("members"), F.count(F.lit(1)).alias("n"))
-    rows = rows.join(same.groupBy("members", "n").agg(F.min("node").alias("node")).select("node"), "node")
+    rows = _once(_sized(texts.mapInArrow(choose, "node long, rep long, n_shingles long")))
     small = F.col("size") <= frequent
     return rows.where(small).select("node", "rep").union(_dealt(rows.where(~small)))
 
@@ -444,14 +448,13 @@ def _confirm(pairs: DataFrame, texts: DataFrame, percent: int) -> DataFrame:
     return rows.mapInArrow(confirm, "a long, b long")
 
 
-def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, without shuffling the others.
+def _marked(ids: DataFrame) -> Column:
+    """True for every ``doc_id`` in ``ids`` and for few others.
 
-    The ids are marked in a bitmap of fixed size, which sorts out nearly all
-    other rows before the join; more ids only let more rows through to it.
+    The ids are marked in a bitmap of fixed size; more ids only let more others through.
     """
-    spark = docs.sparkSession
-    cell = F.pmod(F.xxhash64("doc_id"), F.lit(1 << FILTER_BITS))
+    spark = ids.sparkSession
+    cell = F.pmod(F.xxhash64(F.col("doc_id").cast("long")), F.lit(1 << FILTER_BITS))
     bits = F.bit_or(F.expr("shiftleft(1L, cast(cell % 64 as int))")).alias("bits")
     words = ids.select(cell.alias("cell")).groupBy(F.floor(F.col("cell") / 64).alias("word")).agg(bits).toArrow()
     marks = np.zeros(1 << (FILTER_BITS - 6), dtype=np.int64)
@@ -462,7 +465,27 @@ def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
         at = cells.to_numpy(zero_copy_only=False)
         return pa.array((shared.value[at >> 6] >> (at & 63)) & 1 == 1)
 
-    return docs.where(F.arrow_udf(marked, "boolean")(cell)).join(ids, "doc_id")
+    return F.arrow_udf(marked, "boolean")(cell)
+
+
+def _rows_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, nearly without shuffling the others."""
+    return docs.where(_marked(ids)).join(ids, "doc_id")
+
+
+def split_by_ids(docs: DataFrame, ids: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of ``docs`` whose ``doc_id`` is in ``ids``, and the others, most of which are not shuffled."""
+    marked = _marked(ids)
+    near = docs.where(marked)
+    others = docs.where(~marked).unionByName(near.join(ids, "doc_id", "left_anti").select(*docs.columns))
+    return near.join(ids, "doc_id", "left_semi").select(*docs.columns), others
+
+
+def _members(nodes: DataFrame, heads: DataFrame) -> DataFrame:
+    """Rows ``node``, ``rep``, ``n_shingles``, ``sketch``; only the sketches that some node needs are shuffled."""
+    sketches = heads.select(F.col("rep").alias("doc_id"), "n_shingles", "sketch")
+    needed = _rows_of(sketches, nodes.select(F.col("rep").alias("doc_id")).distinct())
+    return nodes.join(needed.withColumnRenamed("doc_id", "rep"), "rep")
 
 
 def _texts_of(docs: DataFrame, ids: DataFrame) -> DataFrame:
@@ -485,17 +508,19 @@ def near_duplicate_groups(docs: DataFrame, doc_id: str = "doc_id", text: str = "
     whole = signed.where("n_shingles > 0 and doc_id is not null")
     heads = whole.groupBy("key1", "key2").agg(F.min(F.struct("doc_id", "n_shingles", "tokens", "sketch")).alias("head"))
     heads = stored(heads.select("key1", "key2", F.col("head.doc_id").alias("rep"), "head.n_shingles", "head.tokens", "head.sketch"))
-    nodes = stored(_nodes(heads, docs, percent))
-    members = nodes.join(heads.select("rep", "n_shingles", "sketch"), "rep")
+    nodes = stored(_once(_nodes(heads, docs, percent)))
 
     threshold = percent / 100
-    pairs = stored(_candidate_pairs(members.withColumn("component", F.col("rep")), threshold))
-    texts = _texts_of(docs, pairs.select(F.col("a").alias("rep")).union(pairs.select("b")).distinct())
+    pairs = stored(_candidate_pairs(_members(nodes, heads).withColumn("component", F.col("rep")), threshold))
+    paired = stored(pairs.select(F.col("a").alias("rep")).union(pairs.select("b")).distinct())
+    texts = _texts_of(docs, paired)
     links = stored(_confirm(pairs, texts, percent))
     groups = stored(connected_components(links))
 
-    grouped = members.join(groups.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep"))
-    apart = stored(_groups_apart(grouped, threshold))
+    # Only these have a similar text in some node.
+    placed = stored(nodes.join(paired, "rep").join(groups.withColumnRenamed("id", "rep"), "rep", "left").withColumn("component", F.coalesce("component", "rep")))
+    split = placed.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    apart = stored(_groups_apart(_members(stored(placed.join(split.select("node"), "node")), heads), threshold))
     groups = connected_components(links.union(_confirm_groups(apart, texts, percent)))
 
     named = heads.select("key1", "key2", "rep").join(groups.withColumnRenamed("id", "rep"), "rep", "left")

@@ -126,6 +126,26 @@ def test_a_family_hands_on_members_not_pairs(spark, monkeypatch):
     assert reached(links) == reached(spark.createDataFrame(similar, "a long, b long"))
 
 
+def test_a_set_of_texts_is_compared_in_one_node(spark):
+    rows = [(1, 7), (1, 8), (2, 8), (2, 7), (3, 7), (3, 9), (4, 7), (4, 8), (4, 9)]
+    nodes = near_duplicates._once(spark.createDataFrame(rows, "node long, rep long"))
+    assert sorted((r.node, r.rep) for r in nodes.collect()) == [(1, 7), (1, 8), (3, 7), (3, 9), (4, 7), (4, 8), (4, 9)]
+
+
+def test_texts_that_stay_are_not_shuffled_to_drop_copies(spark, monkeypatch):
+    """Only the copy may meet the list of copies, however long that list is."""
+    import corpus_pipeline
+
+    texts = {k: " ".join(prose(k, 30, 10**6)) for k in range(1, 60)} | {60: " ".join(prose(1, 30, 10**6)), None: "no id"}
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    monkeypatch.setattr(corpus_pipeline, "near_duplicate_groups", lambda docs: docs.select("doc_id", (F.col("doc_id") != 60).alias("kept")))
+    kept = corpus_pipeline.drop_near_duplicates(spark, docs, "")
+    joined = near_duplicates._marked(spark.createDataFrame([(60,)], "doc_id long"))
+    assert [r.doc_id for r in docs.where(joined).collect()] == [60]
+    assert "Union" in kept._jdf.queryExecution().optimizedPlan().toString()
+    assert Counter((r.doc_id, r.text) for r in kept.collect()) == Counter((k, t) for k, t in texts.items() if k != 60)
+
+
 def test_components_of_a_chain(spark):
     links = spark.createDataFrame([(k, k + 1) for k in range(1, 40)] + [(50, 60), (60, 50), (70, 70)], "a long, b long")
     got = {r.id: r.component for r in connected_components(links).collect()}
