@@ -42,6 +42,11 @@ def test_scans_are_pruned(spark, data_dir):
     assert "requested_at" not in read
 
 
+def test_distinct_search_shuffles_records_of_an_area_together(spark, data_dir):
+    plan = _plan(catalog.facility_search_distinct(spark, f"{data_dir}/sf0.001"))
+    assert "hashpartitioning(_place" in plan and "slice(features_normalized" in plan
+
+
 def test_flattening_reads_only_the_area_fields_it_keeps(spark, tmp_path):
     record = (2015, 10, 3, 90, ["gym"])
     areas = [("A", 5, 1.0, 2.0, 3.0, ["clerk"], ["park"], [record, record]), None, ("B", 5, 4.0, None, 3.0, None, None, None)]
